@@ -14,8 +14,7 @@ from offblock.models.preprocessing import Preprocessing
 from offblock.operators.distributions import fill_and_scale
 from offblock.runtime import checkpointed
 
-# A fit makes hundreds of passes, so its tasks should be neither trivial nor too big to cache.
-_FEWEST_ROWS_PER_TASK = 2_000
+# A fit passes over its rows many times, so each task's share has to be small enough to cache.
 _MOST_ROWS_PER_TASK = 250_000
 
 
@@ -30,6 +29,7 @@ class Recipe:
         balanced: Whether rows are weighted so that both classes weigh the same in total.
         l2_penalty: For a linear model, the weight of half the squared coefficients against
             the summed loss. Such a model gets standardized features.
+        fewest_rows_per_task: Below this, starting a task costs more than its part of a pass.
     """
 
     name: str
@@ -37,6 +37,7 @@ class Recipe:
     params: Mapping[str, Any]
     balanced: bool = False
     l2_penalty: float | None = None
+    fewest_rows_per_task: int = 10_000
 
     def with_params(self, **params: Any) -> "Recipe":
         """The same recipe with some estimator parameters changed."""
@@ -49,6 +50,7 @@ LOGISTIC = Recipe(
     {"maxIter": 2000, "tol": 1e-8, "standardization": False},
     balanced=True,
     l2_penalty=1.0,
+    fewest_rows_per_task=50_000,
 )
 FOREST = Recipe(
     "forest",
@@ -59,8 +61,10 @@ FOREST = Recipe(
         "minInstancesPerNode": 20,
         "featureSubsetStrategy": "sqrt",
         "seed": 42,
+        "cacheNodeIds": True,
     },
     balanced=True,
+    fewest_rows_per_task=1_500,
 )
 # MLlib has no L1 or L2 penalty on leaves, and measures a leaf's weight in rows.
 BOOSTED = Recipe(
@@ -149,11 +153,12 @@ class TrainingSet:
 
         # Trees sample rows by their position, so a fixed layout makes a fit repeatable and
         # lets a lost executor's share be rebuilt exactly.
-        laid_out = self.rows.repartition(self._n_tasks(), "row_id").sortWithinPartitions("row_id")
+        n_tasks = self._n_tasks(recipe)
+        laid_out = self.rows.repartition(n_tasks, "row_id").sortWithinPartitions("row_id")
         classifier = recipe.estimator(**params).fit(checkpointed(laid_out.select(*columns)))
         return DelayModel(recipe.name, classifier, preprocessing)
 
-    def _n_tasks(self) -> int:
+    def _n_tasks(self, recipe: Recipe) -> int:
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(self.n_rows / _FEWEST_ROWS_PER_TASK))
+        worthwhile = min(cores, math.ceil(self.n_rows / recipe.fewest_rows_per_task))
         return max(worthwhile, math.ceil(self.n_rows / _MOST_ROWS_PER_TASK))

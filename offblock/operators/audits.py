@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from offblock.functions.numeric import or_zero, percent
 from offblock.functions.text import parsed_once, us_date
-from offblock.operators.history import DESTINATION
-from offblock.operators.keyed import count_by
+from offblock.operators.history import DESTINATION, SCHEDULED_FLIGHT
+from offblock.operators.keyed import attach, count_by
 from offblock.operators.records import is_delayed, is_record, split_of
 from offblock.operators.weather import HOUR_KEY, decode_lines
 from offblock.settings import DEFAULT_STUDY, TRAIN, VALIDATION, Study
@@ -148,3 +148,24 @@ def split_comparison(flights: DataFrame) -> DataFrame:
             percent(n_unseen, n_rows).alias("unseen_pct"),
         )
     )
+
+
+def labels_by_disruption(flights: DataFrame, events: DataFrame) -> DataFrame:
+    """The labels of flights listed as cancelled or diverted, beside those of the operated ones.
+
+    ``events`` are the stacked cancellations and diversions. One matches the flights of its
+    airport, day, carrier, number and destination; a flight in both lists counts as cancelled.
+    """
+    flight = [*SCHEDULED_FLIGHT, "flight_date"]
+    fate = F.expr("if(bool_or(table_name = 'cancellations'), 'cancelled', 'diverted') AS fate")
+    fates = events.withColumnRenamed("other_airport", "dest_airport").groupBy(*flight).agg(fate)
+    return (
+        attach(flights, fates, flight)
+        .fillna("operated", ["fate"])
+        .groupBy("airport", "split", "fate")
+        .agg(
+            F.count("*").alias("n_flights"),
+            F.avg("delay_label").alias("delay_rate"),
+            F.expr("count_if(departure_delay_min = 0) AS n_zero_delay"),
+        )
+    )

@@ -90,18 +90,27 @@ def feature_rows(flights: DataFrame, lookups: Lookups, features: Sequence[str])
 
 
 def add_request_features(
-    requests: DataFrame, lookups: Lookups, features: Sequence[str]
+    requests: DataFrame,
+    lookups: Lookups,
+    features: Sequence[str],
+    recent_arrivals: DataFrame | None = None,
 ) -> DataFrame:
     """Add the features to normalized requests as doubles that are never null.
 
-    A feature that is unknown for the day, as weather is for future flights, becomes 0 and
-    is named in ``defaulted``.
+    A feature that is unknown, as weather is for future flights, becomes 0 and is named in
+    ``defaulted``. Given ``recent_arrivals``, flights whose day has no route history yet take
+    their airport's arrival delays of the day before.
     """
-    names = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in sorted(features))
-    return add_features(requests, lookups).withColumns(
+    derived = add_features(requests, lookups)
+    if recent_arrivals is not None:
+        derived = history.fall_back_on_prior_day(derived, recent_arrivals)
+    known = set(derived.columns)
+    values = {name: name if name in known else "NULL" for name in sorted(features)}
+    unknown = ", ".join(f"if({value} IS NULL, '{name}', NULL)" for name, value in values.items())
+    return derived.withColumns(
         {
-            "defaulted": F.expr(f"array_except(array({names}), array(string(NULL)))"),
-            **{name: F.expr(f"coalesce(double({name}), 0D)") for name in features},
+            "defaulted": F.expr(f"array_except(array({unknown}), array(string(NULL)))"),
+            **{name: F.expr(f"coalesce(double({value}), 0D)") for name, value in values.items()},
         }
     )
 

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from offblock.operators.keyed import attach_or_zero, count_by
+from offblock.operators.keyed import attach, attach_or_zero, count_by
 from offblock.runtime import checkpointed
 
 ROUTE = ("airport", "origin_airport")
@@ -115,9 +115,9 @@ def add_cancellations(flights: DataFrame, cancellations: DataFrame) -> DataFrame
     return attach_or_zero(flights, daily_cancellations(cancellations), AIRPORT_DAY)
 
 
-def add_prior_day(flights: DataFrame, arrivals: DataFrame, cancellations: DataFrame) -> DataFrame:
-    """Add the airport's arrival history of exactly the day before, and the day's cancellations."""
-    day_before = airport_history(arrivals).selectExpr(
+def _day_before(arrivals: DataFrame) -> DataFrame:
+    """The airport history, keyed by the day that follows each of its rows."""
+    return airport_history(arrivals).selectExpr(
         "airport",
         "date_add(flight_date, 1) AS flight_date",
         "daily_mean AS prior_mean",
@@ -125,10 +125,35 @@ def add_prior_day(flights: DataFrame, arrivals: DataFrame, cancellations: DataFr
         "mean_7d AS prior_7d_mean",
         "n_7d AS prior_7d_n",
     )
-    days = day_before.join(daily_cancellations(cancellations), list(AIRPORT_DAY), "full")
+
+
+def add_prior_day(flights: DataFrame, arrivals: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """Add the airport's arrival history of exactly the day before, and the day's cancellations."""
+    days = _day_before(arrivals).join(daily_cancellations(cancellations), list(AIRPORT_DAY), "full")
     return attach_or_zero(flights, days, AIRPORT_DAY)
 
 
+def fall_back_on_prior_day(flights: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Where a flight's route has no arrivals on its day, use the airport's of the day before.
+
+    Takes flights with their arrival features and adds ``history_source``: 'route',
+    'prior_day', or 'none' if the features stay 0.
+    """
+    stand_ins = {
+        "origin_daily_arrival_delay_mean": "prior_mean",
+        "origin_daily_arrival_n": "prior_n",
+        "origin_7d_arrival_delay_mean": "prior_7d_mean",
+        "origin_7d_arrival_n": "prior_7d_n",
+    }
+    source = F.expr("if(origin_daily_arrival_n > 0, 'route', if(prior_n > 0, 'prior_day', 'none'))")
+    replaced = {
+        feature: F.expr(f"if(history_source = 'prior_day', {stand_in}, {feature})")
+        for feature, stand_in in stand_ins.items()
+    }
+    matched = attach(flights, _day_before(arrivals), AIRPORT_DAY)
+    return matched.withColumn("history_source", source).withColumns(replaced).drop(*stand_ins.values())
+
+
 def add_frequencies(
     flights: DataFrame, fitted_on: DataFrame, keys: Mapping[str, Sequence[str]]
 ) -> DataFrame:

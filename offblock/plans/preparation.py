@@ -15,7 +15,7 @@ from offblock.operators.features import (
     feature_rows,
 )
 from offblock.operators.records import labelled, training_rows
-from offblock.plans.inputs import read_calendar, read_inputs, read_records
+from offblock.plans.inputs import read_calendar, read_inputs, read_records, read_stacked
 from offblock.runtime import new_folder, side_by_side
 from offblock.settings import DEFAULT_STUDY, FEATURES, TRAIN, VALIDATION, Study
 from offblock.sources.outputs import OutputFolder, publish_table
@@ -162,6 +162,16 @@ def unseen_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unseen_routes(labelled(read_records(spark, data_dir, "departures")))
 
 
+def disrupted_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many labelled flights were in fact cancelled or diverted, and how they are labelled.
+
+    Exports often give a cancelled flight a delay of 0, so a model learns it as punctual.
+    """
+    flights = labelled(read_records(spark, data_dir, "departures"))
+    events = read_stacked(spark, data_dir, ("cancellations", "diversions"))
+    return audits.labels_by_disruption(flights, events)
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature's distribution has moved from training to validation."""
     return distributions.drift_between_splits(_unstored_rows(spark, data_dir), FEATURES)

@@ -97,6 +97,9 @@ def _merge_into_lookups(tables: FeatureTables, delivered: Inputs, study: Study)
     cancellations = history.daily_cancellations(delivered.cancellations)
     destinations = features.destination_counts(labelled(delivered.departures, study))
     hours = delivered.hourly_weather
+    if "file_name" not in hours.columns:
+        # Without the lines behind the hours, the later delivery wins.
+        hours = hours.withColumns({"file_name": F.lit(""), "line_id": F.lit(output.version)})
     merges = [
         lambda: _merge_arrivals(output, delivered.arrivals),
         lambda: output.merge(HOURLY_WEATHER, hours, by_month("ts_utc"), weather.last_per_hour),

@@ -78,3 +78,12 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     lookups = build_lookups(read_inputs(spark, data_dir))
     derived = add_request_features(_usable_requests(spark, data_dir), lookups, FEATURES)
     return derived.select("request_id", *FEATURES, "defaulted")
+
+
+def request_history_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arrival features of planned flights when the day before may stand in, and their source."""
+    arrivals = read_records(spark, data_dir, "arrivals")
+    planned = _usable_requests(spark, data_dir)
+    planned = history.add_arrival_features(planned, history.route_history(arrivals))
+    filled = history.fall_back_on_prior_day(planned, arrivals)
+    return filled.select("request_id", "history_source", *history.ARRIVAL_FEATURES.values())

@@ -8,15 +8,20 @@ the definitions that it builds on in a line ``-- uses: a, b``.
 import re
 from importlib import resources
 
-_PACKAGES = ("offblock.plans", "offblock.streaming")
+_FILES = {
+    file.name.removesuffix(".sql"): file
+    for package in ("offblock.plans", "offblock.streaming")
+    for file in (resources.files(package) / "sql").iterdir()
+}
+
+
+def is_defined(name: str) -> bool:
+    """Whether SQL states a result. It cannot state estimates and fitted models."""
+    return name in _FILES
 
 
 def _text_of(name: str) -> str:
-    for package in _PACKAGES:
-        file = resources.files(package) / "sql" / f"{name}.sql"
-        if file.is_file():
-            return file.read_text(encoding="utf-8")
-    raise KeyError(f"No SQL defines {name}.")
+    return _FILES[name].read_text(encoding="utf-8")
 
 
 def _used_by(query: str) -> dict[str, str]:

@@ -1,19 +1,30 @@
 """Building small tables, and comparing Spark results with SQL or with each other."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from offblock.models.fitting import BOOSTED, FOREST
+from offblock.sources.outputs import OutputFolder
 from offblock.sources.schemas import SCHEMAS
 
+SMALL_FOREST = FOREST.with_params(numTrees=20, maxDepth=6)
+SMALL_BOOSTED = BOOSTED.with_params(maxIter=12, maxDepth=3, stepSize=0.2)
+
 _ARROW_TYPES = {
     "string": pa.string(),
+    "boolean": pa.bool_(),
+    "long": pa.int64(),
     "bigint": pa.int64(),
     "int": pa.int32(),
     "double": pa.float64(),
@@ -32,10 +43,28 @@ _SQL_TYPES = {
 _NEVER_NULL = {"loaded_at": datetime(2025, 1, 1), "sent_at": datetime(2025, 6, 20, 8, 30)}
 
 
+def _arrow_schema(ddl: str) -> pa.Schema:
+    columns = [column.split() for column in ddl.split(", ")]
+    return pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
+
+
+def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of literal rows, handed over by Arrow so that no Python worker starts."""
+    schema = _arrow_schema(ddl)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+
+
+def write_file(path: Path, text: str) -> str:
+    """Write a text file, and the folders above it."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+    return str(path)
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows in a table's layout. Ids and load times are filled in; other gaps are null."""
-    columns = [column.split() for column in SCHEMAS[name].split(", ")]
-    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
+    schema = _arrow_schema(SCHEMAS[name])
     key = schema.names[0] if schema.names[0].endswith("_id") else "unused"
     filled = [{key: number, **_NEVER_NULL, **row} for number, row in enumerate(rows, start=1)]
     return pa.Table.from_pylist(filled, schema)
@@ -93,3 +122,42 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
     assert result.dtypes == columns, f"got {result.dtypes}, expected {columns}"
     assert_same_rows(result.collect(), rows)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_before_publish() -> Iterator[None]:
+    """Stop the job inside at the worst moment: everything written, nothing published."""
+    with patch.object(OutputFolder, "publish", side_effect=Stopped), pytest.raises(Stopped):
+        yield
+
+
+def _flagged(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    return len(scores) - np.searchsorted(np.sort(scores), thresholds)
+
+
+def average_precision(labels: np.ndarray, scores: np.ndarray) -> float:
+    """The mean, over the delayed flights, of the precision at their own score."""
+    delayed = scores[labels == 1]
+    return np.mean(_flagged(delayed, delayed) / _flagged(scores, delayed))
+
+
+def roc_area(labels: np.ndarray, scores: np.ndarray) -> float:
+    """The share of pairs in which the delayed flight scores higher; ties count half."""
+    delayed, punctual = scores[labels == 1], np.sort(scores[labels == 0])
+    beaten = [np.searchsorted(punctual, delayed, side) for side in ("left", "right")]
+    return np.mean(beaten) / len(punctual)
+
+
+def f1_at(labels: np.ndarray, scores: np.ndarray, thresholds: np.ndarray | float) -> np.ndarray:
+    """The F1 of flagging the scores at or above each threshold."""
+    hits = _flagged(scores[labels == 1], thresholds)
+    return 2 * hits / (_flagged(scores, thresholds) + labels.sum())
+
+
+def best_f1(labels: np.ndarray, scores: np.ndarray) -> float:
+    """The highest F1 at any threshold."""
+    return f1_at(labels, scores, scores).max()
