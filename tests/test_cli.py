@@ -30,7 +30,8 @@ def test_from_raw_files_to_predictions(spark, tmp_path, capsys):
         write_file(tmp_path / f"exports/AAA/Detailed_Statistics_{kind}.csv", "\n".join(flights))
     hours = [f"{day:%Y %m %d} 10 200 100 10100 0 30 0 0 0" for day in days]
     write_file(tmp_path / "weather/hourly_S1_2025.txt", "\n".join(hours))
-    write_file(tmp_path / "plan.csv", "date,sched_dep_time\n2025-07-02,0600\n2025-07-02,2100\n")
+    plan = ["date,dest_airport,sched_dep_time", "2025-07-02,X1,0600", "2025-07-02,X1,2100"]
+    write_file(tmp_path / "plan.csv", "\n".join(plan))
     (tmp_path / "data").mkdir()
     airport = {"airport": "AAA", "station": "S1", "time_zone": "UTC"}
     for name, rows in (("airports", [airport]), ("holidays", []), ("school_breaks", [])):
