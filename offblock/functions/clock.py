@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offblock.functions.text import whole_number
+from offblock.functions.text import whole_number_between_colons
 
 MINUTES_PER_DAY = 1440
 
@@ -18,12 +18,12 @@ CONGESTION_HOURS = (15, 17)
 
 def clock_hour(text: str) -> Column:
     """The number before the first colon, with no range check."""
-    return whole_number(f"substring_index({text}, ':', 1)")
+    return whole_number_between_colons(text, 0)
 
 
 def clock_minute(text: str) -> Column:
     """The number after the first colon, with no range check."""
-    return whole_number(f"split_part({text}, ':', 2)")
+    return whole_number_between_colons(text, 1)
 
 
 def valid_minute_of_day(hour: Column, minute: Column) -> Column:

@@ -2,8 +2,8 @@
 
 ``from_json`` can split any object into a map of texts, but then ``"5"`` and ``5`` look the
 same, and the VARIANT type rejects repeated keys and rewrites ``0.0`` as ``0``. So every JSON
-string gets a one-character mark before ``from_json`` sees it. A *member* below is a value
-from such a map: a marked string, the JSON text of any other value, or null.
+string is marked with a leading space before ``from_json`` sees it. A *member* below is a
+value from such a map: a marked string, the JSON text of any other value, or null.
 """
 
 from collections.abc import Callable
@@ -11,17 +11,28 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MARK = "~"
+_MARK = " "
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+"?)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def _marked_json(text: Column) -> Column:
+    # Without escapes every quote can be marked, as a space after a closing one means nothing.
+    every_quote = F.replace(text, F.lit('"'), F.lit(f'"{_MARK}'))
+    opening_quotes = F.regexp_replace(text, f'"{_STRING_BODY}', f'"{_MARK}$1')
+    return F.when(text.contains("\\"), opening_quotes).otherwise(every_quote)
+
+
+def _unmarked_json(text: Column) -> Column:
+    unmarked = F.regexp_replace(text, f'"{_MARK}?{_STRING_BODY}', '"$1')
+    return F.when(text.contains('"'), unmarked).otherwise(text)
+
+
 def parse_object(text: Column) -> Column:
     """The members of a text that is exactly one JSON object; null for any other text."""
-    marked = F.regexp_replace(text, f'"{_STRING_BODY}', f'"{_MARK}$1')
     # from_json ignores whatever follows the first value. In a list with a closing element,
     # trailing text becomes an error; the text cannot fake that element, as it has no mark.
-    listed = F.concat(F.lit("["), marked, F.lit(',{"end":1}]'))
+    listed = F.concat(F.lit("["), _marked_json(text), F.lit(',{"end":1}]'))
     values = F.from_json(listed, "array<map<string,string>>", _STRICT)
 
     def sole_object(parsed: Column) -> Column:
@@ -59,10 +70,6 @@ def object_value(value: Column) -> Column:
     return F.from_json(F.when(is_object(value), value), "map<string,string>")
 
 
-def _unmarked_json(json_text: Column) -> Column:
-    return F.regexp_replace(json_text, f'"{_MARK}?{_STRING_BODY}', '"$1')
-
-
 def text_value(value: Column) -> Column:
     """A string member's content, or the compact JSON text of any other member."""
     return F.coalesce(string_value(value), _unmarked_json(value))
@@ -70,9 +77,8 @@ def text_value(value: Column) -> Column:
 
 def cell_value(value: Column) -> Column:
     """A member as a CSV cell would hold it: strings unquoted, numbers without an exponent."""
-    written_out = value.try_cast("decimal(38,18)").cast("string")
-    has_exponent = value.rlike(r"\A-?[\d.]+E")
-    return F.coalesce(string_value(value), F.when(has_exponent, written_out), _unmarked_json(value))
+    written_out = F.when(value.contains("E"), value.try_cast("decimal(38,18)").cast("string"))
+    return F.coalesce(string_value(value), written_out, _unmarked_json(value))
 
 
 def sorted_keys(members: Column) -> Column:

@@ -7,35 +7,46 @@ per job, and one SQL string is much cheaper to hand to the JVM than a tree of Co
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPACE = r"\p{IsWhite_Space}"
-_WHOLE_NUMBER = rf"\A{_SPACE}*+([+-]?\d{{1,9}})(?:\.0+)?{_SPACE}*+\z"
-_DECIMAL = rf"\A{_SPACE}*+([+-]?\d++(?:\.\d++)?){_SPACE}*+\z"
-_US_DATE = rf"\A{_SPACE}*+(\d\d?)/(\d\d?)/(?!0000)(\d{{4}}){_SPACE}*+\z"
+# Unicode's white space, as characters and as a pattern for any run of them.
+_SPACE_CHARACTERS = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+SPACES = r"\p{IsWhite_Space}*+"
+
+_DIGITS = rf"{SPACES}([+-]?\d{{1,9}})(?:\.0+)?{SPACES}"
+_WHOLE_NUMBER = rf"\A{_DIGITS}\z"
+_DECIMAL = rf"\A{SPACES}([+-]?\d++(?:\.\d++)?){SPACES}\z"
+_US_DATE = rf"\A{SPACES}(\d\d?)/(\d\d?)/(?!0000)(\d{{4}}){SPACES}\z"
 _TIDY_US_DATE = r"\A\d\d/\d\d/[1-9]\d\d\d\z"
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
-_WITHOUT_EDGE_SPACE = rf"(?s)\A{_SPACE}*+(.*[^{_SPACE}])"
 
 
-def _captured(text: str, pattern: str) -> str:
-    return f"nullif(regexp_extract({text}, r'{pattern}', 1), '')"
+def _captured(text: str, pattern: str, sql_type: str) -> Column:
+    return F.expr(f"try_cast(regexp_extract({text}, r'{pattern}', 1) AS {sql_type})")
 
 
 def stripped(text: str) -> Column:
     """Text without leading and trailing Unicode white space; null if nothing is left."""
-    # Nearly all values start and end with a visible ASCII character and can skip the pattern.
+    # Nearly all values start and end with a visible ASCII character and can skip the search.
     last = f"substring({text}, -1, 1)"
-    tidy = f"{text} >= '!' AND {text} < '~' AND {last} >= '!' AND {last} < '~'"
-    return F.expr(f"if({tidy}, {text}, {_captured(text, _WITHOUT_EDGE_SPACE)})")
+    tidy = f"least({text}, {last}) >= '!' AND greatest({text}, {last}) < '~'"
+    return F.expr(f"if({tidy}, {text}, nullif(btrim({text}, '{_SPACE_CHARACTERS}'), ''))")
 
 
 def whole_number(text: str) -> Column:
     """A signed number of up to nine digits: ``0493``, ``+7`` and ``12.0``, but not ``12.5``."""
-    return F.expr(f"bigint({_captured(text, _WHOLE_NUMBER)})")
+    return _captured(text, _WHOLE_NUMBER, "BIGINT")
+
+
+def whole_number_between_colons(text: str, position: int) -> Column:
+    """One colon-separated piece of the text, counted from 0, as a :func:`whole_number`."""
+    return _captured(text, rf"\A{'[^:]*+:' * position}{_DIGITS}(?::|\z)", "BIGINT")
 
 
 def decimal_number(text: str) -> Column:
     """A signed number with an optional fraction. Exponents and ``NaN`` are not numbers."""
-    return F.expr(f"double({_captured(text, _DECIMAL)})")
+    return _captured(text, _DECIMAL, "DOUBLE")
 
 
 def is_whole_number(text: str) -> Column:

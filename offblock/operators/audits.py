@@ -33,11 +33,11 @@ def departure_outcomes(departures: DataFrame, study: Study = DEFAULT_STUDY) -> D
         .otherwise(F.coalesce(split_of(study), F.lit("after_cutoff")))
     )
     late = is_delayed(threshold=study.delay_threshold_min)
-    judged = departures.withColumns({"outcome": outcome, "late": late})
+    classified = departures.withColumns({"outcome": outcome, "late": late})
     reasons = ("not_record", "null_delay", "null_duration", "null_date", "after_cutoff")
     splits = {"train": TRAIN, "val": VALIDATION}
     return (
-        count_by(judged, ["airport", "outcome", "late"], "n")
+        count_by(classified, ["airport", "outcome", "late"], "n")
         .groupBy("airport")
         .agg(
             F.sum("n").alias("n_raw"),

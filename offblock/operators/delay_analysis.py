@@ -33,13 +33,13 @@ def by_inbound_history(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The delay rate per route, split by whether inbound flights on it have been running late."""
     flights = complete(departures).where("dest_airport IS NOT NULL")
     days = flights.groupBy(*history.DESTINATION_DAY).agg(*_delay_counts())
-    judged = history.add_arrival_features(days, history.route_history(arrivals)).select(
+    matched = history.add_arrival_features(days, history.route_history(arrivals)).select(
         *history.DESTINATION,
         (F.col("origin_7d_arrival_delay_mean") > NOISE).alias("inbound_late"),
         "n_flights",
         "n_delayed",
     )
-    totals = sum_by(judged, [*history.DESTINATION, "inbound_late"])
+    totals = sum_by(matched, [*history.DESTINATION, "inbound_late"])
     return totals.withColumn("delay_rate", F.expr("n_delayed / n_flights"))
 
 
@@ -76,11 +76,11 @@ def by_weather_offset(
     """The mean weather of late and of punctual flights, at several hours from departure."""
     flights = departures.withColumn("delay_label", is_delayed().cast("long"))
     slots = weather.departure_slots(flights, airports, also_by=["delay_label"])
-    shifted = slots.withColumn(
-        "hours_offset", F.explode(F.lit(list(offsets)).cast("array<bigint>"))
-    ).withColumn("ts_utc", schedule.shifted_hour(F.col("hours_offset")))
     return (
-        shifted.join(hourly, list(weather.HOUR_KEY))
+        sum_by(slots, [*weather.SLOT_KEY, "delay_label"])
+        .withColumn("hours_offset", F.explode(F.lit(list(offsets)).cast("array<bigint>")))
+        .withColumn("ts_utc", schedule.shifted_hour(F.col("hours_offset")))
+        .join(hourly, list(weather.HOUR_KEY))
         .groupBy("airport", "hours_offset", "delay_label")
         .agg(
             F.sum("n_flights").alias("n_flights"),

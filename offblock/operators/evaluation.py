@@ -52,15 +52,15 @@ SUMMARY_NAMES = {
 _TIE = 1e-12
 
 
-def valid_scores(scored: DataFrame, label: str = "was_delayed", score: str = "score") -> DataFrame:
-    """The rows with a 0/1 outcome and a probability, under the names ``label`` and ``score``."""
-    valid = scored.where(f"{label} IN (0, 1) AND {score} >= 0 AND {score} <= 1")
-    return valid.withColumns({"label": F.col(label), "score": F.col(score)})
+def valid_scores(scored: DataFrame, outcome: str = "was_delayed") -> DataFrame:
+    """The rows whose ``score`` is a probability and whose outcome, now ``label``, is 0 or 1."""
+    valid = scored.where(f"{outcome} IN (0, 1) AND score >= 0 AND score <= 1")
+    return valid.withColumnRenamed(outcome, "label")
 
 
 def class_counts() -> list[Column]:
     """Aggregates: the delayed (``pos``) and the punctual (``neg``) flights."""
-    return [F.expr("count_if(label = 1) AS pos"), F.expr("count_if(label = 0) AS neg")]
+    return [F.expr("sum(label) AS pos"), F.expr("sum(1 - label) AS neg")]
 
 
 def threshold_table(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -239,13 +239,11 @@ def mark_best(
     Takes one row per model, configuration or the like. Values within ``tolerance`` of the
     highest tie with it; ties go by ``preference``, then by the ``name`` column.
     """
-    group = Window.partitionBy(*within or [F.lit(0)])
+    group = Window.partitionBy(*within)
     is_top = F.col("pr_auc") >= F.max("pr_auc").over(group) - tolerance
     order = [F.desc("is_top"), *[F.col(name) != choice for choice in preference], F.col(name)]
-    marked = candidates.withColumn("is_top", is_top)
-    return marked.withColumn("is_best", F.row_number().over(group.orderBy(*order)) == 1).drop(
-        "is_top"
-    )
+    is_first = F.row_number().over(group.orderBy(*order)) == 1
+    return candidates.withColumn("is_top", is_top).withColumn("is_best", is_first).drop("is_top")
 
 
 def best_of_each_run(metrics: DataFrame) -> DataFrame:

@@ -151,7 +151,8 @@ def fall_back_on_prior_day(flights: DataFrame, arrivals: DataFrame) -> DataFrame
         for feature, stand_in in stand_ins.items()
     }
     matched = attach(flights, _day_before(arrivals), AIRPORT_DAY)
-    return matched.withColumn("history_source", source).withColumns(replaced).drop(*stand_ins.values())
+    sourced = matched.withColumn("history_source", source)
+    return sourced.withColumns(replaced).drop(*stand_ins.values())
 
 
 def add_frequencies(

@@ -68,7 +68,7 @@ def running_totals(
     )
     running = {f"{name}_running": F.sum(name).over(so_far) for name in amounts}
     totals = {f"{name}_total": F.max(f"{name}_total").over(so_far) for name in amounts}
-    return union_all([sliced, seeds]).withColumns(running | totals).where(f"{order} IS NOT NULL")
+    return union_all([seeds, sliced]).withColumns(running | totals).where(f"{order} IS NOT NULL")
 
 
 def attach_latest_before(
@@ -96,7 +96,7 @@ def attach_latest_before(
         )
         .dropna(subset=point)
         .groupBy(*point)
-        .agg(F.max(name).alias(name), F.max("is_asked").alias("is_asked"))
+        .agg(F.max("is_asked").alias("is_asked"), F.max(name).alias(name))
         .withColumn("slice", F.floor(F.col(time) / slice_length))
     )
 
@@ -106,7 +106,7 @@ def attach_latest_before(
 
     seeds = (
         points.groupBy(*keys, "slice")
-        .agg(F.max(name).alias(name), F.max("is_asked").alias("is_needed"))
+        .agg(F.max("is_asked").alias("is_needed"), F.max(name).alias(name))
         .withColumn(name, latest_before(keys, "slice"))
         .where("is_needed")
     )

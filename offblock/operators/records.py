@@ -5,12 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.text import parsed_once, stripped, us_date, whole_number
+from offblock.functions.text import SPACES, parsed_once, stripped, us_date, whole_number
 from offblock.operators.keyed import union_all
 from offblock.settings import DEFAULT_STUDY, DELAY_THRESHOLD_MIN, TRAIN, VALIDATION, Study
 from offblock.sources.schemas import EXPORT_FIELDS
 
-_CARRIER_CODE = r"\A\p{IsWhite_Space}*+[A-Z0-9]{2,3}\p{IsWhite_Space}*+\z"
+_CARRIER_CODE = rf"\A{SPACES}[A-Z0-9]{{2,3}}{SPACES}\z"
 _ALL_FIELDS = {field for fields in EXPORT_FIELDS.values() for field in fields}
 
 # The name under which each direction-specific field is compared across the flight tables.
@@ -79,7 +79,7 @@ def split_of(study: Study = DEFAULT_STUDY) -> Column:
 def labelled(departures: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The complete departures of the study period, with ``split`` and ``delay_label``.
 
-    The split is by date and never at random, so that a model is judged on its future.
+    The split is by date and never at random, so that a model is tested on its future.
     """
     label = is_delayed(threshold=study.delay_threshold_min).cast("long")
     flights = complete(departures).withColumns({"split": split_of(study), "delay_label": label})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offblock.functions.numeric import weighted_mean
 from offblock.functions.text import parsed_once
-from offblock.operators.keyed import attach, count_by, last_by, sum_by
+from offblock.operators.keyed import attach, count_by, last_by
 from offblock.operators.records import complete
 from offblock.operators.schedule import add_minute_of_day, add_utc_hour, shifted_hour
 from offblock.settings import WEATHER_FEATURES
@@ -34,6 +34,7 @@ TRACE_OF_RAIN = -1
 KNOTS_PER_METRE_PER_SECOND = 1.94384
 
 HOUR_KEY = ("station", "ts_utc")
+SLOT_KEY = ("airport", "flight_date", "station", "hour_utc")
 MEASURES = (
     "temp_c",
     "dewpoint_c",
@@ -70,8 +71,10 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     year, month, day, hour = (f"int({_field(name)})" for name in LINE_FIELDS[:4])
     time = F.expr(f"try_make_timestamp_ntz(nullif({year}, 0), {month}, {day}, {hour}, 0, 0)")
     observation = F.regexp_extract("line_text", _OBSERVATION, 0)
+    # Splitting at one plain character is several times faster than splitting by a pattern.
+    pieces = F.split(F.replace(observation, F.lit("\t"), F.lit(" ")), " ")
     return (
-        lines.withColumn("fields", F.regexp_extract_all(observation, F.lit(r"[-\d]++"), 0))
+        lines.withColumn("fields", F.array_remove(pieces, ""))
         .withColumn("ts_utc", parsed_once(time))
         .withColumns(
             {
@@ -167,22 +170,18 @@ def add_hourly_weather(flights: DataFrame, hourly: DataFrame) -> DataFrame:
     return attach(flights, lookup, ["station", "hour_utc"])
 
 
-SLOT_KEY = ("airport", "flight_date", "station", "hour_utc")
-
-
 def departure_slots(
     departures: DataFrame, airports: DataFrame, also_by: Sequence[str] = ()
 ) -> DataFrame:
-    """``n_flights``: the complete departures per airport, local day and UTC hour.
+    """``n_flights``: the complete departures per airport and scheduled minute, with its UTC hour.
 
-    Flights are counted per scheduled minute first, so zone rules are applied once per
-    minute of an airport's timetable, and no busy hour reaches a join as many rows.
+    Counting first applies zone rules once per minute of an airport's timetable, and lets no
+    hour reach the weather join as more than sixty rows per airport, however busy it is.
     """
     flights = add_minute_of_day(complete(departures), "sched_dep_time")
     minute = ["airport", "flight_date", "minute_of_day", *also_by]
     per_minute = count_by(flights.where("flight_date IS NOT NULL"), minute, "n_flights")
-    slot = [*SLOT_KEY, *also_by]
-    return sum_by(add_utc_hour(per_minute, airports).select(*slot, "n_flights"), slot)
+    return add_utc_hour(per_minute, airports).select(*SLOT_KEY, *also_by, "n_flights")
 
 
 def fill_short_gaps(days: DataFrame, measures: Sequence[str], reach: int = 7) -> DataFrame:

@@ -106,7 +106,7 @@ def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every outage in each station's weather, to judge coverage and choose a cut-off date."""
+    """Every outage in each station's weather, to assess coverage and choose a cut-off date."""
     if has_table(spark, data_dir, "weather_lines"):
         return weather.outages(weather.observations(read_table(spark, data_dir, "weather_lines")))
     return weather.outages(read_hourly_weather(spark, data_dir))

@@ -120,7 +120,9 @@ def prepared_tables(
     return write_feature_tables(inputs, output_dir or new_folder(spark, "features"), study)
 
 
-def prepare_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the labelled training and validation rows with all 24 features, and return them."""
     return prepared_tables(spark, data_dir, output_dir).rows
 
@@ -139,7 +141,9 @@ def _unstored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_rows(labelled(inputs.departures), build_lookups(inputs), FEATURES)
 
 
-def dataset_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dataset_manifest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the manifest that the feature tables would have, from the departures alone."""
     manifest = describe_dataset(labelled(read_records(spark, data_dir, "departures")))
     return publish_table(manifest, output_dir or new_folder(spark, MANIFEST), MANIFEST, "json")

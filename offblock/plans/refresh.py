@@ -5,11 +5,13 @@ so a stopped update leaves the tables as they were, and a repeated one does noth
 carry ``added_in``, the number of the update that first stored them.
 """
 
+import operator
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.operators import features, history, weather
@@ -86,28 +88,32 @@ def _check_or_store_settings(output: OutputFolder, delivered: Inputs, study: Stu
         raise ValueError(f"{output.path} was not built by deliveries with the same settings.")
 
 
-def _merge_into_lookups(tables: FeatureTables, delivered: Inputs, study: Study) -> set[str]:
-    """Add a delivery to the stored totals and return the months whose route history changed."""
-    output, month = tables.output, by_month("flight_date")
+def _merge_weather(output: OutputFolder, hours: DataFrame) -> None:
+    if "file_name" not in hours.columns:
+        # Without the lines behind the hours, the later delivery wins.
+        hours = hours.withColumns({"file_name": F.lit(""), "line_id": F.lit(output.version)})
+    output.merge(HOURLY_WEATHER, hours, by_month("ts_utc"), weather.last_per_hour)
+
 
-    def add_counts(name: str, counts: DataFrame, part: Column) -> set[str]:
-        return output.merge(name, counts, part, partial(sum_by, keys=counts.columns[:-1]))
+def _add_to_counts(output: OutputFolder, name: str, counts: DataFrame, keys: Sequence[str]) -> None:
+    """Add to a table of counts that is small enough to be rewritten whole."""
+    output.write(name, sum_by(counts.union(output.read(name)), keys) if name in output else counts)
 
+
+def _merge_into_lookups(tables: FeatureTables, delivered: Inputs, study: Study) -> set[str]:
+    """Add a delivery to the stored totals and return the months whose route history changed."""
+    output = tables.output
     slots = weather.departure_slots(delivered.departures, tables.calendar.airports)
     cancellations = history.daily_cancellations(delivered.cancellations)
     destinations = features.destination_counts(labelled(delivered.departures, study))
-    hours = delivered.hourly_weather
-    if "file_name" not in hours.columns:
-        # Without the lines behind the hours, the later delivery wins.
-        hours = hours.withColumns({"file_name": F.lit(""), "line_id": F.lit(output.version)})
-    merges = [
-        lambda: _merge_arrivals(output, delivered.arrivals),
-        lambda: output.merge(HOURLY_WEATHER, hours, by_month("ts_utc"), weather.last_per_hour),
-        lambda: add_counts(_SLOTS, slots, month),
-        lambda: add_counts(_CANCELLATIONS, cancellations, F.lit("all")),
-        lambda: add_counts("destination_counts", destinations, F.lit("all")),
+    steps = [
+        partial(_merge_arrivals, output, delivered.arrivals),
+        partial(_merge_weather, output, delivered.hourly_weather),
+        partial(output.append, _SLOTS, slots, F.lit(output.version + 1)),
+        partial(_add_to_counts, output, _CANCELLATIONS, cancellations, history.AIRPORT_DAY),
+        partial(_add_to_counts, output, "destination_counts", destinations, history.DESTINATION),
     ]
-    changed_months, *_ = side_by_side(output.spark, lambda merge: merge(), merges)
+    changed_months, *_ = side_by_side(output.spark, operator.call, steps)
     totals = (output.read(name) for name in (_CANCELLATIONS, _SLOTS, HOURLY_WEATHER))
     output.write("airport_days", features.airport_days(*totals, study))
     return changed_months

@@ -41,7 +41,8 @@ def request_weather_echo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_post_hoc_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each JSON request without its after-the-fact fields, and which keys were removed."""
-    echoed = requests.add_request_echo(_opened_messages(spark, data_dir).where("members IS NOT NULL"))
+    objects = _opened_messages(spark, data_dir).where("members IS NOT NULL")
+    echoed = requests.add_request_echo(objects)
     return echoed.select("message_id", "input_json", "kept_keys", "dropped_keys").distinct()
 
 
@@ -62,7 +63,7 @@ def request_frequency_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prior_day_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each planned flight, yesterday's arrival delays at its airport and today's cancellations."""
+    """Per planned flight, its airport's arrivals of the day before and its day's cancellations."""
     planned = _usable_requests(spark, data_dir).select("request_id", *history.AIRPORT_DAY)
     matched = history.add_prior_day(
         planned,
@@ -81,7 +82,7 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_history_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The arrival features of planned flights when the day before may stand in, and their source."""
+    """The arrival features of planned flights if the day before may stand in, and their source."""
     arrivals = read_records(spark, data_dir, "arrivals")
     planned = _usable_requests(spark, data_dir)
     planned = history.add_arrival_features(planned, history.route_history(arrivals))

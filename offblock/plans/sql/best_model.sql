@@ -4,4 +4,5 @@ FROM (SELECT *, max(pr_auc) OVER (PARTITION BY run_name) AS highest FROM ranking
 QUALIFY row_number() OVER (
     PARTITION BY run_name
     ORDER BY highest - pr_auc <= 1e-12 DESC NULLS LAST,
-             list_position(['logistic', 'forest', 'boosted'], model_name) NULLS LAST, model_name) = 1
+             list_position(['logistic', 'forest', 'boosted'], model_name) NULLS LAST,
+             model_name) = 1

@@ -8,14 +8,16 @@ WITH cells AS (
     SELECT 'json', message_id, airport, body ->> 'carrier_code', body ->> 'date',
            body ->> 'flight_number', body ->> 'dest_airport', body ->> 'sched_dep_time',
            body ->> 'sched_elapsed_min',
-           if(json_type(body, 'sched_dep_time') = 'UBIGINT', body ->> 'sched_dep_time', NULL)::BIGINT
+           if(json_type(body, 'sched_dep_time') = 'UBIGINT',
+              body ->> 'sched_dep_time', NULL)::BIGINT
     FROM message_objects
     WHERE body IS NOT NULL
 ), defaulted AS (
     SELECT channel, id, airport, numeric_time,
            upper(coalesce(nullif(carrier_code, ''), 'UA')) AS carrier_code,
            upper(coalesce(nullif(dest_airport, ''), 'UNK')) AS dest_airport,
-           CASE WHEN regexp_matches(flight_date, '^\d{4}-\d\d-\d\d') AND flight_date NOT LIKE '0000%'
+           CASE WHEN regexp_matches(flight_date, '^\d{4}-\d\d-\d\d')
+                 AND flight_date NOT LIKE '0000%'
                 THEN try_cast(flight_date[1:10] AS DATE) END AS flight_date,
            [regexp_replace(cell, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')
             FOR cell IN [coalesce(nullif(flight_number, ''), '0'),
@@ -28,7 +30,8 @@ WITH cells AS (
                 WHEN regexp_full_match(text[2], '\d{3,4}')
                 THEN [try_cast(text[2] AS BIGINT) // 100, try_cast(text[2] AS BIGINT) % 100]
                 ELSE [nullif(regexp_extract(
-                          p, '^[\pZ\t-\r\x85]*([+-]?\d{1,9})(\.0+)?[\pZ\t-\r\x85]*$', 1), '')::BIGINT
+                          p, '^[\pZ\t-\r\x85]*([+-]?\d{1,9})(\.0+)?[\pZ\t-\r\x85]*$', 1),
+                          '')::BIGINT
                       FOR p IN string_split(text[2], ':')] END AS clock,
            clock[1] IS NOT NULL AND clock[2] IS NOT NULL AS has_time,
            nullif(regexp_extract(text[3], '^[+-]?\d+(\.\d+)?$'), '')::DOUBLE AS duration

@@ -9,8 +9,8 @@ WITH placed AS (
     WHERE table_name = 'departures'
 ), guessed AS (
     SELECT zone, sched_local, timezone(zone, sched_local) AS guess,
-           if(timezone(zone, guess + to_hours(3)) - to_hours(6) = timezone(zone, guess - to_hours(3)),
-              0, 180) AS reach
+           if(timezone(zone, guess + to_hours(3)) - to_hours(6)
+              = timezone(zone, guess - to_hours(3)), 0, 180) AS reach
     FROM (SELECT DISTINCT zone, sched_local FROM placed)
     WHERE zone IS NOT NULL AND sched_local IS NOT NULL
 ), tried AS (

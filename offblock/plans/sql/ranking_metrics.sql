@@ -2,7 +2,8 @@
 -- uses: valid_scores
 WITH ranked AS (
     SELECT *, avg(was_delayed) OVER (model ORDER BY score DESC) AS precision_here,
-           (rank() OVER (model ORDER BY score) + count(*) OVER (model ORDER BY score)) / 2 AS mid_rank
+           (rank() OVER (model ORDER BY score) + count(*) OVER (model ORDER BY score)) / 2
+               AS mid_rank
     FROM valid_scores
     WINDOW model AS (PARTITION BY run_name, model_name)
 )

@@ -11,7 +11,8 @@ WITH sent AS (
             FOR k IN ['$.source', '$.hour_utc']] AS texts,
            [if(json_type(weather, k) IN ('BIGINT', 'UBIGINT', 'DOUBLE'),
                json_extract_string(weather, k), NULL)::DOUBLE
-            FOR k IN ['$.temp_c', '$.wind_kts', '$.vis_m', '$.precip_mm', '$.pressure_hpa']] AS numbers
+            FOR k IN ['$.temp_c', '$.wind_kts', '$.vis_m', '$.precip_mm', '$.pressure_hpa']
+           ] AS numbers
     FROM sent
 )
 SELECT message_id, weather_kind, texts[1] AS source, texts[2] AS hour_utc, numbers[1] AS temp_c,

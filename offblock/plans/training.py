@@ -21,7 +21,7 @@ from offblock.models.trees import add_contributions
 from offblock.operators import evaluation
 from offblock.operators.keyed import union_all
 from offblock.plans.preparation import FeatureTables, prepared_tables
-from offblock.runtime import checkpointed, new_folder, side_by_side
+from offblock.runtime import checkpointed, new_folder, side_by_side, small_table
 from offblock.settings import ALERT_THRESHOLD, TRAIN
 from offblock.sources.outputs import OutputFolder
 
@@ -54,7 +54,7 @@ def held_out_scores(model: DelayModel, rows: DataFrame, **tags: object) -> DataF
 def training_for_validation(
     train: DataFrame, validation: DataFrame, features: Sequence[str]
 ) -> TrainingSet:
-    """The training set, after making sure that the models can then be judged."""
+    """The training set, after making sure that the models can then be tested."""
     require_both_classes(class_sizes(validation), "validation")
     return TrainingSet.of(train, features)
 
@@ -67,13 +67,13 @@ def importance_table(spark: SparkSession, models: Sequence[DelayModel], k: int =
         for rank, (feature, share) in enumerate(list(model.importances().items())[:k], start=1)
     ]
     schema = "model_name string, rank_no bigint, feature string, importance double"
-    return spark.createDataFrame(rows, schema)
+    return small_table(spark, rows, schema)
 
 
 def train_models(
     spark: SparkSession, features_dir: str, output_dir: str, recipes: Sequence[Recipe] = RECIPES
 ) -> DataFrame:
-    """Fit models to stored feature tables, judge them on validation, and return their metrics.
+    """Fit models to stored feature tables, test them on validation, and return their metrics.
 
     The output folder gets each model, its validation probabilities, the metrics as JSON,
     and the curve, calibration, confusion and importance tables.
@@ -175,7 +175,7 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the class-balanced logistic model, and report its coefficients."""
     model = fit_and_save(prepared_tables(spark, data_dir), LOGISTIC)
-    return spark.createDataFrame(model.coefficients().items(), "term string, coefficient double")
+    return small_table(spark, model.coefficients().items(), "term string, coefficient double")
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str, recipe: Recipe = FOREST) -> DataFrame:
@@ -200,8 +200,8 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = TrainingSet.of(tables.train, tables.features).fit(LOGISTIC)
     scores = held_out_scores(fitted, tables.validation, model_name=fitted.name)
     summary = evaluation.evaluate(scores, _BY_MODEL).selectExpr(*evaluation.summary_columns())
-    metrics = summary.first()
-    described = replace(fitted, manifest=tables.manifest, metrics=metrics.asDict() if metrics else {})
+    metrics = row.asDict() if (row := summary.first()) else {}
+    described = replace(fitted, manifest=tables.manifest, metrics=metrics)
     path = described.save(spark, new_folder(spark, model_entry(fitted.name))).path
 
     before = fitted.predict(tables.validation).withColumnRenamed("prob_delay", "prob_fitted")
@@ -236,6 +236,6 @@ def explanations(model: DelayModel, rows: DataFrame) -> DataFrame:
 
 
 def explain_predictions(spark: SparkSession, data_dir: str, recipe: Recipe = FOREST) -> DataFrame:
-    """Why the forest raises an alert for each validation flight, or does not, feature by feature."""
+    """Feature by feature, why the forest raises an alert for a validation flight or does not."""
     tables = prepared_tables(spark, data_dir)
     return explanations(fit_and_save(tables, recipe), tables.validation)

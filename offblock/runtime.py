@@ -3,10 +3,11 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,10 @@ Result = TypeVar("Result")
 _SESSION_DEFAULTS = {
     # Large enough for the lookups that hold one row per airport and day, or per route.
     "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Split the partition of a hot key early; repeated keys compress well and look small.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
 _folder_lock = threading.Lock()
@@ -58,6 +62,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows, or none, as a DataFrame that can be read without starting a Python worker."""
+    columns = {str(position): list(values) for position, values in enumerate(zip(*rows))}
+    if not columns:
+        return spark.createDataFrame([], schema).where("false")
+    return spark.createDataFrame(pa.table(columns), schema)
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

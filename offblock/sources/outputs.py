@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from offblock.runtime import small_table
 from offblock.sources import files
 
 _PART = "part"
@@ -102,7 +103,7 @@ class OutputFolder:
         table = self._entry(self._tables, name)
         paths = [files.literal_pattern(path) for path in self.table_paths(name, parts)]
         if not paths:
-            return self.spark.createDataFrame([], table["schema"]).where("false")
+            return small_table(self.spark, [], table["schema"])
         reader = self.spark.read.format(table["format"]).schema(table["schema"])
         return reader.options(**_FORMAT_OPTIONS[table["format"]]).load(paths).drop(_PART)
 

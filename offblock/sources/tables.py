@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offblock.runtime import small_table
 from offblock.sources import files
 from offblock.sources.schemas import SCHEMAS
 
+# A large backlog is worked off in several batches, so that a stop loses at most one of them.
+_FILES_PER_BATCH = 10_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
@@ -23,15 +27,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """A table's columns without rows, which the optimizer removes from any plan."""
-    return spark.createDataFrame([], SCHEMAS[name]).where("false")
+    return small_table(spark, [], SCHEMAS[name])
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream that picks up every file added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", _FILES_PER_BATCH)
     # A plain path has to be a folder; a pattern also matches a table that is a single file.
     return reader.parquet(table_path(files.literal_pattern(data_dir), f"{{{name}}}"))

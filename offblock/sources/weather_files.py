@@ -7,6 +7,7 @@ name like ``hourly_<station>_<year>.txt``.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offblock.runtime import small_table
 from offblock.sources import files
 
 _LINES_SCHEMA = (
@@ -30,7 +31,7 @@ def _file_identity(spark: SparkSession, folder: str) -> list[Column]:
 def list_weather_files(spark: SparkSession, folder: str) -> DataFrame:
     """The station, name and path of every weather file, without opening any."""
     if not files.exists(spark, folder):
-        return spark.createDataFrame([], _LISTING_SCHEMA)
+        return small_table(spark, [], _LISTING_SCHEMA)
     listing = spark.read.load(files.literal_pattern(folder), "binaryFile", recursiveFileLookup=True)
     return listing.select(*_file_identity(spark, folder), "path")
 
@@ -45,7 +46,7 @@ def read_weather_files(
     if paths is None:
         paths = [folder] if files.exists(spark, folder) else []
     if not paths:
-        return spark.createDataFrame([], _LINES_SCHEMA)
+        return small_table(spark, [], _LINES_SCHEMA)
     lines = spark.read.text([files.literal_pattern(p) for p in paths], recursiveFileLookup=True)
     position = F.struct(
         F.col("_metadata.file_block_start").alias("block"),

@@ -20,11 +20,11 @@ AIRPORT_STATUS = "airport_status"
 
 def sort_departures(raw: DataFrame) -> dict[str, DataFrame]:
     """Raw rows as 'accepted' ones, typed and labelled, and a 'quarantine' of the untouched rest."""
-    judged = records.with_status(raw)
-    accepted = records.type_fields(judged.where("status = 'accepted'"))
+    checked = records.with_status(raw)
+    accepted = records.type_fields(checked.where("status = 'accepted'"))
     return {
         "accepted": accepted.withColumn("delay_label", records.is_delayed().cast("long")),
-        "quarantine": judged.where("status <> 'accepted'"),
+        "quarantine": checked.where("status <> 'accepted'"),
     }
 
 
@@ -35,10 +35,11 @@ def start_departure_ingest(
 
     Both only grow, so Spark's own file sink writes each row exactly once.
     """
-    return [
-        writer(rows, f"{output_dir}/_checkpoint/{name}", every).start(f"{output_dir}/{name}", "parquet")
-        for name, rows in sort_departures(raw).items()
-    ]
+    queries = []
+    for name, rows in sort_departures(raw).items():
+        sink = writer(rows, f"{output_dir}/_checkpoint/{name}", every)
+        queries.append(sink.format("parquet").start(f"{output_dir}/{name}"))
+    return queries
 
 
 def stream_departure_ingest(
@@ -66,7 +67,9 @@ def stream_departure_ingest(
     return union_all([accepted.select(*identity, *values), quarantine.select(*identity)])
 
 
-def start_route_arrivals(raw: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def start_route_arrivals(
+    raw: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Add raw arrivals to stored totals per route and day."""
 
     def add_up(output: OutputFolder, arrivals: DataFrame) -> None:

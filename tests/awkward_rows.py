@@ -32,7 +32,7 @@ BAD_DATES = ["02/30/2024", "2025-06-21", "6/21/25", "13/01/2025", "01/01/0000",
 BAD_NUMBERS = ["12.5", "NaN", "n/a", "1e3", "1234567890", "12.", "+", "١٢", "1 2"]
 CLOCKS = ["01:30", "01:45", "02:15", "02:45", "8:05", "15:00", "17:59:30", "18:00", "23:59", "0:0"]
 BAD_CLOCKS = ["24:00", "0805", "--:--", "7: 5", "-1:30", "12:60", ":30", "16:", "+3.0:07"]
-SPACES = [" ", "\t", " ", "　", "  "]
+SPACES = [" ", "\t", "\u00a0", "\u3000", "\u2003 "]
 
 PAYLOADS = [
     None,
@@ -53,7 +53,7 @@ PAYLOADS = [
     '{"date": "2025-06-21", "sched_elapsed_min": NaN}',
     '{"date": "2025-06-21", "flight_number": 007}',
     '{"Date": "2025-06-21", "Weather": 1, "Taxi_out": 2}',
-    '{"d\\u0061te": "2025-06-21", "dest_airport": "x\\u0031", "~key": "~value"}',
+    '{"d\\u0061te": "2025-06-21", "dest_airport": "x\\u0031", " key": " value"}',
     '{"date": "2025-06-21", "sched_dep_time": 5, "flight_number": 12345678.0}',
     '{"date": "2025-06-21", "sched_dep_time": "5", "sched_elapsed_min": 0.25}',
     '{"date": "2025-06-21", "sched_dep_time": 123456, "carrier_code": 77}',
@@ -64,6 +64,7 @@ PAYLOADS = [
     '{"weather": "{\\"temp_c\\": 1}"}',
     '{"weather": "gusty,\\n12 \\u00b0C"}',
     '{"weather": ""}',
+    '{" date": " 2025-06-21", "weather": [" padded ", ""]}',
     '{"weather": [ 4 , {"b": "x y", "a": 2.0} ]}',
     '{"weather": false}',
     '{"weather": null}',
@@ -226,7 +227,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             dict(zip(("airport", "station", "time_zone", "school_region"), row)) for row in AIRPORTS
         ],
         "holidays": [{"holiday_date": day} for day in (DAYS[5], DAYS[10], DAYS[10])],
-        "school_breaks": [dict(zip(("school_region", "start_date", "end_date"), b)) for b in breaks],
+        "school_breaks": [
+            dict(zip(("school_region", "start_date", "end_date"), row)) for row in breaks
+        ],
         "export_lines": _export_lines(dirt),
         "weather_lines": _weather_lines(dirt),
         "flight_requests": [

@@ -19,7 +19,8 @@ def comparisons(request, spark, medium_dir, awkward_dir, empty_dir):
     def compare(name, data):
         assert_matches_sql(QUERIES[name](spark, folders[data]), definition(name), folders[data])
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -32,7 +32,8 @@ def assert_near_quantile(estimate: float, values: np.ndarray, level: float) -> N
 
 def test_metrics_of_a_worked_example(spark):
     metrics = evaluation.evaluate(frame(spark, "label int, score double", EXAMPLE), []).first()
-    assert (metrics.pr_auc, metrics.roc_auc, metrics.brier) == pytest.approx((0.747024, 0.71875, 0.23))
+    ranking = (metrics.pr_auc, metrics.roc_auc, metrics.brier)
+    assert ranking == pytest.approx((0.747024, 0.71875, 0.23))
     assert tuple(metrics.default) == pytest.approx((0.5, 3, 2, 0.6, 0.75, 2 / 3))
     assert tuple(metrics.best_f1) == tuple(metrics.precision_70) == (0.6, 3, 1, True, *[0.75] * 3)
 

@@ -14,11 +14,11 @@ from tests.awkward_rows import PAYLOADS
 from tests.helpers import frame
 
 READINGS = {
-    text.stripped: {" a b\t": "a b", " é　": "é", "~": "~", " \n": None, "": None},
+    text.stripped: {" a b\t": "a b", "\u00a0é\u3000": "é", "~": "~", " \n": None, "": None},
     text.whole_number: {
         "0493": 493,
         "+7": 7,
-        " -12.00 ": -12,
+        "\u00a0-12.00 ": -12,
         "999999999": 999_999_999,
         "1000000000": None,
         "12.5": None,

@@ -91,7 +91,8 @@ def test_the_logistic_fit_reaches_the_optimum_that_newton_steps_find(spark, requ
     penalty = np.diag([1.0] * len(terms) + [0.0])
 
     def objective(beta):
-        return weights @ (np.logaddexp(0, x @ beta) - labels * (x @ beta)) + beta @ penalty @ beta / 2
+        log_loss = np.logaddexp(0, x @ beta) - labels * (x @ beta)
+        return weights @ log_loss + beta @ penalty @ beta / 2
 
     best = np.zeros(x.shape[1])
     for _ in range(30):
@@ -152,12 +153,14 @@ def test_the_learning_curve_equals_models_fitted_with_fewer_rounds(
     spark, feature_tables, models_dir
 ):
     model, validation = load(spark, models_dir, "boosted"), feature_tables.validation
-    shorter = TrainingSet.of(feature_tables.train, FEATURES).fit(SMALL_BOOSTED.with_params(maxIter=3))
+    training_set = TrainingSet.of(feature_tables.train, FEATURES)
+    shorter = training_set.fit(SMALL_BOOSTED.with_params(maxIter=3))
     curve = sorted(experiments.learning_curves({"only": model}, validation).collect())
 
     assert [point.round_no for point in curve] == list(range(1, model.classifier.getNumTrees + 1))
     for point, fitted in ((curve[2], shorter), (curve[-1], model)):
-        assert point.pr_auc == pytest.approx(average_precision(*labels_and_scores(fitted, validation)))
+        expected = average_precision(*labels_and_scores(fitted, validation))
+        assert point.pr_auc == pytest.approx(expected)
     assert [point for point in curve if point.is_best] == [max(curve, key=lambda p: p.pr_auc)]
 
 
@@ -175,7 +178,8 @@ def test_the_sweep_stores_its_winner_and_prefers_the_earlier_of_equals(
 
 
 def test_feature_sets_are_compared_on_the_same_rows(spark, medium_dir, models_dir):
-    rows = {r.feature_set: r for r in experiments.feature_set_comparison(spark, medium_dir).collect()}
+    compared = experiments.feature_set_comparison(spark, medium_dir)
+    rows = {row.feature_set: row for row in compared.collect()}
     sizes = {"full": 24, "no_congestion": 23, "no_weather": 20, "reduced": 18, "baseline": 27}
     logistic = load(spark, models_dir, "logistic").metrics
 
@@ -190,12 +194,14 @@ def test_feature_sets_are_compared_on_the_same_rows(spark, medium_dir, models_di
 def test_each_month_is_tested_on_a_model_of_its_past(spark, feature_tables, models_dir, tmp_path):
     results = experiments.retrain_by_month(feature_tables, str(tmp_path), date(2025, 6, 1))
     june, july, august = sorted(results.collect())
-    assert (july.n_train, august.n_train) == (june.n_train + june.n_test, july.n_train + july.n_test)
+    assert july.n_train == june.n_train + june.n_test
+    assert august.n_train == july.n_train + july.n_test
     assert load(spark, tmp_path, "2025-08").metrics["pr_auc"] == august.pr_auc
 
     # July's past is the training split, so its model is the one of the main run.
     in_july = feature_tables.validation.where("month = 7")
     expected = roc_area(*labels_and_scores(load(spark, models_dir, "logistic"), in_july))
     assert july.roc_auc == pytest.approx(expected, abs=1e-4)
-    means = [load(spark, tmp_path, f"2025-0{m}").preprocessing.means["dest_freq"] for m in (6, 7, 8)]
+    models = [load(spark, tmp_path, month) for month in ("2025-06", "2025-07", "2025-08")]
+    means = [model.preprocessing.means["dest_freq"] for model in models]
     assert means[0] < means[1] < means[2]

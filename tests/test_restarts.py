@@ -60,7 +60,8 @@ def test_each_kind_of_late_row_reaches_the_stored_features(spark, tmp_path):
     ]
     output_dir, so_far, folders_of_may = str(tmp_path / "out"), {}, []
     for number, rows in enumerate(deliveries):
-        inputs = read_inputs(spark, write_tables(tmp_path / f"new{number}", airports=AIRPORTS, **rows))
+        delivery_dir = write_tables(tmp_path / f"new{number}", airports=AIRPORTS, **rows)
+        inputs = read_inputs(spark, delivery_dir)
         if number == len(deliveries) - 1:
             before = FeatureTables.load(spark, output_dir).rows.collect()
             with stopping_before_publish():

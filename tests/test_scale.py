@@ -36,7 +36,9 @@ def plan_of(rows) -> str:
 
 
 @pytest.mark.parametrize("name", PLAIN_REPORTS)
-def test_no_report_needs_python_a_broadcast_all_pairs_or_one_task(spark, configure, small_dir, name):
+def test_no_report_needs_python_a_broadcast_all_pairs_or_one_task(
+    spark, configure, small_dir, name
+):
     configure(NO_BROADCAST)
     plan = plan_of(REPORTS[name](spark, small_dir))
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
@@ -58,6 +60,12 @@ def test_score_filters_reach_the_scan(spark, configure, small_dir):
     assert "GreaterThanOrEqual(score,0.0)" in plan
 
 
+@pytest.mark.parametrize(("name", "n_scans"), [("pr_curve", 1), ("inbound_aircraft_delay", 3)])
+def test_slices_and_their_seeds_share_one_scan(spark, configure, small_dir, name, n_scans):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    assert plan_of(REPORTS[name](spark, small_dir)).count("FileScan") == n_scans
+
+
 def test_a_hot_key_is_split_when_its_lookup_cannot_be_broadcast(spark, configure):
     configure(
         NO_BROADCAST

@@ -32,8 +32,9 @@ def deliver_wave(source_dir: str, data_dir: Path, wave: int) -> None:
     for name in STREAMED_TABLES:
         table = pq.read_table(f"{source_dir}/{name}.parquet")
         order = random.Random(name).sample(range(len(table)), len(table))
-        (data_dir / f"{name}.parquet").mkdir(exist_ok=True)
-        pq.write_table(table.take(order[wave::N_WAVES]), data_dir / f"{name}.parquet/{wave}.parquet")
+        folder = data_dir / f"{name}.parquet"
+        folder.mkdir(exist_ok=True)
+        pq.write_table(table.take(order[wave::N_WAVES]), folder / f"{wave}.parquet")
 
 
 @pytest.fixture(scope="module")
