@@ -10,6 +10,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -64,10 +65,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, or none, as a DataFrame that can be read without starting a Python worker."""
-    columns = {str(position): list(values) for position, values in enumerate(zip(*rows))}
+    columns = [list(values) for values in zip(*rows)]
     if not columns:
         return spark.createDataFrame([], schema).where("false")
-    return spark.createDataFrame(pa.table(columns), schema)
+    return spark.createDataFrame(pa.table(columns, StructType.fromDDL(schema).names), schema)
 
 
 def side_by_side(
