@@ -33,9 +33,8 @@ def _scorer(spark: SparkSession, args: Namespace) -> scoring.Scorer:
     if not (args.model and args.features):
         raise SystemExit("Scoring needs --model and --features.")
     scorer = scoring.Scorer.load(spark, args.model, args.features, args.threshold, args.model_name)
-    if not args.recent_arrivals:
-        return scorer
-    return replace(scorer, recent_arrivals=read_records(spark, args.recent_arrivals, "arrivals"))
+    recent = read_records(spark, args.recent_arrivals, "arrivals") if args.recent_arrivals else None
+    return replace(scorer, recent_arrivals=recent, fill_with_medians=args.fill_with_medians)
 
 
 def _load_exports(spark: SparkSession, args: Namespace) -> None:
@@ -144,6 +143,11 @@ def _add_scoring_options(parser: ArgumentParser) -> None:
         metavar="DATA_DIR",
         help="let the day before stand in where a flight's day has no arrivals yet",
     )
+    parser.add_argument(
+        "--fill-with-medians",
+        action="store_true",
+        help="give unknown weather the model's training medians instead of 0",
+    )
 
 
 def _parser() -> ArgumentParser:

@@ -151,8 +151,8 @@ class TrainingSet:
             # MLlib averages the loss over the total weight, which equals the number of rows.
             params["regParam"] = recipe.l2_penalty / self.n_rows
 
-        # Trees sample rows by their position, so a fixed layout makes a fit repeatable and
-        # lets a lost executor's share be rebuilt exactly.
+        # Trees sample rows by their position, so a fixed layout lets a lost executor's share
+        # be rebuilt exactly, and makes a fit repeatable on a cluster of the same size.
         n_tasks = self._n_tasks(recipe)
         laid_out = self.rows.repartition(n_tasks, "row_id").sortWithinPartitions("row_id")
         classifier = recipe.estimator(**params).fit(checkpointed(laid_out.select(*columns)))

@@ -19,11 +19,11 @@ def _total_where(condition: Column | str) -> Column:
     return or_zero(F.sum(F.when(condition, F.col("n"))))
 
 
-def departure_outcomes(departures: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Per airport, how many rows are dropped for each reason and how many reach each split.
+def count_outcomes(departures: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Per route, the number ``n`` of rows by ``outcome`` and by whether they were ``late``.
 
-    Takes departures with typed fields, the lines that are no flights among them. A row
-    counts under the first reason that applies.
+    Takes departures with typed fields, and may be given the lines that are no flights too.
+    The outcome is the first reason to drop a row, or else its split.
     """
     outcome = (
         F.when(~is_record(), "not_record")
@@ -34,20 +34,21 @@ def departure_outcomes(departures: DataFrame, study: Study = DEFAULT_STUDY) -> D
     )
     late = is_delayed(threshold=study.delay_threshold_min)
     classified = departures.withColumns({"outcome": outcome, "late": late})
+    return count_by(classified, [*DESTINATION, "outcome", "late"], "n")
+
+
+def outcomes_per_airport(outcomes: DataFrame) -> DataFrame:
+    """One row per airport: the rows dropped for each reason, and those that reach each split."""
     reasons = ("not_record", "null_delay", "null_duration", "null_date", "after_cutoff")
     splits = {"train": TRAIN, "val": VALIDATION}
-    return (
-        count_by(classified, ["airport", "outcome", "late"], "n")
-        .groupBy("airport")
-        .agg(
-            F.sum("n").alias("n_raw"),
-            *[_total_where(f"outcome = '{reason}'").alias(f"n_{reason}") for reason in reasons],
-            *[_total_where(f"outcome = '{s}'").alias(f"n_{name}") for name, s in splits.items()],
-            *[
-                _total_where(f"outcome = '{split}' AND late").alias(f"n_{name}_delayed")
-                for name, split in splits.items()
-            ],
-        )
+    return outcomes.groupBy("airport").agg(
+        F.sum("n").alias("n_raw"),
+        *[_total_where(f"outcome = '{reason}'").alias(f"n_{reason}") for reason in reasons],
+        *[_total_where(f"outcome = '{s}'").alias(f"n_{name}") for name, s in splits.items()],
+        *[
+            _total_where(f"outcome = '{split}' AND late").alias(f"n_{name}_delayed")
+            for name, split in splits.items()
+        ],
     )
 
 

@@ -1,6 +1,6 @@
 """Assembling the model inputs. Training and scoring share this one definition of them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -55,16 +55,21 @@ def airport_days(
     return cancellation_counts.join(daily, list(history.AIRPORT_DAY), "full")
 
 
+def build_airport_days(inputs: Inputs, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """:func:`airport_days` of the inputs; just the cancellations for a study without weather."""
+    cancellation_counts = history.daily_cancellations(inputs.cancellations)
+    if not study.use_weather:
+        return cancellation_counts
+    slots = weather.departure_slots(inputs.departures, inputs.calendar.airports)
+    return airport_days(cancellation_counts, slots, inputs.hourly_weather, study)
+
+
 def build_lookups(inputs: Inputs, study: Study = DEFAULT_STUDY) -> Lookups:
     """Reduce the inputs to lookups. History and weather use all dates, also after the cut-off."""
-    days = history.daily_cancellations(inputs.cancellations)
-    if study.use_weather:
-        slots = weather.departure_slots(inputs.departures, inputs.calendar.airports)
-        days = airport_days(days, slots, inputs.hourly_weather, study)
     return Lookups(
         calendar=inputs.calendar,
         route_history=history.route_history(inputs.arrivals),
-        airport_days=days,
+        airport_days=build_airport_days(inputs, study),
         destination_counts=destination_counts(labelled(inputs.departures, study)),
     )
 
@@ -94,12 +99,13 @@ def add_request_features(
     lookups: Lookups,
     features: Sequence[str],
     recent_arrivals: DataFrame | None = None,
+    fill_values: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Add the features to normalized requests as doubles that are never null.
 
-    A feature that is unknown, as weather is for future flights, becomes 0 and is named in
-    ``defaulted``. Given ``recent_arrivals``, flights whose day has no route history yet take
-    their airport's arrival delays of the day before.
+    A feature that is unknown, as weather is for future flights, takes its fill value, by
+    default 0, and is named in ``defaulted``. Given ``recent_arrivals``, flights whose day has
+    no route history yet take their airport's arrival delays of the day before.
     """
     derived = add_features(requests, lookups)
     if recent_arrivals is not None:
@@ -107,11 +113,10 @@ def add_request_features(
     known = set(derived.columns)
     values = {name: name if name in known else "NULL" for name in sorted(features)}
     unknown = ", ".join(f"if({value} IS NULL, '{name}', NULL)" for name, value in values.items())
+    fill = dict.fromkeys(features, 0.0) | dict(fill_values or {})
     return derived.withColumns(
-        {
-            "defaulted": F.expr(f"array_except(array({unknown}), array(string(NULL)))"),
-            **{name: F.expr(f"coalesce(double({value}), 0D)") for name, value in values.items()},
-        }
+        {"defaulted": F.expr(f"array_except(array({unknown}), array(string(NULL)))")}
+        | {name: F.expr(f"coalesce(double({values[name]}), {fill[name]!r}D)") for name in features}
     )
 
 

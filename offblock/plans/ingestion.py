@@ -87,7 +87,8 @@ def type_disruptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def departure_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per airport, why raw departure rows are dropped, or in which split they end."""
-    return audits.departure_outcomes(type_fields(read_table(spark, data_dir, "departures")))
+    departures = type_fields(read_table(spark, data_dir, "departures"))
+    return audits.outcomes_per_airport(audits.count_outcomes(departures))
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from offblock.operators.features import Inputs
 from offblock.operators.records import stack_tables, typed_records
 from offblock.operators.schedule import Calendar
 from offblock.sources.outputs import OutputFolder
-from offblock.sources.tables import empty_table, has_table, read_table, table_path
+from offblock.sources.tables import empty_table, has_table, read_table, spread, table_path
 
 HOURLY_WEATHER = "hourly_weather"
 
@@ -27,7 +27,8 @@ def read_records(spark: SparkSession, data_dir: str, table: str, dated: bool = T
     """The typed records of a flight table. ``dated=False`` saves parsing the date."""
     unused = [] if dated else ["flight_date"]
     if has_table(spark, data_dir, table):
-        return typed_records(read_table(spark, data_dir, table).drop("loaded_at", *unused))
+        raw = spread(read_table(spark, data_dir, table), "row_id")
+        return typed_records(raw.drop("loaded_at", *unused))
     loaded = OutputFolder(spark, data_dir)
     if table not in loaded:
         raise FileNotFoundError(f"No {table} table: {table_path(data_dir, table)} is missing.")
@@ -50,7 +51,8 @@ def read_calendar(spark: SparkSession, data_dir: str) -> Calendar:
 def read_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per station and hour; no rows if the folder holds no weather."""
     if has_table(spark, data_dir, "weather_lines"):
-        return weather.hourly_weather(read_table(spark, data_dir, "weather_lines"))
+        lines = spread(read_table(spark, data_dir, "weather_lines"), "line_id")
+        return weather.hourly_weather(lines)
     loaded = OutputFolder(spark, data_dir)
     if HOURLY_WEATHER in loaded:
         return loaded.read(HOURLY_WEATHER)

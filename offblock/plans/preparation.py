@@ -1,6 +1,8 @@
 """Preparing the training and validation tables, and checking what was prepared."""
 
+import operator
 from dataclasses import replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,21 +12,24 @@ from offblock.operators import audits, distributions, history, schedule
 from offblock.operators.features import (
     Inputs,
     Lookups,
+    build_airport_days,
     build_lookups,
     describe_dataset,
     feature_rows,
 )
 from offblock.operators.records import labelled, training_rows
 from offblock.plans.inputs import read_calendar, read_inputs, read_records, read_stacked
-from offblock.runtime import new_folder, side_by_side
+from offblock.runtime import checkpointed, new_folder, side_by_side
 from offblock.settings import DEFAULT_STUDY, FEATURES, TRAIN, VALIDATION, Study
 from offblock.sources.outputs import OutputFolder, publish_table
 
 FLIGHTS = "flights"
 MANIFEST = "manifest"
 DROPPED_ROWS = "dropped_rows"
+ROUTE_HISTORY = "route_history"
+AIRPORT_DAYS = "airport_days"
+DESTINATION_COUNTS = "destination_counts"
 CALENDAR_TABLES = ("airports", "holidays", "school_breaks")
-LOOKUP_TABLES = ("route_history", "airport_days", "destination_counts")
 
 
 class FeatureTables:
@@ -71,7 +76,12 @@ class FeatureTables:
     @property
     def lookups(self) -> Lookups:
         """The lookups, with which scoring derives features without reading any flight."""
-        return Lookups(self.calendar, **{name: self.output.read(name) for name in LOOKUP_TABLES})
+        return Lookups(
+            calendar=self.calendar,
+            route_history=self.output.read(ROUTE_HISTORY),
+            airport_days=self.output.read(AIRPORT_DAYS),
+            destination_counts=self.output.read(DESTINATION_COUNTS),
+        )
 
     def write_manifest(self, study: Study) -> None:
         """Describe the rows as they are stored now."""
@@ -82,6 +92,14 @@ class FeatureTables:
         return self.output.read(FLIGHTS, parts)
 
 
+def _write_departure_counts(output: OutputFolder, departures: DataFrame, study: Study) -> None:
+    """Store the dropped rows and the training flights per destination, from a single scan."""
+    outcomes = checkpointed(audits.count_outcomes(departures, study))
+    output.write(DROPPED_ROWS, audits.outcomes_per_airport(outcomes).drop("n_not_record"))
+    routes = outcomes.where(F.col("outcome") == TRAIN).groupBy(*history.DESTINATION)
+    output.write(DESTINATION_COUNTS, routes.agg(F.sum("n").alias("dest_freq")))
+
+
 def write_feature_tables(
     inputs: Inputs, output_dir: str, study: Study = DEFAULT_STUDY
 ) -> FeatureTables:
@@ -92,13 +110,13 @@ def write_feature_tables(
     """
     spark = inputs.departures.sparkSession
     output = OutputFolder.replacing(spark, output_dir)
-    lookups = build_lookups(inputs, study)
-    smaller_tables = {
-        **{name: getattr(lookups, name) for name in LOOKUP_TABLES},
-        **{name: getattr(inputs.calendar, name) for name in CALENDAR_TABLES},
-        DROPPED_ROWS: audits.departure_outcomes(inputs.departures, study).drop("n_not_record"),
-    }
-    side_by_side(spark, lambda name: output.write(name, smaller_tables[name]), smaller_tables)
+    steps = [
+        partial(output.write, AIRPORT_DAYS, build_airport_days(inputs, study)),
+        partial(output.write, ROUTE_HISTORY, history.route_history(inputs.arrivals)),
+        partial(_write_departure_counts, output, inputs.departures, study),
+        *[partial(output.write, name, getattr(inputs.calendar, name)) for name in CALENDAR_TABLES],
+    ]
+    side_by_side(spark, operator.call, steps)
 
     tables = FeatureTables(output)
     rows = feature_rows(labelled(inputs.departures, study), tables.lookups, study.features)

@@ -19,14 +19,19 @@ from offblock.operators.features import ROW_COLUMNS, Inputs
 from offblock.operators.keyed import last_by, sum_by, union_all
 from offblock.operators.records import labelled, typed_records
 from offblock.plans.inputs import HOURLY_WEATHER, read_calendar
-from offblock.plans.preparation import CALENDAR_TABLES, FLIGHTS, FeatureTables
+from offblock.plans.preparation import (
+    AIRPORT_DAYS,
+    CALENDAR_TABLES,
+    DESTINATION_COUNTS,
+    FLIGHTS,
+    ROUTE_HISTORY,
+    FeatureTables,
+)
 from offblock.runtime import checkpointed, new_folder, side_by_side
 from offblock.settings import DEFAULT_STUDY, Study
 from offblock.sources.outputs import OutputFolder, by_month
 from offblock.sources.tables import read_table
 
-ROUTE_HISTORY = "route_history"
-
 _SLOTS = "departure_slots"
 _CANCELLATIONS = "cancellation_counts"
 _STUDY = "study"
@@ -111,11 +116,11 @@ def _merge_into_lookups(tables: FeatureTables, delivered: Inputs, study: Study)
         partial(_merge_weather, output, delivered.hourly_weather),
         partial(output.append, _SLOTS, slots, F.lit(output.version + 1)),
         partial(_add_to_counts, output, _CANCELLATIONS, cancellations, history.AIRPORT_DAY),
-        partial(_add_to_counts, output, "destination_counts", destinations, history.DESTINATION),
+        partial(_add_to_counts, output, DESTINATION_COUNTS, destinations, history.DESTINATION),
     ]
     changed_months, *_ = side_by_side(output.spark, operator.call, steps)
     totals = (output.read(name) for name in (_CANCELLATIONS, _SLOTS, HOURLY_WEATHER))
-    output.write("airport_days", features.airport_days(*totals, study))
+    output.write(AIRPORT_DAYS, features.airport_days(*totals, study))
     return changed_months
 
 

@@ -18,6 +18,8 @@ Result = TypeVar("Result")
 _SESSION_DEFAULTS = {
     # Large enough for the lookups that hold one row per airport and day, or per route.
     "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Narrow flight rows pack so densely that Spark's default of 1 MB leaves cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Split the partition of a hot key early; repeated keys compress well and look small.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
