@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from offblock.functions.numeric import NOISE, median_of_counts, or_zero
 from offblock.operators.keyed import count_by
 from offblock.operators.ordered import running_totals, slice_bounds
-from offblock.runtime import checkpointed
+from offblock.runtime import checkpointed, for_sketching
 from offblock.settings import TRAIN, VALIDATION
 
 
@@ -71,7 +71,7 @@ def fill_and_scale(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def estimated_medians(rows: DataFrame, features: Sequence[str], accuracy: int = 5_000) -> DataFrame:
     """Per feature, a value within ``1 / accuracy`` of the median's rank, from a single scan."""
     sketched = (
-        _values(rows, features)
+        _values(for_sketching(rows), features)
         .groupBy("position")
         .agg(
             F.count("value").alias("n_values"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from offblock.functions.numeric import or_zero
 from offblock.operators.evaluation import class_counts
 from offblock.operators.keyed import attach
-from offblock.runtime import checkpointed
+from offblock.runtime import checkpointed, for_sketching
 
 _SKETCH_ACCURACY = 10_000
 
@@ -26,7 +26,7 @@ def _bin_edges(scored: DataFrame, by: Sequence[str], values: Column, n_bins: int
     quantiles = F.percentile_approx(values, levels, _SKETCH_ACCURACY)
     edges = F.array_append(F.coalesce(quantiles, F.array_repeat(F.lit(1.0), n_bins - 1)), 1.0)
     # A sketch depends on the order in which it is merged, so it must not be computed twice.
-    return checkpointed(scored.groupBy(*by).agg(edges.alias("edges")))
+    return checkpointed(for_sketching(scored).groupBy(*by).agg(edges.alias("edges")))
 
 
 def _add_bin(scored: DataFrame, by: Sequence[str], edges: DataFrame, n_bins: int) -> DataFrame:

@@ -230,14 +230,15 @@ def calibration(table: DataFrame, by: Sequence[str], n_bins: int = 10) -> DataFr
 def mark_best(
     candidates: DataFrame,
     name: str,
+    within: Sequence[str],
     preference: Sequence[str] = (),
-    within: Sequence[str] = (),
     tolerance: float = 0.0,
 ) -> DataFrame:
     """Add ``is_best``, true for the one candidate per group with the highest ``pr_auc``.
 
-    Takes one row per model, configuration or the like. Values within ``tolerance`` of the
-    highest tie with it; ties go by ``preference``, then by the ``name`` column.
+    Takes one row per model, configuration or the like. ``within`` names what makes them
+    comparable, such as their run or the size of their test set. Values within ``tolerance``
+    of the highest tie with it; ties go by ``preference``, then by the ``name`` column.
     """
     group = Window.partitionBy(*within)
     is_top = F.col("pr_auc") >= F.max("pr_auc").over(group) - tolerance
@@ -249,7 +250,7 @@ def mark_best(
 def best_of_each_run(metrics: DataFrame) -> DataFrame:
     """The metrics of each run's best model, with the run's ``n_models``."""
     counted = metrics.withColumn("n_models", F.count("*").over(Window.partitionBy("run_name")))
-    return mark_best(counted, "model_name", MODEL_PREFERENCE, ["run_name"], _TIE).where("is_best")
+    return mark_best(counted, "model_name", ["run_name"], MODEL_PREFERENCE, _TIE).where("is_best")
 
 
 def change_since_first_run(metrics: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from offblock.functions.numeric import median_of_counts, or_zero, percent
 from offblock.functions.text import is_decimal_number, is_whole_number, stripped, us_date
 from offblock.operators.keyed import count_by, union_all
 from offblock.operators.records import is_delayed, is_record
+from offblock.runtime import for_sketching
 from offblock.sources.schemas import EXPORT_FIELDS
 
 TABLES_WITH_DELAYS = ("departures", "arrivals")
@@ -157,7 +158,8 @@ def estimated_delay_quantiles(
 ) -> DataFrame:
     """Delay quantiles per table and airport, each within ``1 / accuracy`` of its true rank."""
     delay = F.col("delay_min").cast("double")
-    sketched = flights.groupBy(*_GROUP).agg(
+    groups = for_sketching(flights).groupBy(*_GROUP)
+    sketched = groups.agg(
         F.count(delay).alias("n_values"),
         F.percentile_approx(delay, [pct / 100 for pct in levels_pct], accuracy).alias("quantiles"),
     )
@@ -184,7 +186,8 @@ def estimated_network_size(departures: DataFrame) -> DataFrame:
         known = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
         return F.hll_sketch_agg(F.when(known, F.xxhash64(*columns)), _SKETCH_BITS)
 
-    months = departures.groupBy(F.trunc("flight_date", "month").alias("month")).agg(
+    by_month = for_sketching(departures).groupBy(F.trunc("flight_date", "month").alias("month"))
+    months = by_month.agg(
         F.count("*").alias("n_rows"),
         *[sketch(columns).alias(name) for name, columns in counted.items()],
     )

@@ -87,7 +87,8 @@ def train_models(
     output.write(VALIDATION_SCORES, union_all(scores))
     thresholds = checkpointed(evaluation.threshold_table(output.read(VALIDATION_SCORES), _BY_MODEL))
     metrics = evaluation.model_metrics(thresholds, _BY_MODEL)
-    summary = evaluation.mark_best(metrics, "model_name", evaluation.MODEL_PREFERENCE).selectExpr(
+    ranked = evaluation.mark_best(metrics, "model_name", ["n_rows"], evaluation.MODEL_PREFERENCE)
+    summary = ranked.selectExpr(
         "model_name",
         f"{training.n_rows}L AS n_train",
         "n_rows AS n_val",

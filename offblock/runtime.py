@@ -65,6 +65,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The rows in at most two tasks per core, without a shuffle.
+
+    Every task yields a sketch, and those of one group are merged in one place. This ties
+    their number to the size of the cluster instead of the size of the data.
+    """
+    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, or none, as a DataFrame that can be read without starting a Python worker."""
     columns = [list(values) for values in zip(*rows)]

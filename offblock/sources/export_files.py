@@ -46,7 +46,8 @@ def read_export_files(spark: SparkSession, folder: str, table: str) -> DataFrame
 
     Fields are taken by position because header spellings vary: missing ones are null and
     extra ones are ignored. No line is skipped by its number, since the preamble's length
-    varies too; cleaning tells flights from other lines by their carrier code.
+    varies too; cleaning tells flights from other lines by their carrier code. A file that
+    lies directly in ``folder`` belongs to the airport that the folder itself is named after.
     """
     pattern = f"*{_NAME_START}{EXPORT_KINDS[table]}.csv"
     lines = spark.read.schema(text_columns(EXPORT_FIELDS[table])).csv(

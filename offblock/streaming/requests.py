@@ -29,7 +29,9 @@ def _mark_new(messages: DataFrame, output: OutputFolder, table: str) -> DataFram
         return messages.withColumn("is_new", F.lit(True))
     days = partitions_of(messages, by_day("sent_at"))
     stored = output.read(table, days).select("message_id", F.lit(False).alias("is_new"))
-    return messages.join(stored, "message_id", "left").fillna(True, ["is_new"])
+    # Narrowing the stored ids first lets a small batch search them without shuffling them.
+    repeated = stored.join(messages.select("message_id"), "message_id", "left_semi")
+    return messages.join(repeated, "message_id", "left").fillna(True, ["is_new"])
 
 
 def start_request_scoring(
@@ -44,7 +46,7 @@ def start_request_scoring(
         )
         output.append(PREDICTIONS, predictions, by_day("sent_at"))
 
-    return maintain(messages, output_dir, answer, every)
+    return maintain(messages, output_dir, answer, every, reread=True)
 
 
 def stream_score_requests(

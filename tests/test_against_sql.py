@@ -21,7 +21,7 @@ def comparisons(request, spark, medium_dir, awkward_dir, empty_dir):
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

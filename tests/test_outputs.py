@@ -69,13 +69,21 @@ def test_a_second_writer_cannot_undo_the_first(spark, tmp_path):
     assert OutputFolder(spark, tmp_path).has_taken_in("delivery")
 
 
+def cluster_session(checkpoint_dir):
+    """A stand-in for a cluster's session, with the given ``spark.checkpoint.dir`` setting."""
+    session = Mock()
+    context = session.sparkContext
+    context.master, context.getCheckpointDir.return_value = "yarn", None
+    context.setCheckpointDir = partial(setattr, context.getCheckpointDir, "return_value")
+    session.conf = {"spark.checkpoint.dir": checkpoint_dir}
+    return session
+
+
 def test_default_output_goes_below_the_configured_shared_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in new_folder(spark, "anything")
+    assert new_folder(spark, "anything").startswith(spark.sparkContext.getCheckpointDir())
+    assert new_folder(cluster_session("/shared"), "anything").startswith("/shared/anything-")
 
 
 def test_a_cluster_is_never_given_a_local_folder():
-    cluster = Mock()
-    cluster.sparkContext.master = "yarn"
-    cluster.sparkContext.getCheckpointDir.return_value = cluster.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(cluster_session(None))
