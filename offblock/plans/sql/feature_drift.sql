@@ -1,19 +1,21 @@
 -- uses: feature_values, dataset_manifest
-WITH shares AS (
-    SELECT feature, split, x,
-           count(*) FILTER (split = 'train') OVER up_to
-               / nullif(count(*) FILTER (split = 'train') OVER whole, 0) AS train_share,
-           count(*) FILTER (split = 'validation') OVER up_to
-               / nullif(count(*) FILTER (split = 'validation') OVER whole, 0) AS val_share
+WITH counts AS (
+    SELECT feature, round(x, 6) AS level, count(*) FILTER (split = 'train') AS in_train,
+           count(*) FILTER (split = 'validation') AS in_val
     FROM feature_values
     WHERE x IS NOT NULL
-    WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY round(x, 6))
+    GROUP BY ALL
+), gaps AS (
+    SELECT feature, abs(sum(in_train) OVER up_to / nullif(sum(in_train) OVER whole, 0)
+                        - sum(in_val) OVER up_to / nullif(sum(in_val) OVER whole, 0)) AS gap
+    FROM counts
+    WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY level)
 )
 SELECT feature, count(x) FILTER (split = 'train') AS n_train,
        count(x) FILTER (split = 'validation') AS n_val,
        avg(x) FILTER (split = 'train') AS train_mean,
-       avg(x) FILTER (split = 'validation') AS val_mean,
-       max(abs(train_share - val_share)) AS ks_distance
+       avg(x) FILTER (split = 'validation') AS val_mean, ks_distance
 FROM (SELECT unnest(feature_columns) AS feature FROM dataset_manifest)
-LEFT JOIN shares USING (feature)
-GROUP BY feature
+LEFT JOIN feature_values USING (feature)
+LEFT JOIN (SELECT feature, max(gap) AS ks_distance FROM gaps GROUP BY feature) USING (feature)
+GROUP BY feature, ks_distance
