@@ -38,6 +38,7 @@ def parse_object(text: Column) -> Column:
     def sole_object(parsed: Column) -> Column:
         return F.when(F.get(parsed, 1)["end"].isNotNull(), F.get(parsed, 0))
 
+    # Passing the list through a one-element array names it, so that it is parsed only once.
     return F.transform(F.array(values), sole_object)[0]
 
 

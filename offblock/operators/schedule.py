@@ -18,29 +18,40 @@ class Calendar:
     school_breaks: DataFrame
 
 
-def school_break_days(school_breaks: DataFrame) -> DataFrame:
-    """One row per region and day that lies in any break; reversed or open ranges hold none.
+def _break_days_by_block(school_breaks: DataFrame) -> DataFrame:
+    """Per region and ``block`` of 64 days, a number with one bit for each day in any break.
 
-    Listing the days turns a range lookup into an equi-join, and merges overlapping ranges.
+    This turns a range lookup into an equi-join and merges overlapping ranges, and it stays
+    small even if a range runs to the year 9999. A reversed range or a null end holds no day.
     """
-    days = F.explode(F.sequence(F.unix_date("start_date"), F.unix_date("end_date")))
+    from_first = "shiftleft(-1L, greatest(first_day - 64 * block, 0))"
+    up_to_last = "shiftrightunsigned(-1L, greatest(64 * block + 63 - last_day, 0))"
     return (
         school_breaks.where("start_date <= end_date")
-        .select("school_region", days.alias("day"))
-        .select("school_region", F.date_from_unix_date("day").alias("flight_date"))
-        .distinct()
+        .withColumns({"first_day": F.unix_date("start_date"), "last_day": F.unix_date("end_date")})
+        .withColumn("block", F.expr("explode(sequence(first_day >> 6, last_day >> 6))"))
+        .groupBy("school_region", "block")
+        .agg(F.expr(f"bit_or({from_first} & {up_to_last}) AS break_days"))
     )
 
 
-def add_calendar_features(flights: DataFrame, calendar: Calendar) -> DataFrame:
-    """Add the parts of ``flight_date``, their cyclic encodings, and 0/1 flags for days off."""
-    yes = F.expr("1L")
-    holidays = calendar.holidays.selectExpr("holiday_date AS flight_date").distinct()
-    breaks = school_break_days(calendar.school_breaks).withColumn("is_school_break", yes)
+def _add_days_off(flights: DataFrame, calendar: Calendar) -> DataFrame:
+    """Add the 0/1 flags ``is_holiday`` and ``is_school_break``."""
+    holidays = calendar.holidays.selectExpr("holiday_date AS flight_date", "1L AS is_holiday")
+    flights = attach_or_zero(flights, holidays.distinct(), ["flight_date"])
     flights = attach(flights, calendar.airports.select("airport", "school_region"), ["airport"])
-    flights = attach_or_zero(flights, holidays.withColumn("is_holiday", yes), ["flight_date"])
-    flights = attach_or_zero(flights, breaks, ["school_region", "flight_date"])
+    flights = attach(
+        flights.withColumn("block", F.expr("unix_date(flight_date) >> 6")),
+        _break_days_by_block(calendar.school_breaks),
+        ["school_region", "block"],
+    )
+    in_break = F.expr("coalesce(getbit(break_days, unix_date(flight_date) & 63), 0L)")
+    flagged = flights.withColumn("is_school_break", in_break)
+    return flagged.drop("school_region", "block", "break_days")
 
+
+def add_calendar_features(flights: DataFrame, calendar: Calendar) -> DataFrame:
+    """Add the parts of ``flight_date``, their cyclic encodings, and 0/1 flags for days off."""
     day = F.col("flight_date")
     weekday, month, weekend = F.weekday(day), F.month(day), clock.is_weekend(day)
     parts = {
@@ -52,7 +63,7 @@ def add_calendar_features(flights: DataFrame, calendar: Calendar) -> DataFrame:
         "is_weekend": weekend,
         "is_free_day": weekend | F.expr("is_holiday = 1 OR is_school_break = 1"),
     }
-    return flights.drop("school_region").withColumns(
+    return _add_days_off(flights, calendar).withColumns(
         {name: value.cast("long") for name, value in parts.items()}
         | clock.cyclic("dow", weekday, 7)
         | clock.cyclic("month", month, 12)

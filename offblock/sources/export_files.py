@@ -21,7 +21,9 @@ EXPORT_KINDS = {
 }
 
 _NAME_START = "Detailed_Statistics_"
-_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
+_MOST_FIELDS = 2048
+_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": str(_MOST_FIELDS)}
+_ONE_FIELD = r'(?:"(?:[^"]++|"")*+")?[^,]*+,?'
 
 
 def export_kind(file_path: Column) -> Column:
@@ -37,8 +39,11 @@ def named_year(file_path: Column) -> Column:
 
 
 def split_export_line(line: Column, fields: Sequence[str]) -> Column:
-    """The leading fields of one export line as a struct, read as the files themselves are."""
-    return F.from_csv(line, text_columns(fields), _CSV_OPTIONS)
+    """The leading fields of one export line as a struct; further fields are ignored."""
+    # Too many fields would stop the CSV parser, so long lines lose their surplus ones first.
+    without_surplus = F.regexp_extract(line, rf"\A(?:{_ONE_FIELD}){{{len(fields)}}}", 0)
+    safe = F.when(F.octet_length(line) < _MOST_FIELDS, line).otherwise(without_surplus)
+    return F.from_csv(safe, text_columns(fields), _CSV_OPTIONS)
 
 
 def read_export_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -50,17 +55,17 @@ def read_export_files(spark: SparkSession, folder: str, table: str) -> DataFrame
     lies directly in ``folder`` belongs to the airport that the folder itself is named after.
     """
     pattern = f"*{_NAME_START}{EXPORT_KINDS[table]}.csv"
-    lines = spark.read.schema(text_columns(EXPORT_FIELDS[table])).csv(
-        files.literal_pattern(folder),
-        pathGlobFilter=pattern,
-        recursiveFileLookup=True,
-        **_CSV_OPTIONS,
+    lines = spark.read.text(
+        files.literal_pattern(folder), pathGlobFilter=pattern, recursiveFileLookup=True
     )
     if not lines.inputFiles():
         raise FileNotFoundError(f"No {table} export: no file below {folder} matches {pattern}.")
     steps = files.steps_below(spark, folder, F.col("_metadata.file_path"))
-    return lines.select(
+    own_name = folder.rstrip("/").rpartition("/")[2]
+    airport = F.when(F.size(steps) > 1, files.unescaped(steps[0])).otherwise(own_name)
+    split = lines.select(
         F.monotonically_increasing_id().alias("row_id"),
-        files.unescaped(F.when(F.size(steps) > 1, steps[0])).alias("airport"),
-        *EXPORT_FIELDS[table],
-    ).fillna(folder.rstrip("/").rpartition("/")[2], ["airport"])
+        airport.alias("airport"),
+        split_export_line(F.col("value"), EXPORT_FIELDS[table]).alias("fields"),
+    )
+    return split.select("row_id", "airport", "fields.*")

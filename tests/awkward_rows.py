@@ -34,6 +34,14 @@ CLOCKS = ["01:30", "01:45", "02:15", "02:45", "8:05", "15:00", "17:59:30", "18:0
 BAD_CLOCKS = ["24:00", "0805", "--:--", "7: 5", "-1:30", "12:60", ":30", "16:", "+3.0:07"]
 SPACES = [" ", "\t", "\u00a0", "\u3000", "\u2003 "]
 
+ODD_EXPORT_LINES = [
+    '"UA","1/6/2024","1","""quoted"" start and ""end""",""""',
+    '"UA","","","back\\slash\\","#"',
+    "UA,1/6/2024,2,N1,X1" + ",surplus" * 25_000,
+    "," * 25_000,
+    "#UA,1/6/2024",
+]
+
 PAYLOADS = [
     None,
     "",
@@ -119,7 +127,7 @@ class _Dirt(random.Random):
         values = [self.choice([-9999, -1, 0, 15, 215, 10132]) for _ in range(8)]
         numbers = [day.year, f"{day.month:02d}", day.day, hour, *values]
         line = self.choice([" ", "\t", "   "]).join(map(str, numbers))
-        odd = [f" {line}", f"{line}E", f"{line} 7 x", f"# {line}", line[:20], "", None]
+        odd = [f" {line}", f"{line}E", f"{line}{'0' * 30} 7 x", f"# {line}", line[:20], "", None]
         impossible = [f"2024 {when} 1 2 3 4 5 6 7 8" for when in ("2 30 1", "13 1 1", "1 1 24")]
         return self.choice([line] * 30 + odd + impossible)
 
@@ -145,7 +153,7 @@ def _export_lines(dirt: _Dirt) -> list[dict]:
         names = [name, f"2024_{name}", f"2025_{name}", f"{name}.bak", name.lower()]
         for path in [*(f"AAA/UA/{name}" for name in names), f"B B/UA/2024_{name}"]:
             lines = ["Detailed Statistics, by airport", "", "Carrier,Date"]
-            lines += [*dirt.choices(pool, k=20), None, " SOURCE: made up"]
+            lines += [*dirt.choices(pool, k=20), *ODD_EXPORT_LINES, None, " SOURCE: made up"]
             rows += [{"airport": path[:3], "file_path": path, "line_text": line} for line in lines]
     return rows
 
@@ -221,6 +229,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         ("north", date(2025, 7, 2), date(2025, 6, 30)),
         ("south", date(2024, 2, 29), date(2024, 2, 29)),
         ("south", date(2025, 6, 20), None),
+        ("south", date(2025, 7, 2), date.max),
     ]
     return tables | {
         "airports": [

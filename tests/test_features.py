@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from offblock.operators import distributions, history, requests, weather
+from offblock.operators import distributions, history, requests, schedule, weather
 from offblock.operators.features import ROW_COLUMNS
 from offblock.plans import preparation, profiles
 from offblock.plans.preparation import DROPPED_ROWS, FeatureTables, prepared_tables
@@ -106,6 +106,22 @@ def test_gaps_are_filled_seven_rows_forward_and_then_seven_back(spark):
     assert [day.x for day in filled] == [1] * 8 + [None] * 2 + [9] * 8
 
 
+def test_school_breaks_of_any_length_flag_exactly_their_days(spark):
+    days = [date(1969, 9, 1) + timedelta(offset) for offset in range(400)]
+    spans = [(0, 0), (57, 58), (121, 122), (130, 320), (300, 330), (377, 378), (390, 385)]
+    breaks = [("north", days[first], days[last]) for first, last in spans]
+    calendar = schedule.Calendar(
+        airports=frame(spark, "airport string, school_region string", [("A", "north")]),
+        holidays=frame(spark, "holiday_date date", [(days[1],)]),
+        school_breaks=frame(spark, "school_region string, start_date date, end_date date", breaks),
+    )
+    flights = frame(spark, "airport string, flight_date date", [("A", day) for day in days])
+    flagged = schedule.add_calendar_features(flights, calendar)
+    assert sorted(flagged.select("flight_date", "is_school_break").collect()) == [
+        (day, any(start <= day <= end for _, start, end in breaks)) for day in days
+    ]
+
+
 def test_fill_values_and_scales(spark):
     rows = [(1.0, 7.0, None, 0.0), (2.0, 7.0, None, None), (3.0, 7.0, None, 1.0)]
     rows = frame(spark, "a double, b double, c double, d double", [*rows, (10.0, 7.0, None, 6.0)])
