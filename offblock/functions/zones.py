@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 _HOUR = 3600
 _DAY = 86400
 
+# Standard zone names that Spark accepts although Java does not list them.
+_FIXED_ZONES = ("EST", "MST", "HST")
+
 
 def known_zone(spark: SparkSession, zone: Column) -> Column:
     """The zone name if Spark has rules for it, else null; converting with others would fail."""
     names = getattr(spark._jvm, "java.time.ZoneId").getAvailableZoneIds().toString()
-    return F.when(F.array_contains(F.split(F.lit(names.strip("[]")), ", "), zone), zone)
+    is_listed = F.array_contains(F.split(F.lit(names.strip("[]")), ", "), zone)
+    return F.when(is_listed | zone.isin(*_FIXED_ZONES), zone)
 
 
 def wall_seconds(day: Column, minute_of_day: Column) -> Column:

@@ -19,19 +19,21 @@ AIRPORTS = [
 ]
 HOMES = ["AAA"] * 5 + ["BBB", "BBB", "CCC", "CCC", "DDD", "EEE", "not listed"]
 
-# Clock changes in the zones above, the turn of a year, and the edges of both splits.
+# Clock changes in the zones above, the turn of a year, the edges of both splits, and far years.
 SPECIAL_DAYS = "2024-02-29 2024-03-10 2024-04-07 2024-10-06 2024-11-03 2024-12-30 2025-08-26"
 DAYS = [
     *map(date.fromisoformat, SPECIAL_DAYS.split()),
     *(date(2025, 6, 20) + timedelta(offset) for offset in range(14)),
     date(2025, 8, 27),
+    date(1500, 3, 1),
+    date(9998, 12, 31),
 ]
 LOAD_TIMES = [datetime(2025, 3, 1), datetime(2025, 7, 1), datetime(2025, 9, 15)]
 
 BAD_DATES = ["02/30/2024", "2025-06-21", "6/21/25", "13/01/2025", "01/01/0000", "6/21/2025 x"]
 BAD_NUMBERS = ["12.5", "NaN", "n/a", "1e3", "1234567890", "12.", "+", "١٢", "1 2"]
 CLOCKS = ["01:30", "01:45", "02:15", "02:45", "8:05", "15:00", "17:59:30", "18:00", "23:59", "0:0"]
-BAD_CLOCKS = ["24:00", "0805", "--:--", "7: 5", "-1:30", "12:60", ":30", "16:", "+3.0:07"]
+BAD_CLOCKS = ["24:00", "0805", "--:--", "7: 5", "-1:30", "12:60", ":30", "16:", "+3.0:07", "9999:0"]
 SPACES = [" ", "\t", "\u00a0", "\u3000", "\u2003 "]
 
 ODD_EXPORT_LINES = [
@@ -106,7 +108,7 @@ class _Dirt(random.Random):
             return self.spoil(self.choice(["X1", "X1", "X2"]), rare)
         if name.endswith("_time"):
             return self.spoil(self.choice(CLOCKS), BAD_CLOCKS)
-        return self.number([-900, -20, -1, 0, 0, 14, 15, 15, 59, 60, 1500])
+        return self.number([-900, -20, -1, 0, 0, 14, 15, 15, 59, 60, 1500] * 9 + [999_999_999])
 
     def flight(self, table: str) -> dict:
         fields = {name: self.field(name) for name in EXPORT_FIELDS[table]}
@@ -122,7 +124,7 @@ class _Dirt(random.Random):
         )
 
     def weather_line(self) -> str | None:
-        day = self.choice(DAYS[:6] + DAYS[-2:])
+        day = self.choice(DAYS[:6] + DAYS[-4:])
         hour = self.choice([4, 5, 6, 7, 12, 15, 19, 20, 22, 23])
         values = [self.choice([-9999, -1, 0, 15, 215, 10132]) for _ in range(8)]
         numbers = [day.year, f"{day.month:02d}", day.day, hour, *values]

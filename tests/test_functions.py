@@ -101,6 +101,7 @@ def test_utc_hours_across_clock_changes_of_every_size(spark):
         "Antarctica/Troll": ["2024-03-31", "2024-10-27"],
         "Pacific/Chatham": ["2024-04-07", "2024-09-29"],
         "Pacific/Apia": ["2011-12-30"],
+        "EST": ["2024-03-10"],
     }
     rows = [
         (zone, date.fromisoformat(day) + timedelta(offset), minute)
