@@ -27,6 +27,7 @@ _CLASSIFIERS = {
 class DelayModel:
     """A classifier, its preprocessing, the manifest of its training data, and its metrics.
 
+    ``n_partitions`` is the layout of the training rows, which a refit of trees has to repeat.
     ``path`` and ``classifier_path`` are known once the model has been saved or loaded.
     """
 
@@ -35,6 +36,7 @@ class DelayModel:
     preprocessing: Preprocessing
     manifest: dict[str, Any] = field(default_factory=dict)
     metrics: dict[str, Any] = field(default_factory=dict)
+    n_partitions: int | None = None
     path: str | None = None
     classifier_path: str | None = None
 
@@ -78,6 +80,7 @@ class DelayModel:
             "preprocessing": asdict(self.preprocessing),
             "manifest": self.manifest,
             "metrics": self.metrics,
+            "n_partitions": self.n_partitions,
         }
         files.create_json(spark, f"{path}/card.json", card)
         return saved

@@ -11,11 +11,26 @@ from pyspark.sql import functions as F
 
 from offblock.models.delay_model import DelayModel
 from offblock.models.preprocessing import Preprocessing
-from offblock.operators.distributions import fill_and_scale
+from offblock.operators.distributions import fill_and_scale_of_counts, value_counts
 from offblock.runtime import checkpointed
 
-# A fit passes over its rows many times, so each task's share has to be small enough to cache.
-_MOST_ROWS_PER_TASK = 250_000
+
+@dataclass(frozen=True)
+class Layout:
+    """How training rows are dealt over partitions, by a hash of their id.
+
+    Trees draw their samples partition by partition, so the layout is as much part of a model
+    as its seed. It follows from these two numbers and the rows alone, never from the cluster,
+    and lets a lost executor's share be rebuilt exactly. A fit passes over its rows many times,
+    so ``most_rows`` should be few enough for a task to cache.
+    """
+
+    fewest_partitions: int
+    most_rows: int = 250_000
+
+    def n_partitions(self, n_rows: int) -> int:
+        """The number of partitions for so many rows."""
+        return max(self.fewest_partitions, math.ceil(n_rows / self.most_rows))
 
 
 @dataclass(frozen=True)
@@ -29,7 +44,7 @@ class Recipe:
         balanced: Whether rows are weighted so that both classes weigh the same in total.
         l2_penalty: For a linear model, the weight of half the squared coefficients against
             the summed loss. Such a model gets standardized features.
-        fewest_rows_per_task: Below this, starting a task costs more than its part of a pass.
+        layout: For a model that samples rows. Without one, rows are read as they are stored.
     """
 
     name: str
@@ -37,7 +52,7 @@ class Recipe:
     params: Mapping[str, Any]
     balanced: bool = False
     l2_penalty: float | None = None
-    fewest_rows_per_task: int = 10_000
+    layout: Layout | None = None
 
     def with_params(self, **params: Any) -> "Recipe":
         """The same recipe with some estimator parameters changed."""
@@ -50,7 +65,6 @@ LOGISTIC = Recipe(
     {"maxIter": 2000, "tol": 1e-8, "standardization": False},
     balanced=True,
     l2_penalty=1.0,
-    fewest_rows_per_task=50_000,
 )
 FOREST = Recipe(
     "forest",
@@ -64,7 +78,7 @@ FOREST = Recipe(
         "cacheNodeIds": True,
     },
     balanced=True,
-    fewest_rows_per_task=1_500,
+    layout=Layout(fewest_partitions=8),
 )
 # MLlib has no L1 or L2 penalty on leaves, and measures a leaf's weight in rows.
 BOOSTED = Recipe(
@@ -79,6 +93,7 @@ BOOSTED = Recipe(
         "minInstancesPerNode": 5,
         "seed": 42,
     },
+    layout=Layout(fewest_partitions=4),
 )
 RECIPES = (LOGISTIC, FOREST, BOOSTED)
 
@@ -108,10 +123,19 @@ class TrainingSet:
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str]) -> "TrainingSet":
-        """Measure training rows. Features that have no value in them are left out."""
-        measured = fill_and_scale(rows, features).where("fill_value IS NOT NULL").collect()
-        statistics = {row.feature: row for row in measured}
-        return cls(rows, [f for f in features if f in statistics], class_sizes(rows), statistics)
+        """Measure training rows in one scan. Features that have no value in them are left out."""
+        return cls.of_counts(rows, features, value_counts(rows, [*features, "delay_label"]))
+
+    @classmethod
+    def of_counts(
+        cls, rows: DataFrame, features: Sequence[str], counts: DataFrame
+    ) -> "TrainingSet":
+        """The same without a scan, from the value counts of the features followed by the label."""
+        counts, is_label = checkpointed(counts), F.col("position") == len(features)
+        sizes = {int(row.value): row.n for row in counts.where(is_label).collect()}
+        measured = fill_and_scale_of_counts(counts.where(~is_label), features)
+        statistics = {row.feature: row for row in measured.where("fill_value IS NOT NULL").collect()}
+        return cls(rows, [name for name in features if name in statistics], sizes, statistics)
 
     @property
     def n_rows(self) -> int:
@@ -151,14 +175,11 @@ class TrainingSet:
             # MLlib averages the loss over the total weight, which equals the number of rows.
             params["regParam"] = recipe.l2_penalty / self.n_rows
 
-        # Trees sample rows by their position, so a fixed layout lets a lost executor's share
-        # be rebuilt exactly, and makes a fit repeatable on a cluster of the same size.
-        n_tasks = self._n_tasks(recipe)
-        laid_out = self.rows.repartition(n_tasks, "row_id").sortWithinPartitions("row_id")
-        classifier = recipe.estimator(**params).fit(checkpointed(laid_out.select(*columns)))
-        return DelayModel(recipe.name, classifier, preprocessing)
-
-    def _n_tasks(self, recipe: Recipe) -> int:
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(self.n_rows / recipe.fewest_rows_per_task))
-        return max(worthwhile, math.ceil(self.n_rows / _MOST_ROWS_PER_TASK))
+        if recipe.layout is None:
+            n_partitions, rows = None, self.rows.select(*columns)
+        else:
+            n_partitions = recipe.layout.n_partitions(self.n_rows)
+            laid_out = self.rows.repartition(n_partitions, "row_id").sortWithinPartitions("row_id")
+            rows = checkpointed(laid_out.select(*columns))
+        classifier = recipe.estimator(**params).fit(rows)
+        return DelayModel(recipe.name, classifier, preprocessing, n_partitions=n_partitions)

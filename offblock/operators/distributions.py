@@ -34,13 +34,22 @@ def _along_values(counts: DataFrame, amounts: Sequence[str]) -> DataFrame:
     return running_totals(present, ["position"], "value", amounts, slice_bounds(present, "value"))
 
 
+def value_counts(rows: DataFrame, features: Sequence[str], *by: str) -> DataFrame:
+    """``n`` rows per feature ``position`` and ``value``. Counts of several tables add up."""
+    return count_by(_values(rows, features, *by), [*by, "position", "value"], "n")
+
+
 def fill_and_scale(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature: its nulls, its exact median, and its mean and spread once that fills them.
 
     ``scale`` is the population deviation, or 1 for a constant feature. A feature without
     any value has null in all three.
     """
-    counts = checkpointed(count_by(_values(rows, features), ["position", "value"], "n"))
+    return fill_and_scale_of_counts(checkpointed(value_counts(rows, features)), features)
+
+
+def fill_and_scale_of_counts(counts: DataFrame, features: Sequence[str]) -> DataFrame:
+    """:func:`fill_and_scale` from :func:`value_counts`, which are read several times."""
     present = (
         _along_values(counts.withColumn("sum", F.expr("value * n")), ["n", "sum"])
         .groupBy("position")

@@ -9,10 +9,6 @@ from offblock.sources.schemas import SCHEMAS
 # A large backlog is worked off in several batches, so that a stop loses at most one of them.
 _FILES_PER_BATCH = 10_000
 
-# Stored bytes that are worth a task of their own, and from which a scan makes enough tasks.
-_BYTES_PER_TASK = 400_000
-_WELL_SPLIT_BYTES = 16_000_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
@@ -29,18 +25,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(raw: DataFrame, key: str) -> DataFrame:
-    """Deal a table out over all cores if it is too small for the scan to split it that far.
-
-    Parsing text costs far more than reading it, so a few megabytes are worth many tasks.
-    A larger table already has enough splits, and is not shuffled.
-    """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    size = int(raw._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    n_tasks = min(cores, size // _BYTES_PER_TASK)
-    return raw.repartition(n_tasks, key) if n_tasks > 2 and size < _WELL_SPLIT_BYTES else raw
-
-
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """A table's columns without rows, which the optimizer removes from any plan."""
     return small_table(spark, [], SCHEMAS[name])

@@ -1,14 +1,18 @@
 """Fitting, saving and explaining models. The tree models are kept small to save time."""
 
+import subprocess
+import sys
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from offblock.models.delay_model import DelayModel
-from offblock.models.fitting import BOOSTED, FOREST, LOGISTIC, TrainingSet
+from offblock.models.fitting import BOOSTED, FOREST, LOGISTIC, Layout, TrainingSet
 from offblock.plans import experiments, training
 from offblock.plans.training import METRICS, VALIDATION_SCORES, model_entry
 from offblock.settings import FEATURES, WEATHER_FEATURES
@@ -117,6 +121,34 @@ def test_a_fit_does_not_depend_on_how_its_rows_were_partitioned(spark, feature_t
     assert labels_and_scores(refitted, rows) == pytest.approx(labels_and_scores(saved, rows))
 
 
+def test_a_forest_is_the_same_on_another_number_of_cores(
+    spark, feature_tables, models_dir, tmp_path
+):
+    cores = 3 if spark.sparkContext.defaultParallelism == 2 else 2
+    job = f"""
+from offblock.plans import preparation, training
+from offblock.runtime import start_session
+from tests.helpers import SMALL_FOREST
+
+settings = {{"spark.master": "local[{cores}]", "spark.sql.shuffle.partitions": "{cores}"}}
+tables = preparation.FeatureTables.load(start_session(config=settings), {feature_tables.output.path!r})
+training.fit_and_save(tables, SMALL_FOREST, "{tmp_path}/forest")
+"""
+    subprocess.run([sys.executable, "-c", job], cwd=Path(__file__).parents[1], check=True)
+    here, there = load(spark, models_dir, "forest"), DelayModel.load(spark, f"{tmp_path}/forest")
+    rows = feature_tables.validation
+    assert labels_and_scores(there, rows) == pytest.approx(labels_and_scores(here, rows))
+    assert here.n_partitions == there.n_partitions == 8
+
+
+def test_the_logistic_fit_does_not_shuffle_its_rows(feature_tables):
+    training_set, estimator = TrainingSet.of(feature_tables.train, FEATURES), LOGISTIC.estimator
+    with patch.object(estimator, "fit") as fit:
+        training_set.fit(LOGISTIC)
+    plan = fit.call_args.args[0]._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" in plan and "hashpartitioning" not in plan
+
+
 def test_features_without_training_values_are_left_out(feature_tables):
     unknown = dict.fromkeys(WEATHER_FEATURES, F.lit(None).cast("double"))
     training_set = TrainingSet.of(feature_tables.train.withColumns(unknown), FEATURES)
@@ -168,7 +200,7 @@ def test_the_sweep_stores_its_winner_and_prefers_the_earlier_of_equals(
     spark, feature_tables, tmp_path
 ):
     stumps = SMALL_BOOSTED.with_params(maxDepth=1, maxIter=2)
-    deeper = replace(SMALL_BOOSTED.with_params(maxIter=4), fewest_rows_per_task=10**6)
+    deeper = replace(SMALL_BOOSTED.with_params(maxIter=4), layout=Layout(1))
     configs = {"stumps": stumps, "z_first": deeper, "a_second": deeper}
     rows = experiments.sweep_boosted(feature_tables, str(tmp_path), configs).collect()
 

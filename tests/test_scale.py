@@ -19,7 +19,6 @@ from offblock.plans import (
     profiles,
     request_checks,
 )
-from offblock.sources import tables
 from offblock.sql_definitions import definition
 from tests.helpers import assert_matches_sql, frame
 
@@ -67,19 +66,6 @@ def test_slices_and_their_seeds_share_one_scan(spark, configure, small_dir, name
     assert plan_of(REPORTS[name](spark, small_dir)).count("FileScan") == n_scans
 
 
-def test_only_a_table_with_too_few_splits_is_spread(spark, monkeypatch, medium_dir):
-    raw = tables.read_table(spark, medium_dir, "departures")
-    assert tables.spread(raw, "row_id") is raw
-    monkeypatch.setattr(tables, "_BYTES_PER_TASK", 1_000)
-    assert_matches_sql(
-        feature_groups.daily_weather(spark, medium_dir), definition("daily_weather"), medium_dir
-    )
-    if spark.sparkContext.defaultParallelism > 2:
-        assert "REPARTITION_BY_NUM" in plan_of(tables.spread(raw, "row_id"))
-    monkeypatch.setattr(tables, "_WELL_SPLIT_BYTES", 10_000)
-    assert tables.spread(raw, "row_id") is raw
-
-
 def test_a_hot_key_is_split_when_its_lookup_cannot_be_broadcast(spark, configure):
     configure(
         NO_BROADCAST
