@@ -1,9 +1,10 @@
 """JSON objects whose keys and value types are not known in advance.
 
 ``from_json`` can split any object into a map of texts, but then ``"5"`` and ``5`` look the
-same, and the VARIANT type rejects repeated keys and rewrites ``0.0`` as ``0``. So every JSON
-string is marked with a leading space before ``from_json`` sees it. A *member* below is a
-value from such a map: a marked string, the JSON text of any other value, or null.
+same and fractions pass through a double. The VARIANT type rejects repeated keys and rewrites
+``0.0`` as ``0``. So before ``from_json`` sees them, every JSON string is marked with a leading
+space, and every number becomes a string marked with ``#``. A *member* below is a value from such
+a map: a marked string or number, the marked JSON text of any other value, or null.
 """
 
 from collections.abc import Callable
@@ -12,19 +13,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MARK = " "
-_STRING_BODY = r'((?:[^"\\]++|\\.)*+"?)'
+_NUMBER_MARK = "#"
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_STRING_BODY = f'({_CONTENT}"?)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Each match starts where the last one ended, so none starts inside a string. A malformed number
+# ends the chain, and is left for the parser to refuse.
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_CONTENT}")*+)({_NUMBER})(?=\s*+[,\]}}])'
+
 
 def _marked_json(text: Column) -> Column:
     # Without escapes every quote can be marked, as a space after a closing one means nothing.
     every_quote = F.replace(text, F.lit('"'), F.lit(f'"{_MARK}'))
     opening_quotes = F.regexp_replace(text, f'"{_STRING_BODY}', f'"{_MARK}$1')
-    return F.when(text.contains("\\"), opening_quotes).otherwise(every_quote)
+    marked = F.when(text.contains("\\"), opening_quotes).otherwise(every_quote)
+    return F.regexp_replace(marked, _UP_TO_NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
 
 
 def _unmarked_json(text: Column) -> Column:
-    unmarked = F.regexp_replace(text, f'"{_MARK}?{_STRING_BODY}', '"$1')
+    number_or_string = f'"{_NUMBER_MARK}([^"]*+)"|("){_MARK}?{_STRING_BODY}'
+    unmarked = F.regexp_replace(text, number_or_string, "$1$2$3")
     return F.when(text.contains('"'), unmarked).otherwise(text)
 
 
@@ -56,9 +66,14 @@ def string_value(value: Column) -> Column:
     return F.when(value.startswith(_MARK), _without_mark(value))
 
 
+def number_text(value: Column) -> Column:
+    """A member that is a JSON number exactly as it was written, else null."""
+    return F.when(value.startswith(_NUMBER_MARK), _without_mark(value))
+
+
 def number_value(value: Column) -> Column:
     """A member that is a JSON number as a double, else null."""
-    return F.when(value.rlike(r"\A-?\d"), value.cast("double"))
+    return number_text(value).cast("double")
 
 
 def is_object(value: Column) -> Column:
@@ -73,13 +88,7 @@ def object_value(value: Column) -> Column:
 
 def text_value(value: Column) -> Column:
     """A string member's content, or the compact JSON text of any other member."""
-    return F.coalesce(string_value(value), _unmarked_json(value))
-
-
-def cell_value(value: Column) -> Column:
-    """A member as a CSV cell would hold it: strings unquoted, numbers without an exponent."""
-    written_out = F.when(value.contains("E"), value.try_cast("decimal(38,18)").cast("string"))
-    return F.coalesce(string_value(value), written_out, _unmarked_json(value))
+    return F.coalesce(string_value(value), number_text(value), _unmarked_json(value))
 
 
 def sorted_keys(members: Column) -> Column:

@@ -53,12 +53,17 @@ NORMALIZED_FIELDS = (
 )
 
 
-def normalize(requests: DataFrame) -> DataFrame:
+def normalize(requests: DataFrame, numeric_time: str = "string(NULL)") -> DataFrame:
     """Turn request cells into typed fields with defaults, and name the first fault in ``error``.
 
     A field that cannot be read is null while the others are still given. Times are
     ``H:M``, ``H:M:S`` or ``HHMM``. Columns other than the request cells pass through.
+    ``numeric_time`` may name a column with the digits of times that were sent as integers.
+    These have no leading zeros, so 5 means 00:05.
     """
+    padded = f"concat('00', {numeric_time})"
+    hundreds = F.expr(f"try_cast(left({padded}, length({numeric_time})) AS BIGINT)")
+    rest = F.expr(f"bigint(right({padded}, 2))")
     filled = requests.withColumns(
         {
             name: F.expr(f"if({name} <> '', {name}, '{default}')")
@@ -72,8 +77,8 @@ def normalize(requests: DataFrame) -> DataFrame:
             "flight_date": leading_iso_date("flight_date"),
             "flight_number": whole_number("flight_number"),
             "dest_airport": F.upper("dest_airport"),
-            "sched_dep_hour": clock_hour("sched_dep_time"),
-            "sched_dep_minute": clock_minute("sched_dep_time"),
+            "sched_dep_hour": F.coalesce(hundreds, clock_hour("sched_dep_time")),
+            "sched_dep_minute": F.coalesce(rest, clock_minute("sched_dep_time")),
             "sched_elapsed_min": decimal_number("sched_elapsed_min"),
         }
     )
@@ -135,15 +140,12 @@ def normalize_messages(opened: DataFrame) -> DataFrame:
     keys = {name: name for name in REQUEST_FIELDS} | {"flight_date": "date"}
     values = opened.withColumns({name: json_objects.member(members, k) for name, k in keys.items()})
 
-    cells = {name: json_objects.cell_value(F.col(name)) for name in REQUEST_FIELDS}
-    # A JSON integer cannot have leading zeros, so the number 5 means 00:05.
-    time = F.col("sched_dep_time")
-    from_number = F.expr("bigint(sched_dep_time) DIV 100 || ':' || bigint(sched_dep_time) % 100")
-    cells["sched_dep_time"] = F.when(time.rlike(r"\A\d{1,11}\z"), from_number).otherwise(
-        cells["sched_dep_time"]
-    )
+    cells = {name: json_objects.text_value(F.col(name)) for name in REQUEST_FIELDS}
+    number = json_objects.number_text(F.col("sched_dep_time"))
+    cells["numeric_time"] = F.when(number.rlike(r"\A\d++\z"), number)
 
-    return normalize(values.withColumns(cells)).withColumns(
+    normalized = normalize(values.withColumns(cells), "numeric_time").drop("numeric_time")
+    return normalized.withColumns(
         {
             **{name: F.expr(f"if(members IS NULL, NULL, {name})") for name in NORMALIZED_FIELDS},
             "error": F.expr("if(members IS NULL, 'bad_json', error)"),

@@ -83,7 +83,7 @@ def split_clock(departures: DataFrame) -> DataFrame:
 def add_clock_features(flights: DataFrame) -> DataFrame:
     """Add what follows from the scheduled hour and minute, and the weekday congestion flag."""
     hour = F.col("sched_dep_hour")
-    minute_of_day = hour * 60 + F.col("sched_dep_minute")
+    minute_of_day = F.try_add(F.try_multiply(hour, F.lit(60)), "sched_dep_minute")
     congested = clock.in_congestion_window(F.col("flight_date"), hour)
     return flights.withColumns(
         {

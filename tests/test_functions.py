@@ -117,12 +117,18 @@ def test_utc_hours_across_clock_changes_of_every_size(spark):
         assert row.hour_utc == _utc_hour(row.sched_local, ZoneInfo(row.airport)), row
 
 
+def _as_written(number: str) -> tuple[str, str]:
+    return "number", number
+
+
 def _object_in(payload: str | None) -> dict | None:
     def refuse(constant: str) -> None:
         raise ValueError(constant)
 
     try:
-        value = json.loads(payload, parse_constant=refuse)
+        value = json.loads(
+            payload, parse_constant=refuse, parse_float=_as_written, parse_int=_as_written
+        )
     except (TypeError, ValueError):
         return None
     return value if isinstance(value, dict) else None
@@ -136,7 +142,7 @@ def test_echoes_agree_with_a_json_parser_on_damaged_payloads(spark):
     for payload in rng.choices(intact, k=3000):
         at = rng.randrange(len(payload))
         rest = rng.choice([payload[at:], payload[at + 1 :], ""])
-        payloads.append(payload[:at] + rng.choice(["", *'"\\{}[],: ~1\n']) + rest)
+        payloads.append(payload[:at] + rng.choice(["", *'"\\{}[],: ~10-.e#\n']) + rest)
 
     opened = requests.open_messages(frame(spark, "id long, payload string", enumerate(payloads)))
     for row in requests.add_request_echo(opened).drop("members").collect():
@@ -145,6 +151,31 @@ def test_echoes_agree_with_a_json_parser_on_damaged_payloads(spark):
             assert row.input_json is None, payloads[row.id]
             continue
         kept = {key: value for key, value in sent.items() if key not in requests.POST_HOC_FIELDS}
-        assert json.dumps(json.loads(row.input_json)) == json.dumps(kept)
+        assert json.dumps(_object_in(row.input_json)) == json.dumps(kept)
         assert row.kept_keys == sorted(kept)
         assert row.dropped_keys == sorted(set(sent) - set(kept))
+
+
+def test_json_numbers_stay_as_they_were_written(spark):
+    # Made-up members with numbers that a double or a decimal would change.
+    cases = [
+        ('"dest_airport":1.50', "dest_airport", "1.50"),
+        ('"carrier_code":12345678.5', "carrier_code", "12345678.5"),
+        ('"carrier_code":"#1"', "carrier_code", "#1"),
+        ('"flight_number":12.0000000000000000001', "flight_number", None),
+        ('"sched_dep_time":123456789012', "sched_dep_hour", 1234567890),
+        ('"sched_dep_time":123456789012', "error", None),
+        ('"sched_dep_time":922337203685477580799', "sched_dep_minute", 99),
+        ('"sched_dep_time":922337203685477580800', "error", "bad_time"),
+        ('"sched_elapsed_min":123456789012345678901.5', "sched_elapsed_min", 1.2345678901234568e20),
+        ('"weather":18.50', "raw_text", "18.50"),
+        ('"weather":[12345678.5, 0.0001, 1.10, "#2"]', "raw_text", '[12345678.5,0.0001,1.10,"#2"]'),
+        ('"weather":{"temp_c":-0.50}', "temp_c", -0.5),
+        ('"n":12345678901234567.5', "input_json", '{"date":"2025-06-21","n":12345678901234567.5}'),
+        ('"n":[1e400, -0]', "input_json", '{"date":"2025-06-21","n":[1e400,-0]}'),
+    ]
+    payloads = [f'{{"date":"2025-06-21",{member}}}' for member, *_ in cases]
+    opened = requests.open_messages(frame(spark, "id long, payload string", enumerate(payloads)))
+    parsed = requests.normalize_messages(requests.add_weather_echo(requests.add_request_echo(opened)))
+    rows = schedule.add_clock_features(parsed).select("*", "weather_echo.*").orderBy("id").collect()
+    assert [(member, name, row[name]) for (member, name, _), row in zip(cases, rows)] == cases
