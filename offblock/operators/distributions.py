@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from offblock.functions.numeric import NOISE, median_of_counts, or_zero
 from offblock.operators.keyed import count_by
 from offblock.operators.ordered import running_totals, slice_bounds
-from offblock.runtime import checkpointed, for_sketching
+from offblock.operators.sketches import estimated_quantiles
+from offblock.runtime import checkpointed
 from offblock.settings import TRAIN, VALIDATION
 
 
@@ -79,16 +80,10 @@ def fill_and_scale_of_counts(counts: DataFrame, features: Sequence[str]) -> Data
 
 def estimated_medians(rows: DataFrame, features: Sequence[str], accuracy: int = 5_000) -> DataFrame:
     """Per feature, a value within ``1 / accuracy`` of the median's rank, from a single scan."""
-    sketched = (
-        _values(for_sketching(rows), features)
-        .groupBy("position")
-        .agg(
-            F.count("value").alias("n_values"),
-            F.percentile_approx("value", 0.5, accuracy).alias("fill_value"),
-        )
-    )
+    values = _values(rows, features)
+    sketched = estimated_quantiles(values, ["position"], F.col("value"), [0.5], accuracy)
     return _for_every_feature(sketched, features).select(
-        "feature", or_zero("n_values").alias("n_values"), "fill_value"
+        "feature", or_zero("n_values").alias("n_values"), F.get("quantiles", 0).alias("fill_value")
     )
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from offblock.functions.numeric import or_zero
 from offblock.operators.evaluation import class_counts
 from offblock.operators.keyed import attach
-from offblock.runtime import checkpointed, for_sketching
+from offblock.operators.sketches import estimated_quantiles
+from offblock.runtime import checkpointed
 
 _SKETCH_ACCURACY = 10_000
 
@@ -22,11 +23,11 @@ _BROADCAST_EDGES = 4_000_000
 
 def _bin_edges(scored: DataFrame, by: Sequence[str], values: Column, n_bins: int) -> DataFrame:
     """Per group, the ``n_bins`` upper ``edges`` that split ``values`` evenly; the last is 1."""
-    levels = F.expr(f"array({', '.join(f'{step / n_bins}D' for step in range(1, n_bins))})")
-    quantiles = F.percentile_approx(values, levels, _SKETCH_ACCURACY)
-    edges = F.array_append(F.coalesce(quantiles, F.array_repeat(F.lit(1.0), n_bins - 1)), 1.0)
+    levels = [step / n_bins for step in range(1, n_bins)]
+    sketched = estimated_quantiles(scored, by, values, levels, _SKETCH_ACCURACY)
+    edges = F.array_append(F.coalesce("quantiles", F.array_repeat(F.lit(1.0), n_bins - 1)), 1.0)
     # A sketch depends on the order in which it is merged, so it must not be computed twice.
-    return checkpointed(for_sketching(scored).groupBy(*by).agg(edges.alias("edges")))
+    return checkpointed(sketched.select(*by, edges.alias("edges")))
 
 
 def _add_bin(scored: DataFrame, by: Sequence[str], edges: DataFrame, n_bins: int) -> DataFrame:

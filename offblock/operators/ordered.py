@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.operators.keyed import attach, union_all
-from offblock.runtime import for_sketching
+from offblock.operators.sketches import estimated_quantiles
 
 _SLICES_PER_PARTITION = 4
 _MOST_SLICES = 20_000
@@ -27,8 +27,8 @@ def slice_bounds(rows: DataFrame, column: str) -> list[float]:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_slices = min(_SLICES_PER_PARTITION * partitions, _MOST_SLICES)
     levels = [step / n_slices for step in range(1, n_slices)]
-    quantiles = for_sketching(rows).approxQuantile(column, levels, relativeError=0.5 / n_slices)
-    return sorted({value for value in quantiles if math.isfinite(value)})
+    [estimate] = estimated_quantiles(rows, [], F.col(column), levels, 2 * n_slices).collect()
+    return sorted({value for value in estimate.quantiles or [] if math.isfinite(value)})
 
 
 def running_totals(

@@ -12,7 +12,7 @@ from offblock.functions.numeric import median_of_counts, or_zero, percent
 from offblock.functions.text import is_decimal_number, is_whole_number, stripped, us_date
 from offblock.operators.keyed import count_by, union_all
 from offblock.operators.records import is_delayed, is_record
-from offblock.runtime import for_sketching
+from offblock.operators.sketches import in_branches
 from offblock.sources.schemas import EXPORT_FIELDS
 
 TABLES_WITH_DELAYS = ("departures", "arrivals")
@@ -154,16 +154,16 @@ def first_and_last(flights: DataFrame, k: int = 3) -> DataFrame:
 
 
 def estimated_delay_quantiles(
-    flights: DataFrame, levels_pct: Sequence[int] = (50, 90, 99), accuracy: int = 5_000
+    flights: DataFrame, levels_pct: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """Delay quantiles per table and airport, each within ``1 / accuracy`` of its true rank."""
-    delay = F.col("delay_min").cast("double")
-    groups = for_sketching(flights).groupBy(*_GROUP)
-    sketched = groups.agg(
-        F.count(delay).alias("n_values"),
-        F.percentile_approx(delay, [pct / 100 for pct in levels_pct], accuracy).alias("quantiles"),
+    """Delay quantiles per table and airport, from the number of flights per whole minute."""
+    levels = [pct / 100 for pct in levels_pct]
+    minutes = count_by(flights.where("delay_min IS NOT NULL"), [*_GROUP, "delay_min"], "n")
+    groups = minutes.groupBy(*_GROUP).agg(
+        F.sum("n").alias("n_values"),
+        F.percentile("delay_min", levels, F.col("n")).alias("quantiles"),
     )
-    return sketched.select("*", F.posexplode("quantiles").alias("level", "delay_min")).select(
+    return groups.select("*", F.posexplode("quantiles").alias("level", "delay_min")).select(
         *_GROUP,
         F.lit(list(levels_pct))[F.col("level")].cast("long").alias("level_pct"),
         "n_values",
@@ -186,11 +186,13 @@ def estimated_network_size(departures: DataFrame) -> DataFrame:
         known = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
         return F.hll_sketch_agg(F.when(known, F.xxhash64(*columns)), _SKETCH_BITS)
 
-    by_month = for_sketching(departures).groupBy(F.trunc("flight_date", "month").alias("month"))
-    months = by_month.agg(
+    branches = in_branches(departures, F.trunc("flight_date", "month").alias("month")).agg(
         F.count("*").alias("n_rows"),
         *[sketch(columns).alias(name) for name, columns in counted.items()],
     )
+    months = branches.groupBy("month").agg(
+        F.sum("n_rows").alias("n_rows"), *[F.hll_union_agg(name).alias(name) for name in counted]
+    )
     periods = months.withColumn("period", F.expr("explode(array('all', left(string(month), 7)))"))
     even_if_empty = departures.sparkSession.sql("SELECT 'all' AS period, 0L AS n_rows")
     return (

@@ -65,13 +65,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """The rows in at most two tasks per core, without a shuffle.
-
-    Every task yields a sketch, and those of one group are merged in one place. This ties
-    their number to the size of the cluster instead of the size of the data.
-    """
-    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+def stored(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, as a table, so that Spark knows its size and prunes columns."""
+    path = new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

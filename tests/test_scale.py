@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from offblock.catalog import REPORTS
 from offblock.operators.keyed import attach, count_by
 from offblock.operators.ordered import attach_latest_before, running_totals, slice_bounds
+from offblock.operators.sketches import estimated_quantiles
 from offblock.plans import (
     analysis,
     feature_groups,
@@ -41,7 +42,7 @@ def test_no_report_needs_python_a_broadcast_all_pairs_or_one_task(
 ):
     configure(NO_BROADCAST)
     plan = plan_of(REPORTS[name](spark, small_dir))
-    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
+    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|Coalesce ", plan)
     assert "Broadcast" not in plan or name.startswith("approx_")
 
 
@@ -91,6 +92,15 @@ def test_results_are_the_same_without_broadcasts_or_adaptive_plans(
     assert_matches_sql(REPORTS[name](spark, awkward_dir), definition(name), awkward_dir)
 
 
+def test_quantiles_keep_their_bound_over_many_unequal_tasks(spark):
+    rows = spark.range(0, 200_000, 1, 150).where("id < 30000 OR id % 7 = 0")
+    values = sorted(row.id for row in rows.collect())
+    levels = [0.001, 0.3, 0.5, 0.9, 0.999]
+    estimate = estimated_quantiles(rows, [], F.col("id"), levels, 500).first()
+    ranks = [bisect.bisect(values, value) / len(values) for value in estimate.quantiles]
+    assert ranks == pytest.approx(levels, abs=1 / 500) and estimate.n_values == len(values)
+
+
 def test_slices_stay_even_when_values_crowd_together(spark):
     values = spark.range(30_000).selectExpr("if(id % 3 = 0, 0.5D + id * 1e-13, id / 30000) AS x")
     bounds = slice_bounds(values, "x")
