@@ -1,12 +1,12 @@
 """Assembling the model inputs. Training and scoring share this one definition of them."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.numeric import percent
+from offblock.functions.numeric import or_zero, percent
 from offblock.operators import history, weather
 from offblock.operators.keyed import attach, attach_or_zero, count_by
 from offblock.operators.records import labelled, training_rows
@@ -16,7 +16,15 @@ from offblock.operators.schedule import (
     add_clock_features,
     split_clock,
 )
-from offblock.settings import DEFAULT_STUDY, METADATA_COLUMNS, TRAIN, VALIDATION, Study
+from offblock.runtime import stored
+from offblock.settings import (
+    DEFAULT_STUDY,
+    METADATA_COLUMNS,
+    TRAIN,
+    VALIDATION,
+    WEATHER_FEATURES,
+    Study,
+)
 
 ROW_COLUMNS = ("row_id", "airport", "split", *METADATA_COLUMNS)
 
@@ -31,6 +39,12 @@ class Inputs:
     calendar: Calendar
     hourly_weather: DataFrame
 
+    def parsed_once(self) -> "Inputs":
+        """The same with the departures' needed columns stored, as features read them thrice."""
+        needed = {*ROW_COLUMNS, "sched_elapsed_min"}
+        columns = [name for name in self.departures.columns if name in needed]
+        return replace(self, departures=stored(self.departures.select(*columns)))
+
 
 @dataclass(frozen=True)
 class Lookups:
@@ -47,12 +61,14 @@ def destination_counts(flights: DataFrame) -> DataFrame:
     return count_by(training_rows(flights), history.DESTINATION, "dest_freq")
 
 
-def airport_days(
-    cancellation_counts: DataFrame, slots: DataFrame, hourly: DataFrame, study: Study
-) -> DataFrame:
-    """Cancellations and weather per airport and day, in one table so that flights join once."""
-    daily = weather.daily_means(slots, hourly, study.weather_offset_hours).drop("n_flights")
-    return cancellation_counts.join(daily, list(history.AIRPORT_DAY), "full")
+def airport_days(cancellation_counts: DataFrame, observed_means: DataFrame) -> DataFrame:
+    """Cancellations and weather per airport and day, in one table so that flights join once.
+
+    The struct ``observed`` keeps a day's own means, from which gaps can be filled again.
+    """
+    kept = observed_means.withColumn("observed", F.struct(*WEATHER_FEATURES)).drop("n_flights")
+    filled = weather.fill_short_gaps(kept, WEATHER_FEATURES)
+    return cancellation_counts.join(filled, list(history.AIRPORT_DAY), "full")
 
 
 def build_airport_days(inputs: Inputs, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -61,7 +77,8 @@ def build_airport_days(inputs: Inputs, study: Study = DEFAULT_STUDY) -> DataFram
     if not study.use_weather:
         return cancellation_counts
     slots = weather.departure_slots(inputs.departures, inputs.calendar.airports)
-    return airport_days(cancellation_counts, slots, inputs.hourly_weather, study)
+    means = weather.observed_daily_means(slots, inputs.hourly_weather, study.weather_offset_hours)
+    return airport_days(cancellation_counts, means)
 
 
 def build_lookups(inputs: Inputs, study: Study = DEFAULT_STUDY) -> Lookups:
@@ -120,31 +137,41 @@ def add_request_features(
     )
 
 
-def describe_dataset(flights: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The manifest of labelled flights, as one row: column lists, settings, split statistics."""
+def flight_totals(flights: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """All that a manifest says about labelled flights, added to any earlier such totals."""
+    keys = ("split", "dest_airport", "flight_number")
+    each = flights.selectExpr(
+        *keys, "1L AS n", "delay_label AS n_delayed", "flight_date AS min", "flight_date AS max"
+    )
+    totals = {"n": F.sum, "n_delayed": F.sum, "min": F.min, "max": F.max}
+    rows = each if earlier is None else each.unionByName(earlier)
+    return rows.groupBy(*keys).agg(*[total(name).alias(name) for name, total in totals.items()])
+
+
+def describe_dataset(totals: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The manifest from :func:`flight_totals`: column lists, settings and split statistics."""
     in_split = {"train": F.col("split") == TRAIN, "val": F.col("split") == VALIDATION}
-    delayed, day = F.col("delay_label") == 1, F.col("flight_date")
 
-    def distinct_in_training(column: str) -> Column:
-        return F.count_distinct(F.when(in_split["train"], F.col(column)))
+    def of(split: str, column: str) -> Column:
+        return F.when(in_split[split], F.col(column))
 
-    return flights.agg(
+    return totals.agg(
         F.lit(len(study.features)).cast("long").alias("n_features"),
         F.lit(len(METADATA_COLUMNS)).cast("long").alias("n_metadata"),
         F.lit(study.features).alias("feature_columns"),
         F.lit(list(METADATA_COLUMNS)).alias("metadata_columns"),
         F.lit(study.delay_threshold_min).cast("long").alias("delay_threshold_min"),
         F.lit(study.split_date).alias("split_date"),
-        *[F.count_if(rows).alias(f"n_{name}") for name, rows in in_split.items()],
+        *[or_zero(F.sum(of(name, "n"))).alias(f"n_{name}") for name in in_split],
         *[
-            percent(F.count_if(rows & delayed), F.count_if(rows)).alias(f"{name}_delayed_pct")
-            for name, rows in in_split.items()
+            percent(F.sum(of(name, "n_delayed")), F.sum(of(name, "n"))).alias(f"{name}_delayed_pct")
+            for name in in_split
         ],
-        distinct_in_training("dest_airport").alias("n_unique_destinations"),
-        distinct_in_training("flight_number").alias("n_unique_flight_numbers"),
+        F.count_distinct(of("train", "dest_airport")).alias("n_unique_destinations"),
+        F.count_distinct(of("train", "flight_number")).alias("n_unique_flight_numbers"),
         *[
-            extreme(F.when(rows, day)).alias(f"date_{name}_{end}")
-            for name, rows in in_split.items()
+            extreme(of(name, end)).alias(f"date_{name}_{end}")
+            for name in in_split
             for end, extreme in (("min", F.min), ("max", F.max))
         ],
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offblock.functions.numeric import weighted_mean
 from offblock.functions.text import parsed_once
-from offblock.operators.keyed import attach, count_by, last_by
+from offblock.operators.keyed import attach, count_by, last_by, union_all
 from offblock.operators.records import complete
 from offblock.operators.schedule import add_minute_of_day, add_utc_hour, shifted_hour
 from offblock.settings import WEATHER_FEATURES
@@ -104,6 +104,13 @@ def last_per_hour(observed: DataFrame) -> DataFrame:
     return last_by(observed, HOUR_KEY, ["file_name", "line_id"])
 
 
+def winning_hours(delivered: DataFrame, known: DataFrame) -> DataFrame:
+    """The delivered hours that are new, or whose line replaces that of the known hour."""
+    rivals = known.join(delivered.select(*HOUR_KEY), list(HOUR_KEY), "left_semi")
+    both = union_all([delivered, rivals.withColumn("is_known", F.lit(True))])
+    return last_per_hour(both).where("is_known IS NULL").drop("is_known")
+
+
 def hourly_weather(lines: DataFrame) -> DataFrame:
     """The hourly table of raw lines, with the ``file_name`` and ``line_id`` behind each hour."""
     return last_per_hour(observations(lines))
@@ -199,14 +206,18 @@ def fill_short_gaps(days: DataFrame, measures: Sequence[str], reach: int = 7) ->
     )
 
 
-def daily_means(slots: DataFrame, hourly: DataFrame, offset_hours: int = 0) -> DataFrame:
+def observed_daily_means(slots: DataFrame, hourly: DataFrame, offset_hours: int = 0) -> DataFrame:
     """The weather that an airport's flights met each day, so that busy hours weigh more.
 
     The mean covers the whole day, including the hours after any one flight has left.
     """
     matched = add_hourly_weather(slots.withColumn("hour_utc", shifted_hour(offset_hours)), hourly)
-    days = matched.groupBy("airport", "flight_date").agg(
+    return matched.groupBy("airport", "flight_date").agg(
         F.sum("n_flights").alias("n_flights"),
         *[weighted_mean(name, "n_flights").alias(name) for name in WEATHER_FEATURES],
     )
-    return fill_short_gaps(days, WEATHER_FEATURES)
+
+
+def daily_means(slots: DataFrame, hourly: DataFrame) -> DataFrame:
+    """:func:`observed_daily_means` with short gaps filled from neighbouring days."""
+    return fill_short_gaps(observed_daily_means(slots, hourly), WEATHER_FEATURES)

@@ -1,21 +1,26 @@
 """Taking in flight exports and weather files, and accounting for what was in them."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.operators import audits, weather
 from offblock.operators.keyed import union_all
 from offblock.operators.records import type_fields, typed_records
 from offblock.plans.inputs import HOURLY_WEATHER, read_hourly_weather, read_records
-from offblock.runtime import checkpointed, side_by_side
+from offblock.runtime import checkpointed, side_by_side, stored
 from offblock.sources.export_files import read_export_files
-from offblock.sources.outputs import OutputFolder, by_month, publish_table
+from offblock.sources.outputs import OutputFolder, partitions_of, publish_table
 from offblock.sources.schemas import FLIGHT_TABLES
 from offblock.sources.tables import has_table, read_table
 from offblock.sources.weather_files import list_weather_files, read_weather_files
 
 FINISHED_FILES = "finished_weather_files"
 
+# Spark's readers take paths as a list, so a backlog is read in groups of about so many files.
+_FILES_AT_ONCE = 10_000
+
 
 def load_exports(spark: SparkSession, exports_dir: str, output_dir: str) -> dict[str, DataFrame]:
     """Load the export files of all airports into four typed tables, and return those.
@@ -23,7 +28,7 @@ def load_exports(spark: SparkSession, exports_dir: str, output_dir: str) -> dict
     Repeated flights stay, also across overlapping yearly files. Nothing is written unless
     every kind of export has a file, and a rerun replaces all four tables together.
     """
-    lines = {table: read_export_files(spark, exports_dir, table) for table in FLIGHT_TABLES}
+    lines = read_export_files(spark, exports_dir, FLIGHT_TABLES)
     output = OutputFolder(spark, output_dir)
     side_by_side(spark, lambda table: output.write(table, typed_records(lines[table])), lines)
     output.publish()
@@ -41,6 +46,29 @@ def load_weather(spark: SparkSession, weather_dir: str, output_dir: str) -> Data
     return write_hourly_weather(read_weather_files(spark, weather_dir), output_dir)
 
 
+def station_part(output: OutputFolder, hour: str = "ts_utc") -> Column:
+    """The partitioning of what is stored per station and hour."""
+    return output.by_month_and_bucket(hour, "station")
+
+
+def merge_hours(output: OutputFolder, hours: DataFrame) -> DataFrame:
+    """Fold one row per station and hour into the stored weather, and return those that won.
+
+    A line that loses to a stored one rewrites nothing.
+    """
+    if "file_name" not in hours.columns:
+        # Without the lines behind the hours, the later delivery wins.
+        hours = hours.selectExpr("*", "'' AS file_name", f"{output.version}L AS line_id")
+    part = station_part(output)
+    if not output.parts(HOURLY_WEATHER):
+        return output.read(HOURLY_WEATHER, output.append(HOURLY_WEATHER, hours, part))
+    hours = stored(hours)
+    known = output.read(HOURLY_WEATHER, partitions_of(hours, part))
+    winners = stored(weather.winning_hours(hours, known))
+    output.merge(HOURLY_WEATHER, winners, part, weather.last_per_hour)
+    return winners
+
+
 def load_new_weather(spark: SparkSession, weather_dir: str, output_dir: str) -> DataFrame:
     """Bring a stored hourly table up to date with the files that no earlier run finished.
 
@@ -57,12 +85,12 @@ def load_new_weather(spark: SparkSession, weather_dir: str, output_dir: str) ->
         raise ValueError(f"{output_dir} holds a weather table that does not list its files.")
     landed = checkpointed(landed.withColumn("load_run", run))
 
-    paths = [file.path for file in landed.select("path").collect()]
-    if paths or HOURLY_WEATHER not in output:
-        hours = weather.hourly_weather(read_weather_files(spark, weather_dir, paths))
-        hours = hours.withColumn("load_run", run)
-        output.merge(HOURLY_WEATHER, hours, by_month("ts_utc"), weather.last_per_hour)
-        output.append(FINISHED_FILES, landed, F.col("load_run"))
+    n_groups = max(math.ceil(landed.count() / _FILES_AT_ONCE), HOURLY_WEATHER not in output)
+    for group in range(n_groups):
+        some = landed.where(f"pmod(xxhash64(path), {n_groups:d}) = {group}")
+        lines = read_weather_files(spark, weather_dir, [file.path for file in some.collect()])
+        merge_hours(output, weather.hourly_weather(lines).withColumn("load_run", run))
+    output.append(FINISHED_FILES, landed, F.col("load_run"))
     output.publish()
     return output.read(HOURLY_WEATHER).drop("line_id")
 

@@ -1,39 +1,59 @@
 """Preparing the training and validation tables, and checking what was prepared."""
 
 import operator
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import asdict, replace
+from datetime import date
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offblock.operators import audits, distributions, history, schedule
+from offblock.operators import audits, distributions, history, schedule, weather
 from offblock.operators.features import (
+    ROW_COLUMNS,
     Inputs,
     Lookups,
-    build_airport_days,
+    airport_days,
     build_lookups,
     describe_dataset,
     feature_rows,
+    flight_totals,
 )
+from offblock.operators.keyed import attach_or_zero, sum_by
 from offblock.operators.records import labelled, training_rows
-from offblock.plans.inputs import read_calendar, read_inputs, read_records, read_stacked
+from offblock.plans.ingestion import merge_hours
+from offblock.plans.inputs import (
+    HOURLY_WEATHER,
+    read_calendar,
+    read_inputs,
+    read_records,
+    read_stacked,
+)
 from offblock.runtime import checkpointed, new_folder, side_by_side
 from offblock.settings import DEFAULT_STUDY, FEATURES, TRAIN, VALIDATION, Study
 from offblock.sources.outputs import OutputFolder, publish_table
 
 FLIGHTS = "flights"
 MANIFEST = "manifest"
+SETTINGS = "study"
 DROPPED_ROWS = "dropped_rows"
 ROUTE_HISTORY = "route_history"
 AIRPORT_DAYS = "airport_days"
+DEPARTURE_SLOTS = "departure_slots"
 DESTINATION_COUNTS = "destination_counts"
+FLIGHT_TOTALS = "flight_totals"
 CALENDAR_TABLES = ("airports", "holidays", "school_breaks")
 
 
 class FeatureTables:
-    """Stored training and validation tables, their manifest, and the lookups behind them."""
+    """Stored training and validation tables, their manifest, and the lookups behind them.
+
+    Flights are stored by split, month and bucket of airports, and so is whatever is needed to
+    take in late rows. ``dest_freq`` is attached when they are read, because one more flight
+    changes it for every flight of its route.
+    """
 
     def __init__(self, output: OutputFolder) -> None:
         self.output = output
@@ -46,17 +66,33 @@ class FeatureTables:
     @property
     def rows(self) -> DataFrame:
         """Both splits together."""
-        return self.output.read(FLIGHTS)
+        return self.read()
 
     @property
     def train(self) -> DataFrame:
         """The training table."""
-        return self._split(TRAIN)
+        return self.read(lambda split, _: split == TRAIN)
 
     @property
     def validation(self) -> DataFrame:
         """The validation table."""
-        return self._split(VALIDATION)
+        return self.read(lambda split, _: split == VALIDATION)
+
+    def read(
+        self, wanted: Callable[[str, date], bool] = lambda *_: True, with_update: bool = False
+    ) -> DataFrame:
+        """The rows of the wanted splits and months; no others are opened.
+
+        ``with_update`` adds ``added_in``, the version of the folder that first held a row.
+        """
+
+        def is_wanted(part: str) -> bool:
+            split, month, *_ = part.split("_")
+            return wanted(split, date.fromisoformat(f"{month}-01"))
+
+        rows = self.output.read(FLIGHTS, filter(is_wanted, self.output.parts(FLIGHTS)))
+        rows = attach_or_zero(rows, self.output.read(DESTINATION_COUNTS), history.DESTINATION)
+        return rows.select(*ROW_COLUMNS, *self.features, *["added_in"] * with_update)
 
     @property
     def manifest(self) -> dict[str, Any]:
@@ -76,53 +112,106 @@ class FeatureTables:
     @property
     def lookups(self) -> Lookups:
         """The lookups, with which scoring derives features without reading any flight."""
+        return self.lookups_for(None)
+
+    def lookups_for(self, parts: set[str] | None) -> Lookups:
+        """The lookups with the route history of only some months and buckets."""
         return Lookups(
             calendar=self.calendar,
-            route_history=self.output.read(ROUTE_HISTORY),
-            airport_days=self.output.read(AIRPORT_DAYS),
+            route_history=self.output.read(ROUTE_HISTORY, parts),
+            airport_days=self.output.read(AIRPORT_DAYS).drop("observed"),
             destination_counts=self.output.read(DESTINATION_COUNTS),
         )
 
-    def write_manifest(self, study: Study) -> None:
-        """Describe the rows as they are stored now."""
-        self.output.write_document(MANIFEST, describe_dataset(self.rows, study).first().asDict())
+    def add_to_totals(self, departures: DataFrame, study: Study) -> None:
+        """Count departures into the dropped rows and the training flights per destination."""
+        outcomes = checkpointed(audits.count_outcomes(departures, study))
+        routes = outcomes.where(F.col("outcome") == TRAIN).withColumnRenamed("n", "dest_freq")
+        for name, counts, keys in (
+            (DROPPED_ROWS, audits.outcomes_per_airport(outcomes).drop("n_not_record"), ["airport"]),
+            (DESTINATION_COUNTS, routes.drop("outcome", "late"), history.DESTINATION),
+        ):
+            both = counts.unionByName(self.output.read(name)) if name in self.output else counts
+            self.output.write(name, sum_by(both, keys))
+
+    def add_to_manifest(self, departures: DataFrame, study: Study) -> None:
+        """Count departures into the manifest, without reading the stored flights."""
+        earlier = self.output.read(FLIGHT_TOTALS) if FLIGHT_TOTALS in self.output else None
+        self.output.write(FLIGHT_TOTALS, flight_totals(labelled(departures, study), earlier))
+        manifest = describe_dataset(self.output.read(FLIGHT_TOTALS), study)
+        self.output.write_document(MANIFEST, manifest.first().asDict())
+
+    def write_flights(
+        self, flights: DataFrame, lookups: Lookups, replacing: set[str] = frozenset()
+    ) -> None:
+        """Derive the features of labelled flights and store them, in place of some partitions."""
+        rows = feature_rows(flights, lookups, [*self.features, "added_in"]).drop("dest_freq")
+        self.output.append(FLIGHTS, rows, flight_part(self.output), replacing)
+
 
-    def _split(self, split: str) -> DataFrame:
-        parts = [part for part in self.output.parts(FLIGHTS) if part.startswith(split)]
-        return self.output.read(FLIGHTS, parts)
+def airport_part(output: OutputFolder) -> Column:
+    """The partitioning of what is stored per airport and day."""
+    return output.by_month_and_bucket("flight_date", "airport")
 
 
-def _write_departure_counts(output: OutputFolder, departures: DataFrame, study: Study) -> None:
-    """Store the dropped rows and the training flights per destination, from a single scan."""
-    outcomes = checkpointed(audits.count_outcomes(departures, study))
-    output.write(DROPPED_ROWS, audits.outcomes_per_airport(outcomes).drop("n_not_record"))
-    routes = outcomes.where(F.col("outcome") == TRAIN).groupBy(*history.DESTINATION)
-    output.write(DESTINATION_COUNTS, routes.agg(F.sum("n").alias("dest_freq")))
+def flight_part(output: OutputFolder) -> Column:
+    """The partitioning of the stored flights."""
+    return F.concat_ws("_", "split", airport_part(output))
+
+
+def settings_of(study: Study) -> dict[str, str]:
+    """The study's settings as they are stored with the tables."""
+    return {name: str(value) for name, value in asdict(study).items()}
+
+
+def hourly_slots(departures: DataFrame, airports: DataFrame) -> DataFrame:
+    """The complete departures per airport, day and UTC hour. Those of two deliveries add up."""
+    return sum_by(weather.departure_slots(departures, airports), weather.SLOT_KEY)
+
+
+def write_route_history(output: OutputFolder, arrivals: DataFrame) -> None:
+    """Store a first route history, with the sums that later arrivals can be added to."""
+    days = history.route_day_totals(arrivals).withColumn("added_in", F.lit(output.version + 1))
+    days = history.add_trailing_history(days.withColumn("revised_in", F.col("added_in")))
+    output.append(ROUTE_HISTORY, days, airport_part(output))
 
 
 def write_feature_tables(
-    inputs: Inputs, output_dir: str, study: Study = DEFAULT_STUDY
+    inputs: Inputs, output_dir: str, study: Study = DEFAULT_STUDY, delivery: str | None = None
 ) -> FeatureTables:
     """Store both splits, their manifest, the lookups and a count of the dropped departures.
 
-    The lookups are stored first. Spark then knows their true size when it plans the joins,
-    so the flights are shuffled only for those that are too large to broadcast.
+    Every raw table is parsed once. The lookups are stored first. Spark then knows their true
+    size when it plans the joins, and shuffles the flights only for those that are too large to
+    broadcast. Naming the ``delivery`` keeps a later refresh from taking it in again.
     """
     spark = inputs.departures.sparkSession
     output = OutputFolder.replacing(spark, output_dir)
+    tables = FeatureTables(output)
     steps = [
-        partial(output.write, AIRPORT_DAYS, build_airport_days(inputs, study)),
-        partial(output.write, ROUTE_HISTORY, history.route_history(inputs.arrivals)),
-        partial(_write_departure_counts, output, inputs.departures, study),
+        inputs.parsed_once,
+        partial(write_route_history, output, inputs.arrivals),
         *[partial(output.write, name, getattr(inputs.calendar, name)) for name in CALENDAR_TABLES],
+        *[partial(merge_hours, output, inputs.hourly_weather)] * study.use_weather,
     ]
-    side_by_side(spark, operator.call, steps)
-
-    tables = FeatureTables(output)
-    rows = feature_rows(labelled(inputs.departures, study), tables.lookups, study.features)
-    output.write(FLIGHTS, rows, part=F.col("split"))
-    tables.write_manifest(study)
-    output.publish()
+    departures = side_by_side(spark, operator.call, steps)[0].departures
+
+    def write_airport_days(departures: DataFrame, study: Study) -> None:
+        days = history.daily_cancellations(inputs.cancellations)
+        if study.use_weather:
+            slots = hourly_slots(departures, tables.calendar.airports)
+            output.append(DEPARTURE_SLOTS, slots, output.by_bucket("airport"))
+            met = output.read(DEPARTURE_SLOTS), output.read(HOURLY_WEATHER)
+            days = airport_days(days, weather.observed_daily_means(*met, study.weather_offset_hours))
+        output.append(AIRPORT_DAYS, days, output.by_bucket("airport"))
+
+    steps = [write_airport_days, tables.add_to_totals, tables.add_to_manifest]
+    side_by_side(spark, lambda step: step(departures, study), steps)
+
+    flights = labelled(departures, study).withColumn("added_in", F.lit(output.version + 1))
+    tables.write_flights(flights, tables.lookups)
+    output.write_document(SETTINGS, settings_of(study))
+    output.publish(delivery)
     return tables
 
 
@@ -155,7 +244,7 @@ def prepare_features_no_weather(
 
 def _unstored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows for reports that pass over them only once."""
-    inputs = read_inputs(spark, data_dir)
+    inputs = read_inputs(spark, data_dir).parsed_once()
     return feature_rows(labelled(inputs.departures), build_lookups(inputs), FEATURES)
 
 
@@ -163,7 +252,8 @@ def dataset_manifest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the manifest that the feature tables would have, from the departures alone."""
-    manifest = describe_dataset(labelled(read_records(spark, data_dir, "departures")))
+    flights = labelled(read_records(spark, data_dir, "departures"))
+    manifest = describe_dataset(flight_totals(flights))
     return publish_table(manifest, output_dir or new_folder(spark, MANIFEST), MANIFEST, "json")
 
 

@@ -3,53 +3,66 @@
 Each update is one named *delivery*. All its changes are published together with its name,
 so a stopped update leaves the tables as they were, and a repeated one does nothing. Rows
 carry ``added_in``, the number of the update that first stored them.
+
+An update reads only the buckets of the airports and stations that it touches, and rewrites only
+the months in them whose values change.
 """
 
 import operator
-from collections.abc import Sequence
-from dataclasses import asdict
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.operators import features, history, weather
 from offblock.operators.features import ROW_COLUMNS, Inputs
+from offblock.operators.history import AIRPORT_DAY
 from offblock.operators.keyed import last_by, sum_by, union_all
 from offblock.operators.records import labelled, typed_records
+from offblock.operators.schedule import shifted_hour
+from offblock.plans.ingestion import merge_hours, station_part
 from offblock.plans.inputs import HOURLY_WEATHER, read_calendar
 from offblock.plans.preparation import (
     AIRPORT_DAYS,
-    CALENDAR_TABLES,
-    DESTINATION_COUNTS,
+    DEPARTURE_SLOTS,
+    FLIGHT_TOTALS,
     FLIGHTS,
     ROUTE_HISTORY,
+    SETTINGS,
     FeatureTables,
+    airport_part,
+    flight_part,
+    hourly_slots,
+    settings_of,
+    write_feature_tables,
+    write_route_history,
 )
-from offblock.runtime import checkpointed, new_folder, side_by_side
+from offblock.runtime import new_folder, side_by_side, stored
 from offblock.settings import DEFAULT_STUDY, Study
-from offblock.sources.outputs import OutputFolder, by_month
+from offblock.sources.outputs import OutputFolder, partitions_of
 from offblock.sources.tables import read_table
 
-_SLOTS = "departure_slots"
-_CANCELLATIONS = "cancellation_counts"
-_STUDY = "study"
+
+def _matching(output: OutputFolder, table: str, keys: DataFrame, part: Column) -> DataFrame:
+    """The stored rows that have one of some keys, from only the partitions of those keys."""
+    rows = output.read(table, partitions_of(keys, part))
+    return rows.join(keys.distinct(), keys.columns, "left_semi")
 
 
-def _merge_arrivals(output: OutputFolder, arrivals: DataFrame) -> set[str]:
-    """Fold arrivals into the stored route history and return the months that changed."""
-    update, month = F.lit(output.version + 1), by_month("flight_date")
+def _merge_arrivals(output: OutputFolder, arrivals: DataFrame) -> DataFrame:
+    """Fold arrivals into the stored route history and return the days that changed."""
+    update = F.lit(output.version + 1)
     delivered = history.route_day_totals(arrivals).withColumn("added_in", update)
-    delivered = delivered.withColumn("revised_in", update)
-    if ROUTE_HISTORY not in output:
-        return output.append(ROUTE_HISTORY, history.add_trailing_history(delivered), month)
+    delivered = stored(delivered.withColumn("revised_in", update))
 
-    delivered = checkpointed(delivered)
+    # A route's neighbouring observed days may lie in any month of its bucket.
+    buckets = partitions_of(delivered, output.by_bucket("airport"))
+    parts = [p for p in output.parts(ROUTE_HISTORY) if (p.partition("_")[2] or "0") in buckets]
     routes = delivered.select(*history.ROUTE).distinct()
-    stored = output.read(ROUTE_HISTORY).join(routes, list(history.ROUTE), "left_semi")
+    known = output.read(ROUTE_HISTORY, parts).join(routes, list(history.ROUTE), "left_semi")
     days = (
-        union_all([stored, delivered])
+        union_all([known, delivered])
         .groupBy(*history.ROUTE_DAY)
         .agg(
             F.sum("daily_sum").alias("daily_sum"),
@@ -60,111 +73,110 @@ def _merge_arrivals(output: OutputFolder, arrivals: DataFrame) -> set[str]:
     )
     # A delivered day changes itself and the trailing values of its route's next observed days.
     within_reach = history.along_route().rowsBetween(-history.LONG_WINDOW, 0)
-    changed = (
+    changed = stored(
         history.add_trailing_history(days)
         .withColumn("revised_in", F.max("revised_in").over(within_reach))
         .where(F.col("revised_in") == update)
     )
     newest = partial(last_by, keys=history.ROUTE_DAY, order=["revised_in"])
-    return output.merge(ROUTE_HISTORY, changed, month, newest)
+    output.merge(ROUTE_HISTORY, changed, airport_part(output), newest)
+    return changed
 
 
 def update_route_history(arrivals: DataFrame, output_dir: str, delivery: str) -> DataFrame:
     """Merge a delivery of arrival records into a stored route history, and return the history.
 
-    The stored days hold their sums, so earlier deliveries are never read again, and only
-    the months with changed days are rewritten.
+    The stored days hold their sums, so earlier deliveries are never read again.
     """
     output = OutputFolder(arrivals.sparkSession, output_dir)
     if not output.has_taken_in(delivery):
-        _merge_arrivals(output, arrivals)
+        take_in = _merge_arrivals if ROUTE_HISTORY in output else write_route_history
+        take_in(output, arrivals)
         output.publish(delivery)
-    stored = output.read(ROUTE_HISTORY)
-    return stored.select(*history.ROUTE_DAY, *history.ARRIVAL_FEATURES, "added_in")
-
-
-def _check_or_store_settings(output: OutputFolder, delivered: Inputs, study: Study) -> None:
-    settings = {name: str(value) for name, value in asdict(study).items()}
-    if FLIGHTS not in output:
-        output.write_document(_STUDY, settings)
-        for name in CALENDAR_TABLES:
-            output.write(name, getattr(delivered.calendar, name))
-    elif _STUDY not in output or output.read_document(_STUDY) != settings:
-        raise ValueError(f"{output.path} was not built by deliveries with the same settings.")
-
-
-def _merge_weather(output: OutputFolder, hours: DataFrame) -> None:
-    if "file_name" not in hours.columns:
-        # Without the lines behind the hours, the later delivery wins.
-        hours = hours.withColumns({"file_name": F.lit(""), "line_id": F.lit(output.version)})
-    output.merge(HOURLY_WEATHER, hours, by_month("ts_utc"), weather.last_per_hour)
-
-
-def _add_to_counts(output: OutputFolder, name: str, counts: DataFrame, keys: Sequence[str]) -> None:
-    """Add to a table of counts that is small enough to be rewritten whole."""
-    output.write(name, sum_by(counts.union(output.read(name)), keys) if name in output else counts)
-
-
-def _merge_into_lookups(tables: FeatureTables, delivered: Inputs, study: Study) -> set[str]:
-    """Add a delivery to the stored totals and return the months whose route history changed."""
-    output = tables.output
-    slots = weather.departure_slots(delivered.departures, tables.calendar.airports)
-    cancellations = history.daily_cancellations(delivered.cancellations)
-    destinations = features.destination_counts(labelled(delivered.departures, study))
-    steps = [
-        partial(_merge_arrivals, output, delivered.arrivals),
-        partial(_merge_weather, output, delivered.hourly_weather),
-        partial(output.append, _SLOTS, slots, F.lit(output.version + 1)),
-        partial(_add_to_counts, output, _CANCELLATIONS, cancellations, history.AIRPORT_DAY),
-        partial(_add_to_counts, output, DESTINATION_COUNTS, destinations, history.DESTINATION),
-    ]
-    changed_months, *_ = side_by_side(output.spark, operator.call, steps)
-    totals = (output.read(name) for name in (_CANCELLATIONS, _SLOTS, HOURLY_WEATHER))
-    output.write(AIRPORT_DAYS, features.airport_days(*totals, study))
-    return changed_months
-
-
-def _months_with_changed_lookups(tables: FeatureTables, before: features.Lookups) -> set[str]:
-    """The months whose stored rows have an outdated airport day or destination count."""
-    now = tables.lookups
-    days = now.airport_days.subtract(before.airport_days)
-    routes = now.destination_counts.subtract(before.destination_counts)
-    month = by_month("flight_date").alias("month")
-    flown = tables.rows.select(*history.DESTINATION, month).distinct()
-    on_routes = flown.join(routes, list(history.DESTINATION), "left_semi")
-    months = days.select(month).union(on_routes.select("month")).distinct()
-    return {row.month for row in months.collect()}
+    days = output.read(ROUTE_HISTORY)
+    return days.select(*history.ROUTE_DAY, *history.ARRIVAL_FEATURES, "added_in")
+
+
+def _revised_weather_days(tables: FeatureTables, delivered: Inputs, offset_hours: int) -> DataFrame:
+    """Store new hours and slots, and return the means of the airport days that they bear on."""
+    output, airports = tables.output, tables.calendar.airports
+    bucket = output.by_bucket("airport")
+    slots = stored(hourly_slots(delivered.departures, airports))
+    output.append(DEPARTURE_SLOTS, slots, bucket)
+    hours = merge_hours(output, delivered.hourly_weather).withColumnRenamed("ts_utc", "hour_utc")
+    hours = hours.join(airports, "station").withColumn("hour_utc", shifted_hour(-offset_hours))
+
+    met = _matching(output, DEPARTURE_SLOTS, hours.select("airport", "hour_utc"), bucket)
+    days = slots.unionByName(met).select(*AIRPORT_DAY)
+    slots = stored(_matching(output, DEPARTURE_SLOTS, days, bucket))
+    wanted = slots.withColumn("ts_utc", shifted_hour(offset_hours))
+    hourly = output.read(HOURLY_WEATHER, partitions_of(wanted, station_part(output)))
+    return stored(weather.observed_daily_means(slots, hourly, offset_hours))
+
+
+def _merge_airport_days(tables: FeatureTables, delivered: Inputs, study: Study) -> DataFrame:
+    """Fold cancellations, departures and weather into the airport days; return the changed ones."""
+    output, bucket = tables.output, tables.output.by_bucket("airport")
+    touched = cancelled = stored(history.daily_cancellations(delivered.cancellations))
+    if study.use_weather:
+        revised = _revised_weather_days(tables, delivered, study.weather_offset_hours)
+        touched = union_all([cancelled, revised])
+    buckets = partitions_of(touched, bucket)
+
+    before = output.read(AIRPORT_DAYS, buckets)
+    days = sum_by(before.select(*cancelled.columns).dropna().union(cancelled), AIRPORT_DAY)
+    if study.use_weather:
+        means = before.where("observed IS NOT NULL").select(*AIRPORT_DAY, "observed.*")
+        means = union_all([means.join(revised, list(AIRPORT_DAY), "left_anti"), revised])
+        days = features.airport_days(days, means)
+    output.append(AIRPORT_DAYS, days, bucket, replacing=buckets)
+    return stored(output.read(AIRPORT_DAYS, buckets).subtract(before).select(*AIRPORT_DAY))
+
+
+def _parts_with_flights_on(output: OutputFolder, keys: DataFrame) -> set[str]:
+    """The partitions of the stored flights in which some flight has one of the keys."""
+    touched = partitions_of(keys, airport_part(output))
+    parts = [part for part in output.parts(FLIGHTS) if part.partition("_")[2] in touched]
+    flights = output.read(FLIGHTS, parts).join(keys, keys.columns, "left_semi")
+    return partitions_of(flights, flight_part(output))
 
 
 def update_feature_tables(
     delivered: Inputs, output_dir: str, delivery: str, study: Study = DEFAULT_STUDY
 ) -> FeatureTables:
-    """Bring stored feature tables to what preparing them from all deliveries would give.
+    """Bring prepared feature tables to what preparing them from all deliveries would give.
 
-    New flights are appended. Stored flights are derived again, from their stored columns,
-    only in the months that the delivery affects. The first delivery fixes the calendar and
-    the study settings.
+    New flights are appended. Stored flights are derived again, from their stored columns, only
+    in the partitions where one of them changes. The tables keep the calendar and the study
+    settings that they were prepared with; an empty folder is prepared from the delivery.
     """
-    output = OutputFolder(delivered.departures.sparkSession, output_dir)
+    spark = delivered.departures.sparkSession
+    output = OutputFolder(spark, output_dir)
     tables = FeatureTables(output)
     if output.has_taken_in(delivery):
         return tables
-    _check_or_store_settings(output, delivered, study)
-    before = tables.lookups if FLIGHTS in output else None
-    months = _merge_into_lookups(tables, delivered, study)
+    if not output.version:
+        return write_feature_tables(delivered, output_dir, study, delivery)
+    if FLIGHT_TOTALS not in output or output.read_document(SETTINGS) != settings_of(study):
+        raise ValueError(f"{output.path} holds no tables prepared with the same settings.")
+
+    delivered = delivered.parsed_once()
+    steps = [
+        partial(_merge_arrivals, output, delivered.arrivals),
+        partial(_merge_airport_days, tables, delivered, study),
+        partial(tables.add_to_totals, delivered.departures, study),
+        partial(tables.add_to_manifest, delivered.departures, study),
+    ]
+    route_days, airport_days, *_ = side_by_side(spark, operator.call, steps)
+    route_days = route_days.selectExpr(*AIRPORT_DAY, "origin_airport AS dest_airport")
+    search = partial(_parts_with_flights_on, output)
+    outdated = set.union(*side_by_side(spark, search, [route_days, airport_days]))
 
     own_columns = [*ROW_COLUMNS, "sched_elapsed_min", "added_in"]
-    flights = labelled(delivered.departures, study)
-    flights = flights.withColumn("added_in", F.lit(output.version + 1)).select(*own_columns)
-    outdated = set()
-    if before is not None:
-        months |= _months_with_changed_lookups(tables, before)
-        outdated = {part for part in output.parts(FLIGHTS) if part.partition("_")[2] in months}
-        flights = flights.union(output.read(FLIGHTS, outdated).select(*own_columns))
-
-    rows = features.feature_rows(flights, tables.lookups, [*study.features, "added_in"])
-    output.append(FLIGHTS, rows, F.concat_ws("_", "split", by_month("flight_date")), outdated)
-    tables.write_manifest(study)
+    added = labelled(delivered.departures, study).withColumn("added_in", F.lit(output.version + 1))
+    flights = added.select(*own_columns).union(output.read(FLIGHTS, outdated).select(*own_columns))
+    lookups = tables.lookups_for(partitions_of(flights, airport_part(output)))
+    tables.write_flights(flights, lookups, replacing=outdated)
     output.publish(delivery)
     return tables
 
@@ -224,4 +236,5 @@ def refresh_feature_tables(
 
     deliver(late=False)
     deliver(late=True)
-    return deliver(late=True).rows.withColumn("is_new", F.col("added_in") > 1).drop("added_in")
+    rows = deliver(late=True).read(with_update=True)
+    return rows.withColumn("is_new", F.col("added_in") > 1).drop("added_in")

@@ -76,7 +76,7 @@ def prior_day_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24 model features of planned flights, by the same definitions as in training."""
-    lookups = build_lookups(read_inputs(spark, data_dir))
+    lookups = build_lookups(read_inputs(spark, data_dir).parsed_once())
     derived = add_request_features(_usable_requests(spark, data_dir), lookups, FEATURES)
     return derived.select("request_id", *FEATURES, "defaulted")
 

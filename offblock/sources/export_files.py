@@ -46,26 +46,33 @@ def split_export_line(line: Column, fields: Sequence[str]) -> Column:
     return F.from_csv(safe, text_columns(fields), _CSV_OPTIONS)
 
 
-def read_export_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Every line of every export of one table, in the layout of the raw flight tables.
+def read_export_files(
+    spark: SparkSession, folder: str, tables: Sequence[str]
+) -> dict[str, DataFrame]:
+    """Every line of every export of some tables, in the layout of the raw flight tables.
 
     Fields are taken by position because header spellings vary: missing ones are null and
     extra ones are ignored. No line is skipped by its number, since the preamble's length
     varies too; cleaning tells flights from other lines by their carrier code. A file that
     lies directly in ``folder`` belongs to the airport that the folder itself is named after.
     """
-    pattern = f"*{_NAME_START}{EXPORT_KINDS[table]}.csv"
     lines = spark.read.text(
-        files.literal_pattern(folder), pathGlobFilter=pattern, recursiveFileLookup=True
+        files.literal_pattern(folder), pathGlobFilter=f"*{_NAME_START}*", recursiveFileLookup=True
     )
-    if not lines.inputFiles():
-        raise FileNotFoundError(f"No {table} export: no file below {folder} matches {pattern}.")
     steps = files.steps_below(spark, folder, F.col("_metadata.file_path"))
     own_name = folder.rstrip("/").rpartition("/")[2]
     airport = F.when(F.size(steps) > 1, files.unescaped(steps[0])).otherwise(own_name)
-    split = lines.select(
-        F.monotonically_increasing_id().alias("row_id"),
-        airport.alias("airport"),
-        split_export_line(F.col("value"), EXPORT_FIELDS[table]).alias("fields"),
-    )
-    return split.select("row_id", "airport", "fields.*")
+    found = {path[path.rindex(_NAME_START) :] for path in lines.inputFiles()}
+
+    def lines_of(table: str) -> DataFrame:
+        ending = f"{_NAME_START}{EXPORT_KINDS[table]}.csv"
+        if ending not in found:
+            raise FileNotFoundError(f"No {table} export: no file below {folder} matches *{ending}.")
+        split = lines.where(F.col("_metadata.file_name").endswith(ending)).select(
+            F.monotonically_increasing_id().alias("row_id"),
+            airport.alias("airport"),
+            split_export_line(F.col("value"), EXPORT_FIELDS[table]).alias("fields"),
+        )
+        return split.select("row_id", "airport", "fields.*")
+
+    return {table: lines_of(table) for table in tables}

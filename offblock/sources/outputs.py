@@ -25,6 +25,11 @@ _WHOLE = "all"
 # A partition that has been appended to more often than this is rewritten as one piece.
 _MOST_PIECES = 32
 
+# Into how many buckets a new folder divides its airports and stations. An update rewrites only
+# the buckets that it touches; choose so many that a month of one fills a few files.
+BUCKETS_SETTING = "spark.offblock.buckets"
+_DEFAULT_BUCKETS = "4"
+
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false"},
@@ -49,7 +54,7 @@ def by_day(column: str) -> Column:
 
 
 def partitions_of(rows: DataFrame, part: Column) -> set[str]:
-    """The days or months that rows fall into."""
+    """The partitions that rows fall into."""
     return {row[0] for row in rows.select(part).distinct().collect()}
 
 
@@ -65,17 +70,28 @@ class OutputFolder:
         self._tables: dict[str, dict] = content.get("tables", {})
         self._files: dict[str, str] = content.get("files", {})
         self._taken_in: dict[str, int] = content.get("taken_in", {})
+        self._n_buckets: int = content.get("n_buckets", 1) if content else self._buckets_to_use()
 
     @classmethod
     def replacing(cls, spark: SparkSession, path: str) -> "OutputFolder":
         """Start from nothing. Readers keep seeing the old content until :meth:`publish`."""
         folder = cls(spark, path)
         folder._tables, folder._files, folder._taken_in = {}, {}, {}
+        folder._n_buckets = folder._buckets_to_use()
         return folder
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables or name in self._files
 
+    def by_bucket(self, key: str) -> Column:
+        """Partitioning by a hash of a column, into as many buckets as the folder began with."""
+        return F.pmod(F.xxhash64(key), F.lit(self._n_buckets)).cast("string")
+
+    def by_month_and_bucket(self, column: str, key: str) -> Column:
+        """Partitioning by :func:`by_month`, and within a month :meth:`by_bucket`."""
+        bucket = [self.by_bucket(key)] if self._n_buckets > 1 else []
+        return F.concat_ws("_", by_month(column), *bucket)
+
     def has_taken_in(self, source: str, batch: int = 0) -> bool:
         """Whether a delivery, or this batch of a stream, is already part of the content."""
         return self._taken_in.get(source, -1) >= batch
@@ -85,6 +101,7 @@ class OutputFolder:
         if source is not None:
             self._taken_in[source] = batch
         content = {"tables": self._tables, "files": self._files, "taken_in": self._taken_in}
+        content["n_buckets"] = self._n_buckets
         files.create_json(self.spark, self._version_file(self.version + 1), content)
         self.version += 1
 
@@ -134,13 +151,16 @@ class OutputFolder:
         """Fold rows into a keyed table and return the partitions that they fell into.
 
         ``rows`` holds each key once, and ``combine`` reduces rows of equal key to one. Only
-        partitions that hold both old and new rows are read and rewritten.
+        the partitions that the rows fall into are read and rewritten.
         """
-        earlier = self.parts(name)
-        touched = self.append(name, rows, part)
-        if mixed := touched & earlier:
-            self.append(name, combine(self.read(name, mixed)), part, replacing=mixed)
-        return touched
+        if not self.parts(name):
+            return self.append(name, rows, part)
+        try:
+            touched = partitions_of(rows.persist(), part)
+            combined = combine(self.read(name, touched).unionByName(rows))
+            return self.append(name, combined, part, replacing=touched)
+        finally:
+            rows.unpersist()
 
     def reserve(self, name: str, suffix: str = "") -> str:
         """A new path for something that the caller writes itself, such as a model."""
@@ -171,6 +191,9 @@ class OutputFolder:
                     unused.append(f"{self.path}/{name}/{entry}")
         return sorted(unused)
 
+    def _buckets_to_use(self) -> int:
+        return int(self.spark.conf.get(BUCKETS_SETTING, _DEFAULT_BUCKETS))
+
     def _version_file(self, version: int) -> str:
         return f"{self.path}/_versions/{version:08d}.json"
 

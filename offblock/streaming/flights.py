@@ -79,7 +79,8 @@ def start_route_arrivals(
             F.count_if(records.is_delayed("arrival_delay_min")).alias("n_delayed"),
         )
         combine = partial(sum_by, keys=history.ROUTE_DAY)
-        output.merge(ROUTE_DAYS, totals, by_month("flight_date"), combine)
+        part = output.by_month_and_bucket("flight_date", "airport")
+        output.merge(ROUTE_DAYS, totals, part, combine)
 
     arrivals = history.measured_arrivals(records.typed_records(raw))
     needed = arrivals.select(*history.ROUTE_DAY, "arrival_delay_min")

@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from offblock.operators import schedule, weather
 from offblock.operators.keyed import union_all
 from offblock.operators.records import typed_records
+from offblock.plans.ingestion import merge_hours, station_part
 from offblock.plans.inputs import HOURLY_WEATHER
 from offblock.runtime import new_folder
-from offblock.sources.outputs import OutputFolder, by_month, partitions_of
+from offblock.sources.outputs import OutputFolder, partitions_of
 from offblock.sources.tables import read_table, stream_table
 from offblock.streaming.sink import maintain
 
@@ -17,9 +18,8 @@ FLIGHT_WEATHER = "flight_weather"
 _FLIGHT_HOUR = ("row_id", "station", "hour_utc")
 
 
-def _merge_hours(output: OutputFolder, observed: DataFrame) -> set[str]:
-    hours = weather.last_per_hour(observed)
-    return output.merge(HOURLY_WEATHER, hours, by_month("ts_utc"), weather.last_per_hour)
+def _merge_hours(output: OutputFolder, observed: DataFrame) -> DataFrame:
+    return merge_hours(output, weather.last_per_hour(observed))
 
 
 def start_weather_upsert(
@@ -49,21 +49,26 @@ def start_departure_weather(
     """Store each departure at once with the weather known so far, and revise it when more comes.
 
     A stream-stream join could neither wait for weeks nor take a match back. So flights and
-    hours are both stored by UTC month, and new weather re-matches only its own months.
+    hours are both stored by UTC month and bucket of stations. A partition is matched again only
+    if the hour of one of its flights has changed.
     """
     timed = schedule.add_minute_of_day(typed_records(raw_departures), "sched_dep_time")
     departures = timed.select("row_id", "airport", "flight_date", "minute_of_day")
     observed = weather.observations(lines)
 
     def match(output: OutputFolder, batch: DataFrame) -> None:
-        revised = _merge_hours(output, batch.where("row_id IS NULL").select(*observed.columns))
+        part = station_part(output, "hour_utc")
+        hours = _merge_hours(output, batch.where("row_id IS NULL").select(*observed.columns))
         delivered = batch.where("row_id IS NOT NULL").select(*departures.columns)
         flights = schedule.add_utc_hour(delivered, airports).select(*_FLIGHT_HOUR)
-        months = revised | partitions_of(flights, by_month("hour_utc"))
+        parts, revised = partitions_of(flights, part), set()
         if FLIGHT_WEATHER in output:
+            hours = hours.selectExpr("station", "ts_utc AS hour_utc")
+            nearby = output.read(FLIGHT_WEATHER, partitions_of(hours, part))
+            revised = partitions_of(nearby.join(hours, hours.columns, "left_semi"), part)
             flights = flights.union(output.read(FLIGHT_WEATHER, revised).select(*_FLIGHT_HOUR))
-        matched = weather.add_hourly_weather(flights, output.read(HOURLY_WEATHER, months))
-        output.append(FLIGHT_WEATHER, matched, by_month("hour_utc"), replacing=revised)
+        matched = weather.add_hourly_weather(flights, output.read(HOURLY_WEATHER, parts | revised))
+        output.append(FLIGHT_WEATHER, matched, part, replacing=revised)
 
     return maintain(union_all([departures, observed]), output_dir, match, every, reread=True)
 

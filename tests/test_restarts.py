@@ -1,10 +1,13 @@
 """Refreshes and the study continue correctly after a stop, and redo no more than they must."""
 
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from offblock.plans import refresh, study
 from offblock.plans.inputs import read_inputs, read_records
-from offblock.plans.preparation import FLIGHTS, FeatureTables
+from offblock.plans.preparation import FLIGHTS, FeatureTables, prepared_tables
 from offblock.settings import Study
 from offblock.sources.outputs import OutputFolder
 from offblock.sql_definitions import definition
@@ -47,7 +50,7 @@ def test_a_late_arrival_repairs_the_next_seven_observed_days_and_no_others(spark
     history = deliver("late", late).drop("added_in")
     everything = write_tables(tmp_path / "all", arrivals=monthly + late)
     assert_matches_sql(history, definition("route_arrival_history"), everything)
-    assert sorted(path[-2:] for path in stored_folders() & before) == ["01", "10", "11", "12"]
+    assert sorted(path[-4:-2] for path in stored_folders() & before) == ["01", "10", "11", "12"]
 
 
 def test_each_kind_of_late_row_reaches_the_stored_features(spark, tmp_path):
@@ -71,15 +74,71 @@ def test_each_kind_of_late_row_reaches_the_stored_features(spark, tmp_path):
 
         so_far |= {name: so_far.get(name, []) + new for name, new in rows.items()}
         everything = write_tables(tmp_path / f"all{number}", airports=AIRPORTS, **so_far)
-        assert_matches_sql(tables.rows.drop("added_in"), definition("prepare_features"), everything)
+        assert_matches_sql(tables.rows, definition("prepare_features"), everything)
         assert tables.manifest["n_train"] == tables.train.count()
-        folders_of_may.append(tables.output.table_paths(FLIGHTS, ["train_2025-05"]))
+        folders_of_may.append([p for p in tables.output.table_paths(FLIGHTS) if "2025-05" in p])
 
     assert folders_of_may[0] == folders_of_may[1] != folders_of_may[2]
     with pytest.raises(ValueError, match="same settings"):
         refresh.update_feature_tables(inputs, output_dir, "other", Study(delay_threshold_min=5))
 
 
+def test_one_late_row_rewrites_only_its_own_partitions_of_prepared_tables(spark, tmp_path):
+    codes = [f"A{number:02d}" for number in range(12)]
+    airports = [{"airport": code, "station": code, "time_zone": "UTC"} for code in codes]
+    days = [(code, month, day) for code in codes for month in (5, 6, 7) for day in range(1, 21)]
+
+    def hour(code, month, day, file_name="m", temperature=100):
+        text = f"2025 {month} {day} 08 {temperature} 0 10000 0 0 0 0 0"
+        return {"station": code, "file_name": file_name, "line_text": text}
+
+    flights = [flight(n, f"{m}/{d}/2025", d) | {"airport": a} for n, (a, m, d) in enumerate(days)]
+    rows = {"departures": flights, "arrivals": flights, "weather_lines": [hour(*d) for d in days]}
+    output_dir = str(tmp_path / "out")
+    prepared_tables(spark, write_tables(tmp_path / "first", airports=airports, **rows), output_dir)
+
+    def deliver(name, table, row):
+        """How many partitions of flights, route history and weather were dropped and added."""
+        names = FLIGHTS, refresh.ROUTE_HISTORY, refresh.HOURLY_WEATHER
+        before = [set(OutputFolder(spark, output_dir).table_paths(table)) for table in names]
+        folder = write_tables(tmp_path / name, airports=airports, **{table: [row]})
+        output = refresh.update_feature_tables(read_inputs(spark, folder), output_dir, name).output
+        rows[table] = [*rows[table], row]
+        after = [set(output.table_paths(table)) for table in names]
+        assert all(len(paths) >= 9 for paths in after)
+        return [(len(old - new), len(new - old)) for old, new in zip(before, after)]
+
+    late = flight(9999, "6/5/2025", 40) | {"airport": "A03"}
+    assert deliver("flight", "departures", late) == [(0, 1), (0, 0), (0, 0)]
+    assert deliver("arrival", "arrivals", late) == [(2, 1), (1, 1), (0, 0)]
+    assert deliver("losing", "weather_lines", hour("A03", 6, 5, "a", 7)) == [(0, 0)] * 3
+    assert deliver("winning", "weather_lines", hour("A03", 6, 5, "z", 7)) == [(1, 1), (0, 0), (1, 1)]
+
+    tables = FeatureTables.load(spark, output_dir)
+    everything = write_tables(tmp_path / "all", airports=airports, **rows)
+    assert_matches_sql(tables.rows, definition("prepare_features"), everything)
+    assert tables.manifest == prepared_tables(spark, everything).manifest
+
+
+def test_preparing_scans_each_raw_table_once(spark, configure, small_dir):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    frame_type, written = type(spark.range(0)), []
+
+    def watched(kind, name):
+        def note(self, *args, original=getattr(kind, name), **options):
+            written.append(self._df if kind is DataFrameWriter else self)
+            return original(self, *args, **options)
+
+        return patch.object(kind, name, note)
+
+    with watched(DataFrameWriter, "save"), watched(DataFrameWriter, "parquet"):
+        with watched(frame_type, "checkpoint"):
+            prepared_tables(spark, small_dir)
+    plans = "".join(rows._jdf.queryExecution().sparkPlan().toString() for rows in written)
+    tables = ("departures", "arrivals", "cancellations", "weather_lines")
+    assert [plans.count(f"/{table}.parquet") for table in tables] == [1] * 4
+
+
 def test_the_study_resumes_at_the_first_unfinished_stage(spark, small_dir, tmp_path):
     def run(**options):
         recipes = [SMALL_BOOSTED.with_params(maxIter=2)]
