@@ -63,10 +63,15 @@ def class_counts() -> list[Column]:
     return [F.expr("sum(label) AS pos"), F.expr("sum(1 - label) AS neg")]
 
 
-def threshold_table(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The threshold table of rows with a ``label`` and a ``score``."""
+def threshold_table(
+    scored: DataFrame, by: Sequence[str], bounds: Sequence[float] | None = None
+) -> DataFrame:
+    """The threshold table of rows with a ``label`` and a ``score``.
+
+    Known ``bounds`` that cut the scores into slices save the scan that estimates them.
+    """
     counts = scored.groupBy(*by, "score").agg(*class_counts())
-    bounds = slice_bounds(scored, "score")
+    bounds = slice_bounds(scored, "score") if bounds is None else bounds
     table = running_totals(counts, by, "score", ["pos", "neg"], bounds, descending=True)
     return table.withColumnsRenamed(
         {"pos_running": "tp", "neg_running": "fp", "pos_total": "n_pos", "neg_total": "n_neg"}

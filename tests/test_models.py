@@ -187,7 +187,7 @@ def test_the_learning_curve_equals_models_fitted_with_fewer_rounds(
     model, validation = load(spark, models_dir, "boosted"), feature_tables.validation
     training_set = TrainingSet.of(feature_tables.train, FEATURES)
     shorter = training_set.fit(SMALL_BOOSTED.with_params(maxIter=3))
-    curve = sorted(experiments.learning_curves({"only": model}, validation).collect())
+    curve = sorted(experiments.learning_curves({"only": model}, validation, 5).collect())
 
     assert [point.round_no for point in curve] == list(range(1, model.classifier.getNumTrees + 1))
     for point, fitted in ((curve[2], shorter), (curve[-1], model)):
@@ -237,3 +237,12 @@ def test_each_month_is_tested_on_a_model_of_its_past(spark, feature_tables, mode
     models = [load(spark, tmp_path, month) for month in ("2025-06", "2025-07", "2025-08")]
     means = [model.preprocessing.means["dest_freq"] for model in models]
     assert means[0] < means[1] < means[2]
+    main = load(spark, models_dir, "logistic").preprocessing
+    assert models[1].preprocessing.fill_values == pytest.approx(main.fill_values)
+    assert models[1].preprocessing.scales == pytest.approx(main.scales)
+
+
+def test_reading_some_months_opens_no_others(feature_tables):
+    june = feature_tables.read(lambda _, month: month == date(2025, 6, 1))
+    opened = [path for path in june.inputFiles() if "/flights/" in path]
+    assert opened and all("train_2025-06" in path for path in opened)
