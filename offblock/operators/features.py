@@ -116,7 +116,7 @@ def add_request_features(
     lookups: Lookups,
     features: Sequence[str],
     recent_arrivals: DataFrame | None = None,
-    fill_values: Mapping[str, float] | None = None,
+    fill_values: Mapping[str, float | None] | None = None,
 ) -> DataFrame:
     """Add the features to normalized requests as doubles that are never null.
 
@@ -131,9 +131,10 @@ def add_request_features(
     values = {name: name if name in known else "NULL" for name in sorted(features)}
     unknown = ", ".join(f"if({value} IS NULL, '{name}', NULL)" for name, value in values.items())
     fill = dict.fromkeys(features, 0.0) | dict(fill_values or {})
+    fill = {name: "NULL" if value is None else f"{value!r}D" for name, value in fill.items()}
     return derived.withColumns(
         {"defaulted": F.expr(f"array_except(array({unknown}), array(string(NULL)))")}
-        | {name: F.expr(f"coalesce(double({values[name]}), {fill[name]!r}D)") for name in features}
+        | {name: F.expr(f"coalesce(double({values[name]}), {fill[name]})") for name in features}
     )
 
 

@@ -117,20 +117,23 @@ def add_cancellations(flights: DataFrame, cancellations: DataFrame) -> DataFrame
 
 def _day_before(arrivals: DataFrame) -> DataFrame:
     """The airport history, keyed by the day that follows each of its rows."""
-    return airport_history(arrivals).selectExpr(
+    recent = Window.partitionBy("airport").orderBy("flight_date").rowsBetween(1 - SHORT_WINDOW, 0)
+    days = airport_history(arrivals).withColumn("prior_3d_mean", F.avg("daily_mean").over(recent))
+    return days.selectExpr(
         "airport",
         "date_add(flight_date, 1) AS flight_date",
         "daily_mean AS prior_mean",
         "daily_n AS prior_n",
         "mean_7d AS prior_7d_mean",
         "n_7d AS prior_7d_n",
+        "prior_3d_mean",
     )
 
 
 def add_prior_day(flights: DataFrame, arrivals: DataFrame, cancellations: DataFrame) -> DataFrame:
     """Add the airport's arrival history of exactly the day before, and the day's cancellations."""
     days = _day_before(arrivals).join(daily_cancellations(cancellations), list(AIRPORT_DAY), "full")
-    return attach_or_zero(flights, days, AIRPORT_DAY)
+    return attach_or_zero(flights, days.drop("prior_3d_mean"), AIRPORT_DAY)
 
 
 def fall_back_on_prior_day(flights: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -144,6 +147,7 @@ def fall_back_on_prior_day(flights: DataFrame, arrivals: DataFrame) -> DataFrame
         "origin_daily_arrival_n": "prior_n",
         "origin_7d_arrival_delay_mean": "prior_7d_mean",
         "origin_7d_arrival_n": "prior_7d_n",
+        "dest_3d_arrival_delay_mean": "prior_3d_mean",
     }
     source = F.expr("if(origin_daily_arrival_n > 0, 'route', if(prior_n > 0, 'prior_day', 'none'))")
     replaced = {

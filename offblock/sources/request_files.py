@@ -1,5 +1,7 @@
 """Planned flights to be scored, as CSV batches or JSON messages."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ def read_request_csv(
 
     Request cells that the header lacks are null, and the date may be headed ``date``. Rows
     are numbered unless they bring a ``request_id``, and depart from ``airport`` unless they
-    bring their own. ``multiline`` allows line breaks in cells, at one task per file.
+    bring their own. An id that is no whole number becomes null, and ``given_id`` keeps its
+    text. ``multiline`` allows line breaks in cells, at one task per file.
     """
     cells = spark.read.csv(
         path,
@@ -22,8 +25,8 @@ def read_request_csv(
         multiLine=multiline,
         # Fail on files whose headers differ, rather than mixing their columns up.
         enforceSchema=False,
-        # With the default, a quoted empty cell could not be told from an absent one.
-        nullValue="\0",
+        # A text that no cell holds; by default, a quoted empty cell would count as absent.
+        nullValue=uuid.uuid4().hex,
     )
     if "flight_date" not in cells.columns:
         cells = cells.withColumnRenamed("date", "flight_date")
@@ -33,8 +36,10 @@ def read_request_csv(
     added = {name: F.lit(None).cast("string") for name in REQUEST_FIELDS if name not in given}
     if "airport" not in given:
         added["airport"] = F.lit(airport)
-    numbered = F.col("request_id") if "request_id" in given else F.monotonically_increasing_id()
-    return cells.withColumns({**added, "request_id": numbered.cast("long")})
+    if "request_id" not in given:
+        return cells.withColumns({**added, "request_id": F.monotonically_increasing_id()})
+    own = F.col("request_id")
+    return cells.withColumns({**added, "request_id": own.try_cast("long"), "given_id": own})
 
 
 def read_request_json(
