@@ -12,10 +12,12 @@ from offblock.plans import (
     feature_groups,
     ingestion,
     model_quality,
+    pilot,
     preparation,
     profiles,
     refresh,
     request_checks,
+    runs,
     scoring,
     study,
     training,
@@ -48,7 +50,9 @@ REPORTS = _queries_in(
     model_quality,
     training,
     experiments,
+    runs,
     scoring,
+    pilot,
     study,
 )
 STREAMS = _queries_in(flights, weather, requests, alerts)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offblock.catalog import REPORTS, STREAMS
 from offblock.models.fitting import RECIPES, Recipe
 from offblock.operators.keyed import sum_by
-from offblock.plans import ingestion, preparation, refresh, scoring, study, training
+from offblock.plans import ingestion, pilot, preparation, refresh, runs, scoring, study, training
 from offblock.plans.inputs import read_inputs, read_records
 from offblock.runtime import start_session
 from offblock.settings import ALERT_THRESHOLD, DEFAULT_STUDY, Study
@@ -51,9 +51,8 @@ def _load_weather(spark: SparkSession, args: Namespace) -> None:
 
 def _prepare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the training and validation tables, and show how many departures were dropped."""
-    tables = preparation.prepared_tables(
-        spark, args.data_dir, args.output_dir, _study(args), args.weather_dir
-    )
+    inputs = read_inputs(spark, args.data_dir, args.weather, args.exports, args.station)
+    tables = preparation.write_feature_tables(inputs, args.output_dir, _study(args))
     return sum_by(tables.output.read(preparation.DROPPED_ROWS).drop("airport"), [])
 
 
@@ -71,6 +70,17 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     return metrics.select("model_name", "pr_auc", "roc_auc", "brier", "opt_f1", "lift", "is_best")
 
 
+def _compare(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add a training run to an archive, and compare all its runs with the baseline."""
+    runs.archive_run(spark, args.models_dir, args.archive_dir, args.run_name)
+    return runs.compare_with_baseline(spark, args.archive_dir, args.baseline)
+
+
+def _judge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Hold the stored predictions of a CSV batch against what then happened."""
+    return pilot.judge_predictions(spark, args.predictions_dir, args.data_dir)
+
+
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score planned flights from CSV or JSON files with a saved model."""
     scorer = _scorer(spark, args)
@@ -166,13 +176,17 @@ def _parser() -> ArgumentParser:
     command.add_argument("--resume", action="store_true", help="take in only unfinished files")
 
     command = add("prepare", _prepare, "data_dir", "output_dir")
-    command.add_argument("--weather-dir", help="where the weather is, if not in the data folder")
+    command.add_argument("--exports", help="read the flights from this folder of export files")
+    command.add_argument("--weather", "--weather-dir", help="an hourly CSV, or another data folder")
+    command.add_argument("--station", help="whose weather the CSV holds, if it does not say")
     _add_study_options(command)
     command = add("refresh", _refresh, "delivery_dir", "output_dir")
     command.add_argument("--name", help="identifies the delivery; by default its folder")
     _add_study_options(command)
 
     _add_model_choice(add("train", _train, "features_dir", "output_dir"))
+    command = add("compare", _compare, "models_dir", "archive_dir", "run_name")
+    command.add_argument("--baseline", default="baseline", help="the run to compare with")
     command = add("study", _run_study, "data_dir", "output_dir")
     command.add_argument("--stop-after", choices=study.STAGES, default=study.STAGES[-1])
     _add_study_options(command)
@@ -183,6 +197,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--airport", help="where the flights depart, if the files do not say")
     command.add_argument("--multiline", action="store_true", help="requests may span lines")
     _add_scoring_options(command)
+    add("judge", _judge, "predictions_dir", "data_dir")
 
     command = add("report", _report)
     command.add_argument("name", choices=REPORTS, metavar="name", help="see 'list'")

@@ -252,10 +252,15 @@ def mark_best(
     return candidates.withColumn("is_top", is_top).withColumn("is_best", is_first).drop("is_top")
 
 
+def mark_best_of_run(metrics: DataFrame) -> DataFrame:
+    """Add ``is_best`` to the metrics of each run's models."""
+    return mark_best(metrics, "model_name", ["run_name"], MODEL_PREFERENCE, _TIE)
+
+
 def best_of_each_run(metrics: DataFrame) -> DataFrame:
     """The metrics of each run's best model, with the run's ``n_models``."""
     counted = metrics.withColumn("n_models", F.count("*").over(Window.partitionBy("run_name")))
-    return mark_best(counted, "model_name", ["run_name"], MODEL_PREFERENCE, _TIE).where("is_best")
+    return mark_best_of_run(counted).where("is_best")
 
 
 def change_since_first_run(metrics: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from offblock.operators.keyed import attach, attach_or_zero, count_by
+from offblock.operators.ordered import attach_latest_before
 from offblock.runtime import checkpointed
 
 ROUTE = ("airport", "origin_airport")
@@ -33,6 +34,14 @@ ARRIVAL_FEATURES = {
     "mean_3d": "dest_3d_arrival_delay_mean",
 }
 
+# What stands in for each same-day feature when only earlier days are known.
+DAY_AHEAD_FEATURES = {
+    "origin_daily_arrival_delay_mean": "last_1_mean",
+    "dest_3d_arrival_delay_mean": "last_3_mean",
+    "origin_7d_arrival_delay_mean": "last_7_mean",
+    "cancellations_on_day": "prior_cancellations",
+}
+
 
 def along_route() -> WindowSpec:
     """The observed days of one inbound route, in date order."""
@@ -159,6 +168,25 @@ def fall_back_on_prior_day(flights: DataFrame, arrivals: DataFrame) -> DataFrame
     return sourced.withColumns(replaced).drop(*stand_ins.values())
 
 
+def add_day_ahead(flights: DataFrame, history: DataFrame, airport_days: DataFrame) -> DataFrame:
+    """Add what was known the evening before a flight; 0 where nothing was.
+
+    These are the means of its route's last one, three and seven days with arrivals, however
+    long ago, and the airport's cancellations of the previous calendar day.
+    """
+    day = F.unix_date("flight_date").alias("day_no")
+    means = [
+        F.avg("daily_mean").over(along_route().rowsBetween(1 - n, 0)).alias(f"last_{n}_mean")
+        for n in (1, SHORT_WINDOW, LONG_WINDOW)
+    ]
+    known = history.select("airport", F.col("origin_airport").alias("dest_airport"), day, *means)
+    matched = attach_latest_before(flights.select("*", day), known, DESTINATION, "day_no", "known")
+    matched = matched.select(*flights.columns, "known.*").drop("day_no")
+    next_day = "date_add(flight_date, 1) AS flight_date"
+    before = airport_days.selectExpr("airport", next_day, "cancellations_on_day prior_cancellations")
+    return attach(matched, before, AIRPORT_DAY).fillna(0, list(DAY_AHEAD_FEATURES.values()))
+
+
 def add_frequencies(
     flights: DataFrame, fitted_on: DataFrame, keys: Mapping[str, Sequence[str]]
 ) -> DataFrame:

@@ -104,6 +104,14 @@ def last_per_hour(observed: DataFrame) -> DataFrame:
     return last_by(observed, HOUR_KEY, ["file_name", "line_id"])
 
 
+def latest_per_hour(readings: DataFrame) -> DataFrame:
+    """One row per station and hour from rows ``observed_at`` any time: the latest of the hour."""
+    hour = F.expr("""make_timestamp_ntz(
+        year(observed_at), month(observed_at), day(observed_at), hour(observed_at), 0, 0)""")
+    timed = readings.dropna(subset=["station", "observed_at"]).withColumn("ts_utc", hour)
+    return last_by(timed, HOUR_KEY, ["observed_at"]).select(*HOUR_KEY, *MEASURES)
+
+
 def winning_hours(delivered: DataFrame, known: DataFrame) -> DataFrame:
     """The delivered hours that are new, or whose line replaces that of the known hour."""
     rivals = known.join(delivered.select(*HOUR_KEY), list(HOUR_KEY), "left_semi")

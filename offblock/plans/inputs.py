@@ -4,6 +4,7 @@ A data folder holds raw Parquet tables. It may instead hold the typed flight tab
 hourly weather that the ingestion jobs have published to it, which then take their place.
 """
 
+import warnings
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,16 @@ from offblock.operators import weather
 from offblock.operators.features import Inputs
 from offblock.operators.records import stack_tables, typed_records
 from offblock.operators.schedule import Calendar
+from offblock.sources import files
+from offblock.sources.export_files import read_export_files
 from offblock.sources.outputs import OutputFolder
 from offblock.sources.tables import empty_table, has_table, read_table, table_path
+from offblock.sources.weather_files import read_weather_csv
 
 HOURLY_WEATHER = "hourly_weather"
 
+_FEATURE_SOURCES = ("departures", "arrivals", "cancellations")
+
 
 def is_available(spark: SparkSession, data_dir: str, table: str) -> bool:
     """Whether the folder holds a flight table, raw or typed."""
@@ -57,12 +63,38 @@ def read_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.hourly_weather(empty_table(spark, "weather_lines"))
 
 
-def read_inputs(spark: SparkSession, data_dir: str, weather_dir: str | None = None) -> Inputs:
-    """Everything that features are made from. The weather may lie in a folder of its own."""
-    return Inputs(
-        departures=read_records(spark, data_dir, "departures"),
-        arrivals=read_records(spark, data_dir, "arrivals"),
-        cancellations=read_records(spark, data_dir, "cancellations"),
-        calendar=read_calendar(spark, data_dir),
-        hourly_weather=read_hourly_weather(spark, weather_dir or data_dir),
-    )
+def read_named_weather(spark: SparkSession, path: str, station: str | None = None) -> DataFrame:
+    """The hourly weather in a data folder, or in plain CSV; a warning and no rows if it is absent.
+
+    ``station`` is for a CSV file of one station that does not name it.
+    """
+    if has_table(spark, path, "weather_lines") or HOURLY_WEATHER in OutputFolder(spark, path):
+        return read_hourly_weather(spark, path)
+    if files.is_file(spark, path) or any(".csv" in name for name in files.list_names(spark, path)):
+        return weather.latest_per_hour(read_weather_csv(spark, path, weather.MEASURES, station))
+    warnings.warn(f"There is no weather at {path}; the weather features stay null.", stacklevel=2)
+    return weather.hourly_weather(empty_table(spark, "weather_lines"))
+
+
+def read_inputs(
+    spark: SparkSession,
+    data_dir: str,
+    weather_path: str | None = None,
+    exports_dir: str | None = None,
+    station: str | None = None,
+) -> Inputs:
+    """Everything that features are made from, by default all from one data folder.
+
+    The weather may instead come from ``weather_path``, and the flights straight from the export
+    files below ``exports_dir``.
+    """
+    if exports_dir:
+        lines = read_export_files(spark, exports_dir, _FEATURE_SOURCES)
+        flights = {table: typed_records(raw) for table, raw in lines.items()}
+    else:
+        flights = {table: read_records(spark, data_dir, table) for table in _FEATURE_SOURCES}
+    if weather_path:
+        hourly = read_named_weather(spark, weather_path, station)
+    else:
+        hourly = read_hourly_weather(spark, data_dir)
+    return Inputs(**flights, calendar=read_calendar(spark, data_dir), hourly_weather=hourly)

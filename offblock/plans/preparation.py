@@ -220,10 +220,15 @@ def prepared_tables(
     data_dir: str,
     output_dir: str | None = None,
     study: Study = DEFAULT_STUDY,
-    weather_dir: str | None = None,
+    weather_path: str | None = None,
+    exports_dir: str | None = None,
+    station: str | None = None,
 ) -> FeatureTables:
-    """Prepare the feature tables of a data folder. Absent weather leaves its features null."""
-    inputs = read_inputs(spark, data_dir, weather_dir)
+    """Prepare the feature tables of a data folder. Absent weather leaves its features null.
+
+    With a user's own export files and hourly weather CSV, the folder supplies only the calendar.
+    """
+    inputs = read_inputs(spark, data_dir, weather_path, exports_dir, station)
     return write_feature_tables(inputs, output_dir or new_folder(spark, "features"), study)
 
 

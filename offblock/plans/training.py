@@ -46,6 +46,8 @@ def held_out_scores(model: DelayModel, rows: DataFrame, **tags: object) -> DataF
     return model.predict(rows).select(
         *[F.lit(value).alias(name) for name, value in tags.items()],
         "row_id",
+        "airport",
+        "flight_date",
         F.col("delay_label").alias("label"),
         F.col("prob_delay").alias("score"),
     )

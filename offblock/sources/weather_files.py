@@ -1,9 +1,11 @@
 """Yearly files of hourly weather observations, plain or gzip.
 
 A file lies in a folder named after its station, or directly in the weather folder under a
-name like ``hourly_<station>_<year>.txt``.
+name like ``hourly_<station>_<year>.txt``. Weather that is already decoded may come as CSV.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ _LINES_SCHEMA = (
 )
 _LISTING_SCHEMA = "station string, file_name string, path string"
 _STATION_IN_NAME = r"([^_]+)_\d{4}(?:[_.]\D*)?\z"
+_TIME_AND_OFFSET = (
+    r"\A\s*(\d{4}-\d\d-\d\d(?:[ T]\d\d?:\d\d(?::\d\d(?:\.\d+)?)?)?)"
+    r"\s*(?:Z|UTC|([+-])(\d\d):?(\d\d)?)?\s*\z"
+)
 
 
 def _file_identity(spark: SparkSession, folder: str) -> list[Column]:
@@ -55,3 +61,33 @@ def read_weather_files(
     return lines.select(
         *_file_identity(spark, folder), position.alias("line_id"), F.col("value").alias("line_text")
     )
+
+
+def _utc_time(text: str) -> Column:
+    """An ISO time as UTC, whatever the session's zone. One without an offset is UTC already."""
+    local, sign, hours, minutes = (F.regexp_extract(text, _TIME_AND_OFFSET, n) for n in range(1, 5))
+    hours, minutes = (F.concat(sign, F.lit("0"), part).cast("int") for part in (hours, minutes))
+    return local.try_cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), hours, minutes)
+
+
+def read_weather_csv(
+    spark: SparkSession, path: str, measures: Sequence[str], station: str | None = None
+) -> DataFrame:
+    """``station``, ``observed_at`` and the measures from CSV files with a header.
+
+    Columns go by name, and the time is in ``ts_utc``. A measure that is absent, unreadable or
+    not finite is null. ``station`` stands in for a missing column of that name.
+    """
+    cells = spark.read.csv(files.literal_pattern(path), header=True, escape='"', enforceSchema=False)
+    if "ts_utc" not in cells.columns or not ("station" in cells.columns or station):
+        raise ValueError(f"The weather in {path} needs a ts_utc column, and a station.")
+
+    def number(name: str) -> Column:
+        value = (F.col(name) if name in cells.columns else F.lit(None)).try_cast("double")
+        return F.when(F.abs(value) < float("inf"), value).alias(name)
+
+    return cells.select(
+        F.col("station") if "station" in cells.columns else F.lit(station).alias("station"),
+        _utc_time("ts_utc").alias("observed_at"),
+        *map(number, measures),
+    )

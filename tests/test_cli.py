@@ -44,10 +44,14 @@ def test_from_raw_files_to_predictions(spark, tmp_path, capsys):
     assert "departures: 180 records" in run("load-exports @exports @data")
     assert "45 station hours" in run("load-weather @weather @data")
     assert "S1" in run("report weather_gaps @data --output @reports --format csv")
-    assert "n_null_delay" in run("prepare @data @features --split-date 2025-07-05")
+    [hourly] = run("paths @data hourly_weather").split()
+    sources = f"--exports @exports --weather {hourly}"
+    assert "n_null_delay" in run(f"prepare @data @features {sources} --split-date 2025-07-05")
     assert "120 training rows, 60 validation rows" in run("refresh @data @refreshed")
     assert "logistic" in run("train @features @models --models logistic")
     run("score @plan.csv @scores --model @models --features @features --airport AAA")
+    assert "delta_pr_auc" in run("compare @models @archive baseline")
+    assert "n_unknown" in run("judge @scores @data")
 
     morning, evening = sorted(OutputFolder(spark, tmp_path / "scores").read(PREDICTIONS).collect())
     assert (morning.label, evening.label) == (0, 1)

@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from offblock.plans import ingestion, profiles
-from offblock.plans.inputs import HOURLY_WEATHER
+from offblock.plans.inputs import HOURLY_WEATHER, read_named_weather
 from offblock.sources.export_files import EXPORT_KINDS
 from offblock.sources.outputs import OutputFolder
 from offblock.sources.schemas import EXPORT_FIELDS
@@ -103,7 +103,32 @@ def test_no_weather_files_give_an_empty_table(spark, tmp_path_factory, load, fol
     assert "temp_c" in hourly.columns and hourly.isEmpty()
 
 
-def test_resumed_loads_skip_finished_files_and_survive_a_stop(spark, tmp_path):
+def test_a_plain_csv_gives_the_latest_reading_of_each_utc_hour(spark, tmp_path):
+    lines = [
+        "note,temp_c,ts_utc,wind_kts",
+        "earlier,1,2024-03-10 05:10:00+00:00,3",
+        "latest,2,2024-03-10T11:20+05:30,NaN",
+        "no offset,,2024-03-10 06:00:00,n/a",
+        "west,4,2024-03-09 23:45:00-0330,5.5",
+        "no time,9,2024-02-30 05:00,9",
+    ]
+    path = write_file(tmp_path / "hourly [1].txt", "\n".join(lines))
+    hourly = read_named_weather(spark, path, station="S1")
+    assert sorted(hourly.select("ts_utc", "temp_c", "wind_kts", "pressure_hpa").collect()) == [
+        (datetime(2024, 3, 10, 3), 4, 5.5, None),
+        (datetime(2024, 3, 10, 5), 2, None, None),
+        (datetime(2024, 3, 10, 6), None, None, None),
+    ]
+    with pytest.raises(ValueError, match="and a station"):
+        read_named_weather(spark, path)
+    with pytest.warns(UserWarning, match="no weather at"):
+        assert read_named_weather(spark, str(tmp_path / "mistyped.csv")).isEmpty()
+
+
+@pytest.mark.parametrize("at_once", [1, 100])
+def test_resumed_loads_skip_finished_files_and_survive_a_stop(spark, tmp_path, monkeypatch, at_once):
+    monkeypatch.setattr(ingestion, "_FILES_AT_ONCE", at_once)
+
     def land(name, text):
         write_file(tmp_path / "in" / "S1" / name, text)
 
