@@ -11,8 +11,9 @@ from pyspark.errors import StreamingQueryException
 from offblock.catalog import STREAMS
 from offblock.plans.scoring import Scorer, score_request_messages
 from offblock.sources.outputs import OutputFolder
+from offblock.sources.tables import stream_table
 from offblock.sql_definitions import definition, is_defined
-from offblock.streaming.flights import stream_departure_ingest
+from offblock.streaming.flights import start_departure_ingest, stream_departure_ingest
 from tests.helpers import Stopped, assert_matches_sql, assert_same_rows, linked_tables
 
 STREAMED_TABLES = (
@@ -39,7 +40,7 @@ def deliver_wave(source_dir: str, data_dir: Path, wave: int) -> None:
 
 @pytest.fixture(scope="module")
 def scorer(spark, feature_tables, models_dir):
-    return Scorer.load(spark, models_dir, feature_tables.output.path, model_name="forest")
+    return Scorer.load(spark, models_dir, feature_tables.output.path, model_name="logistic")
 
 
 @pytest.fixture(scope="module")
@@ -92,6 +93,25 @@ def test_streamed_scores_equal_those_of_one_batch(spark, outcomes, awkward_dir,
     assert_same_rows(streamed.select(*shown).collect(), at_once.select(*shown).collect())
 
 
+def test_an_ingest_stopped_inside_a_batch_stores_each_row_once(spark, awkward_dir, tmp_path):
+    data_dir = linked_tables(tmp_path / "data", awkward_dir, without=STREAMED_TABLES)
+    for wave in range(N_WAVES):
+        deliver_wave(awkward_dir, Path(data_dir), wave)
+    # One task fails on purpose at one row, while the others write their files.
+    failing = stream_table(spark, data_dir, "departures").selectExpr(
+        "if(row_id = 50, raise_error('stopped'), row_id) AS row_id", "* EXCEPT (row_id)"
+    )
+    queries, n_stops = start_departure_ingest(failing, str(tmp_path / "out")), 0
+    for query in queries:
+        try:
+            query.awaitTermination()
+        except StreamingQueryException:
+            n_stops += 1
+    resumed = stream_departure_ingest(spark, data_dir, str(tmp_path / "out"))
+    assert n_stops > 0
+    assert_matches_sql(resumed, definition("stream_departure_ingest"), awkward_dir)
+
+
 def test_the_quarantine_keeps_rows_as_they_came(spark, awkward_dir, tmp_path):
     stream_departure_ingest(spark, awkward_dir, str(tmp_path))
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
