@@ -104,7 +104,8 @@ def to_json_text(members: Column, keep: Callable[[Column], Column]) -> Column:
 
     def pair(entry: Column) -> Column:
         value = entry["value"]
-        written = F.coalesce(F.when(value.startswith(_MARK), quoted(value)), value, F.lit("null"))
+        string = F.when(value.startswith(_MARK), quoted(value))
+        written = F.coalesce(string, number_text(value), value, F.lit("null"))
         return F.concat_ws(":", quoted(entry["key"]), written)
 
     kept = F.filter(F.map_entries(members), lambda entry: keep(_without_mark(entry["key"])))
