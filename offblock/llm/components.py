@@ -7,8 +7,9 @@ and a join, so no task gathers the neighbours of a node, and the links never gro
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.llm.frames import stored, with_earliest
+from offblock.llm.frames import with_earliest
 from offblock.operators.keyed import attach
+from offblock.runtime import stored
 
 
 def _are_stars(edges: DataFrame) -> bool:

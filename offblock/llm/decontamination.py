@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from offblock.llm import arrays
 from offblock.llm.fm_index import FMIndex
-from offblock.llm.frames import stored, valid_text, with_fields
+from offblock.llm.frames import valid_text, with_fields
 from offblock.llm.words import Words, without_spans
+from offblock.runtime import stored
 
 _SPANS = "array<struct<start: int, end: int, first_word: long, n_words: long>>"
 _FINDINGS = f"n_words long, n_hit long, item_ids array<string>, hit_spans {_SPANS}"

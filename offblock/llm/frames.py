@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.operators.keyed import attach, count_by
-from offblock.runtime import new_folder, small_table
+from offblock.runtime import small_table, stored
 
 _LAST_ID = 2**63 - 1
 
@@ -16,16 +16,6 @@ _LAST_ID = 2**63 - 1
 _ROW_BITS = 33
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, which outlives any executor.
-
-    Unlike a checkpoint, a table tells the optimizer its true size, which loops rely on.
-    """
-    path = new_folder(rows.sparkSession, "corpus")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def doc_key() -> Column:
     """What identifies and ranks a document, also where ids are null or repeated."""
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))

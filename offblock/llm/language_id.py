@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.llm import arrays
-from offblock.llm.frames import stored, valid_text, with_fields
+from offblock.llm.frames import valid_text, with_fields
 from offblock.operators.keyed import attach, count_by, sum_by, union_all
+from offblock.runtime import stored
 
 UNDETERMINED = "und"
 

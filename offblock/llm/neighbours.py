@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.llm import arrays
-from offblock.llm.frames import stored
 from offblock.llm.projection_forest import Forest
-from offblock.runtime import small_table
+from offblock.runtime import small_table, stored
 
 _MATCHES = "query_id long, vec_id long, score double"
 

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.llm import arrays, tokenization
-from offblock.llm.frames import numbered, ranked, stored, valid_text
+from offblock.llm.frames import numbered, ranked, valid_text
 from offblock.llm.tokenization import TextEncoder
 from offblock.operators.keyed import union_all
-from offblock.runtime import small_table
+from offblock.runtime import small_table, stored
 
 # A wide gap is offered to several pieces at once, but not to many more than are waiting.
 _OFFERS_PER_PIECE = 8

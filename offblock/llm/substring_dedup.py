@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from offblock.llm import arrays, frames
 from offblock.llm.words import Words, without_spans
+from offblock.runtime import stored
 
 LINES = rb"\n"
 PARAGRAPHS = rb"\n\s*\n"
@@ -111,7 +112,7 @@ def later_units(docs: DataFrame, units: Units = Units()) -> DataFrame:
 
     An occurrence that overlaps the earliest one, as in a text that goes in circles, is left out.
     """
-    shared = frames.stored(frames.repeated(frames.stored(_unit_rows(docs, units)), _DIGEST))
+    shared = stored(frames.repeated(stored(_unit_rows(docs, units)), _DIGEST))
     return (
         frames.with_earliest(shared, _DIGEST, "place")
         .where("place.doc != earliest.doc OR place.start >= earliest.end")

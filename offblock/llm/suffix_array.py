@@ -8,8 +8,9 @@ which bounds the symbols compared by n log n however repetitive the sequences ar
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offblock.llm.frames import numbered, ranked, stored
+from offblock.llm.frames import numbered, ranked
 from offblock.operators.keyed import attach
+from offblock.runtime import stored
 
 
 def _ranked_suffixes(sequences: DataFrame) -> DataFrame:

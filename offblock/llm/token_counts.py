@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.llm import arrays, tokenization
-from offblock.llm.frames import stored, valid_text
+from offblock.llm.frames import valid_text
 from offblock.llm.tokenization import TextEncoder
 from offblock.operators.keyed import sum_by
-from offblock.runtime import small_table
+from offblock.runtime import small_table, stored
 from offblock.sources.outputs import OutputFolder, partitions_of
 
 _GROUP = ["source", "lang", "tokenizer"]

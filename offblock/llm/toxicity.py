@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.llm import arrays, crf
-from offblock.llm.frames import stored, valid_text, with_fields
+from offblock.llm.frames import valid_text, with_fields
 from offblock.llm.words import Words
 from offblock.operators.keyed import union_all
+from offblock.runtime import stored
 
 # A cue is at least so many times as frequent in toxic documents as in clean ones.
 _CUE_RATIO = 10
