@@ -133,8 +133,8 @@ class TrainingSet:
         """The same without a scan, from the value counts of the features followed by the label."""
         counts, is_label = checkpointed(counts), F.col("position") == len(features)
         sizes = {int(row.value): row.n for row in counts.where(is_label).collect()}
-        measured = fill_and_scale_of_counts(counts.where(~is_label), features)
-        statistics = {row.feature: row for row in measured.where("fill_value IS NOT NULL").collect()}
+        measured = fill_and_scale_of_counts(counts.where(~is_label), features).collect()
+        statistics = {row.feature: row for row in measured if row.fill_value is not None}
         return cls(rows, [name for name in features if name in statistics], sizes, statistics)
 
     @property

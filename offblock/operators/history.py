@@ -182,8 +182,11 @@ def add_day_ahead(flights: DataFrame, history: DataFrame, airport_days: DataFram
     known = history.select("airport", F.col("origin_airport").alias("dest_airport"), day, *means)
     matched = attach_latest_before(flights.select("*", day), known, DESTINATION, "day_no", "known")
     matched = matched.select(*flights.columns, "known.*").drop("day_no")
-    next_day = "date_add(flight_date, 1) AS flight_date"
-    before = airport_days.selectExpr("airport", next_day, "cancellations_on_day prior_cancellations")
+    before = airport_days.selectExpr(
+        "airport",
+        "date_add(flight_date, 1) AS flight_date",
+        "cancellations_on_day AS prior_cancellations",
+    )
     return attach(matched, before, AIRPORT_DAY).fillna(0, list(DAY_AHEAD_FEATURES.values()))
 
 

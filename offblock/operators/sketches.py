@@ -9,7 +9,7 @@ _BRANCHES = 64
 
 
 def in_branches(rows: DataFrame, *by: Column | str) -> GroupedData:
-    """Groups that are each split by the task that reads their rows, for a first level of merging."""
+    """Groups split by the task that reads their rows, for a first level of merging."""
     return rows.withColumn("branch", F.spark_partition_id() % _BRANCHES).groupBy(*by, "branch")
 
 

@@ -78,8 +78,9 @@ def day_ahead_backtest(
     }
     scored, measured = validation_rows(rows), [*FEATURES, *stand_ins.values()]
     training = training_for_validation(training_rows(rows), scored, measured)
-    fits = side_by_side(spark, lambda f: training.restricted_to(f).fit(recipe), feature_sets.values())
-    for name, model in zip(feature_sets, fits):
+    narrowed = map(training.restricted_to, feature_sets.values())
+    models = side_by_side(spark, lambda training_set: training_set.fit(recipe), narrowed)
+    for name, model in zip(feature_sets, models):
         scored = model.predict(scored).withColumnRenamed("prob_delay", f"prob_{name}")
 
     output = OutputFolder.replacing(spark, output_dir or new_folder(spark, "backtest"))

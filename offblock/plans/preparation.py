@@ -201,8 +201,9 @@ def write_feature_tables(
         if study.use_weather:
             slots = hourly_slots(departures, tables.calendar.airports)
             output.append(DEPARTURE_SLOTS, slots, output.by_bucket("airport"))
-            met = output.read(DEPARTURE_SLOTS), output.read(HOURLY_WEATHER)
-            days = airport_days(days, weather.observed_daily_means(*met, study.weather_offset_hours))
+            slots, hourly = output.read(DEPARTURE_SLOTS), output.read(HOURLY_WEATHER)
+            means = weather.observed_daily_means(slots, hourly, study.weather_offset_hours)
+            days = airport_days(days, means)
         output.append(AIRPORT_DAYS, days, output.by_bucket("airport"))
 
     steps = [write_airport_days, tables.add_to_totals, tables.add_to_manifest]

@@ -78,7 +78,8 @@ def read_weather_csv(
     Columns go by name, and the time is in ``ts_utc``. A measure that is absent, unreadable or
     not finite is null. ``station`` stands in for a missing column of that name.
     """
-    cells = spark.read.csv(files.literal_pattern(path), header=True, escape='"', enforceSchema=False)
+    pattern = files.literal_pattern(path)
+    cells = spark.read.csv(pattern, header=True, escape='"', enforceSchema=False)
     if "ts_utc" not in cells.columns or not ("station" in cells.columns or station):
         raise ValueError(f"The weather in {path} needs a ts_utc column, and a station.")
 

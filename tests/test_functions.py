@@ -176,6 +176,7 @@ def test_json_numbers_stay_as_they_were_written(spark):
     ]
     payloads = [f'{{"date":"2025-06-21",{member}}}' for member, *_ in cases]
     opened = requests.open_messages(frame(spark, "id long, payload string", enumerate(payloads)))
-    parsed = requests.normalize_messages(requests.add_weather_echo(requests.add_request_echo(opened)))
+    echoed = requests.add_weather_echo(requests.add_request_echo(opened))
+    parsed = requests.normalize_messages(echoed)
     rows = schedule.add_clock_features(parsed).select("*", "weather_echo.*").orderBy("id").collect()
     assert [(member, name, row[name]) for (member, name, _), row in zip(cases, rows)] == cases

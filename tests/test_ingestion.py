@@ -126,7 +126,9 @@ def test_a_plain_csv_gives_the_latest_reading_of_each_utc_hour(spark, tmp_path):
 
 
 @pytest.mark.parametrize("at_once", [1, 100])
-def test_resumed_loads_skip_finished_files_and_survive_a_stop(spark, tmp_path, monkeypatch, at_once):
+def test_resumed_loads_skip_finished_files_and_survive_a_stop(
+    spark, tmp_path, monkeypatch, at_once
+):
     monkeypatch.setattr(ingestion, "_FILES_AT_ONCE", at_once)
 
     def land(name, text):

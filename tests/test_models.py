@@ -131,7 +131,8 @@ from offblock.runtime import start_session
 from tests.helpers import SMALL_FOREST
 
 settings = {{"spark.master": "local[{cores}]", "spark.sql.shuffle.partitions": "{cores}"}}
-tables = preparation.FeatureTables.load(start_session(config=settings), {feature_tables.output.path!r})
+spark = start_session(config=settings)
+tables = preparation.FeatureTables.load(spark, {feature_tables.output.path!r})
 training.fit_and_save(tables, SMALL_FOREST, "{tmp_path}/forest")
 """
     subprocess.run([sys.executable, "-c", job], cwd=Path(__file__).parents[1], check=True)

@@ -111,8 +111,8 @@ def test_one_late_row_rewrites_only_its_own_partitions_of_prepared_tables(spark,
     late = flight(9999, "6/5/2025", 40) | {"airport": "A03"}
     assert deliver("flight", "departures", late) == [(0, 1), (0, 0), (0, 0)]
     assert deliver("arrival", "arrivals", late) == [(2, 1), (1, 1), (0, 0)]
-    assert deliver("losing", "weather_lines", hour("A03", 6, 5, "a", 7)) == [(0, 0)] * 3
-    assert deliver("winning", "weather_lines", hour("A03", 6, 5, "z", 7)) == [(1, 1), (0, 0), (1, 1)]
+    assert deliver("loses", "weather_lines", hour("A03", 6, 5, "a", 7)) == [(0, 0)] * 3
+    assert deliver("wins", "weather_lines", hour("A03", 6, 5, "z", 7)) == [(1, 1), (0, 0), (1, 1)]
 
     tables = FeatureTables.load(spark, output_dir)
     everything = write_tables(tmp_path / "all", airports=airports, **rows)

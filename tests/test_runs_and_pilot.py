@@ -69,9 +69,10 @@ def test_the_scorecard_counts_each_flight_once_by_its_last_record(
 
     delays = [(1, "15"), (2, "14"), (3, "90"), (4, "90"), (5, None), (7, "0")]
     departures = [flight(7, departure_delay_min="30", loaded_at=datetime(2025, 9, 1))]
+    planned = [flight(number, "2025-07-01") for number in (1, "01", 2, 3, 4, 5, 6, 7)]
     data_dir = write_tables(
         tmp_path / "data",
-        flight_requests=[*[flight(n, "2025-07-01") for n in (1, "01", 2, 3, 4, 5, 6, 7)], flight(1)],
+        flight_requests=[*planned, flight(1, "no date")],
         departures=departures + [flight(n, departure_delay_min=delay) for n, delay in delays],
         cancellations=[flight(3), flight(3)],
         diversions=[flight(3), flight(4)],
@@ -87,7 +88,8 @@ def test_the_scorecard_counts_each_flight_once_by_its_last_record(
 
 def test_the_backtest_uses_only_earlier_days(spark, medium_dir, tmp_path):
     result = pilot.day_ahead_backtest(spark, medium_dir, str(tmp_path))
-    assert_matches_sql(result.select(result.columns[:6]), with_definitions(DAY_AHEAD_SQL), medium_dir)
+    known = result.select(result.columns[:6])
+    assert_matches_sql(known, with_definitions(DAY_AHEAD_SQL), medium_dir)
     for stored in OutputFolder(spark, tmp_path).read(METRICS).collect():
         scored = np.array(result.select("delay_label", f"prob_{stored.knowledge}").collect())
         assert stored.roc_auc == pytest.approx(roc_area(*scored.T)) and stored.roc_auc >= 0.55
