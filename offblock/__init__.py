@@ -1,3 +1,3 @@
 """Flight-delay analytics on Spark: ingestion, features, models, evaluation and scoring."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
