@@ -84,6 +84,27 @@ def route_history(arrivals: DataFrame) -> DataFrame:
     return add_trailing_history(route_day_totals(arrivals)).select(*ROUTE_DAY, *ARRIVAL_FEATURES)
 
 
+def route_months(route_days: DataFrame) -> DataFrame:
+    """``n_days`` with arrivals per route and month; ``flight_date`` is the month's first day."""
+    monthly = route_days.withColumn("flight_date", F.trunc("flight_date", "month"))
+    return count_by(monthly, ROUTE_DAY, "n_days")
+
+
+def months_within_reach(months: DataFrame, route_days: DataFrame) -> DataFrame:
+    """The :func:`route_months` that hold some days and the seven observed ones on either side."""
+    month = F.trunc("flight_date", "month")
+    spans = route_days.groupBy(*ROUTE).agg(F.min(month).alias("first"), F.max(month).alias("last"))
+    later = along_route().rowsBetween(1, Window.unboundedFollowing)
+    earlier = along_route().rowsBetween(Window.unboundedPreceding, -1)
+    n_between = F.coalesce(
+        F.sum(F.expr("if(flight_date < first, n_days, NULL)")).over(later),
+        F.sum(F.expr("if(flight_date > last, n_days, NULL)")).over(earlier),
+        F.lit(0),
+    )
+    counted = months.join(spans, list(ROUTE)).withColumn("n_between", n_between)
+    return counted.where(F.col("n_between") < LONG_WINDOW).select(*ROUTE_DAY)
+
+
 def add_arrival_features(flights: DataFrame, history: DataFrame) -> DataFrame:
     """Add how late flights from the destination arrived, on the day and before; 0 if none came.
 

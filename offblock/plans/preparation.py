@@ -21,7 +21,7 @@ from offblock.operators.features import (
     feature_rows,
     flight_totals,
 )
-from offblock.operators.keyed import attach_or_zero, sum_by
+from offblock.operators.keyed import attach_or_zero, last_by, sum_by
 from offblock.operators.records import labelled, training_rows
 from offblock.plans.ingestion import merge_hours
 from offblock.plans.inputs import (
@@ -40,6 +40,7 @@ MANIFEST = "manifest"
 SETTINGS = "study"
 DROPPED_ROWS = "dropped_rows"
 ROUTE_HISTORY = "route_history"
+ROUTE_MONTHS = "route_months"
 AIRPORT_DAYS = "airport_days"
 DEPARTURE_SLOTS = "departure_slots"
 DESTINATION_COUNTS = "destination_counts"
@@ -169,11 +170,18 @@ def hourly_slots(departures: DataFrame, airports: DataFrame) -> DataFrame:
     return sum_by(weather.departure_slots(departures, airports), weather.SLOT_KEY)
 
 
+def note_route_months(output: OutputFolder, parts: set[str]) -> None:
+    """Record the routes in newly written history, so that an update knows where to look."""
+    months = history.route_months(output.read(ROUTE_HISTORY, parts))
+    fullest = partial(last_by, keys=history.ROUTE_DAY, order=["n_days"])
+    output.merge(ROUTE_MONTHS, months, output.by_bucket("airport"), fullest)
+
+
 def write_route_history(output: OutputFolder, arrivals: DataFrame) -> None:
     """Store a first route history, with the sums that later arrivals can be added to."""
     days = history.route_day_totals(arrivals).withColumn("added_in", F.lit(output.version + 1))
     days = history.add_trailing_history(days.withColumn("revised_in", F.col("added_in")))
-    output.append(ROUTE_HISTORY, days, airport_part(output))
+    note_route_months(output, output.append(ROUTE_HISTORY, days, airport_part(output)))
 
 
 def write_feature_tables(

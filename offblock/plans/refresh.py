@@ -29,11 +29,13 @@ from offblock.plans.preparation import (
     FLIGHT_TOTALS,
     FLIGHTS,
     ROUTE_HISTORY,
+    ROUTE_MONTHS,
     SETTINGS,
     FeatureTables,
     airport_part,
     flight_part,
     hourly_slots,
+    note_route_months,
     settings_of,
     write_feature_tables,
     write_route_history,
@@ -56,9 +58,10 @@ def _merge_arrivals(output: OutputFolder, arrivals: DataFrame) -> DataFrame:
     delivered = history.route_day_totals(arrivals).withColumn("added_in", update)
     delivered = stored(delivered.withColumn("revised_in", update))
 
-    # A route's neighbouring observed days may lie in any month of its bucket.
-    buckets = partitions_of(delivered, output.by_bucket("airport"))
-    parts = [p for p in output.parts(ROUTE_HISTORY) if (p.partition("_")[2] or "0") in buckets]
+    if ROUTE_MONTHS not in output:
+        note_route_months(output, output.parts(ROUTE_HISTORY))
+    months = output.read(ROUTE_MONTHS, partitions_of(delivered, output.by_bucket("airport")))
+    parts = partitions_of(history.months_within_reach(months, delivered), airport_part(output))
     routes = delivered.select(*history.ROUTE).distinct()
     known = output.read(ROUTE_HISTORY, parts).join(routes, list(history.ROUTE), "left_semi")
     days = (
@@ -79,7 +82,7 @@ def _merge_arrivals(output: OutputFolder, arrivals: DataFrame) -> DataFrame:
         .where(F.col("revised_in") == update)
     )
     newest = partial(last_by, keys=history.ROUTE_DAY, order=["revised_in"])
-    output.merge(ROUTE_HISTORY, changed, airport_part(output), newest)
+    note_route_months(output, output.merge(ROUTE_HISTORY, changed, airport_part(output), newest))
     return changed
 
 

@@ -1,10 +1,12 @@
 """Refreshes and the study continue correctly after a stop, and redo no more than they must."""
 
+from datetime import date
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
+from offblock.operators.history import months_within_reach, route_months
 from offblock.plans import refresh, study
 from offblock.plans.inputs import read_inputs, read_records
 from offblock.plans.preparation import FLIGHTS, FeatureTables, prepared_tables
@@ -15,6 +17,7 @@ from tests.helpers import (
     SMALL_BOOSTED,
     assert_matches_sql,
     assert_same_rows,
+    frame,
     run_sql,
     stopping_before_publish,
     write_tables,
@@ -53,6 +56,17 @@ def test_a_late_arrival_repairs_the_next_seven_observed_days_and_no_others(spark
     assert sorted(path[-4:-2] for path in stored_folders() & before) == ["01", "10", "11", "12"]
 
 
+def test_an_update_looks_only_as_far_as_seven_observed_days(spark):
+    def route_days(days):
+        rows = [("AAA", "X1", date(2024, month, day)) for month, day in days]
+        return frame(spark, "airport string, origin_airport string, flight_date date", rows)
+
+    n_days = {1: 9, 2: 1, 4: 6, 6: 2, 7: 7, 8: 1}
+    months = route_months(route_days((m, day + 1) for m, n in n_days.items() for day in range(n)))
+    needed = months_within_reach(months, route_days([(6, 15)])).collect()
+    assert sorted(row.flight_date.month for row in needed) == [2, 4, 6, 7]
+
+
 def test_each_kind_of_late_row_reaches_the_stored_features(spark, tmp_path):
     line = "2025 06 01 08 215 0 10000 0 0 0 0 0"
     deliveries = [
