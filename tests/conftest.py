@@ -26,6 +26,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # Tests run thousands of tiny jobs, on which the optimizing JIT never pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.codegen.cache.maxEntries": "5000",
+            # They also write thousands of tiny files, which need no checksums, marks or jobs.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+            "spark.offblock.buckets": "2",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

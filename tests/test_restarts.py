@@ -97,7 +97,8 @@ def test_each_kind_of_late_row_reaches_the_stored_features(spark, tmp_path):
         refresh.update_feature_tables(inputs, output_dir, "other", Study(delay_threshold_min=5))
 
 
-def test_one_late_row_rewrites_only_its_own_partitions_of_prepared_tables(spark, tmp_path):
+def test_one_late_row_rewrites_only_its_own_prepared_partitions(spark, configure, tmp_path):
+    configure({"spark.offblock.buckets": "4"})
     codes = [f"A{number:02d}" for number in range(12)]
     airports = [{"airport": code, "station": code, "time_zone": "UTC"} for code in codes]
     days = [(code, month, day) for code in codes for month in (5, 6, 7) for day in range(1, 21)]
