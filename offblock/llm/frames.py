@@ -15,6 +15,9 @@ _LAST_ID = 2**63 - 1
 # Spark's increasing ids hold the partition above these bits and the row's number in them.
 _ROW_BITS = 33
 
+# A broadcast bitmap has at most so many words of 64 bits.
+_BITMAP_WORDS = 2**20
+
 
 def doc_key() -> Column:
     """What identifies and ranks a document, also where ids are null or repeated."""
@@ -59,6 +62,20 @@ def with_findings(
     return joined.withColumns(columns(F.col(found))).drop(key, found)
 
 
+def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is in ``wanted``, and few others, without a shuffle of ``rows``.
+
+    Put before a join, it keeps wide rows that cannot match out of the shuffle. Only a bitmap of
+    bounded size is broadcast; the more keys it holds, the more other rows pass.
+    """
+    word, bits, spot = _unused_name(), _unused_name(), F.xxhash64(key)
+    place = F.pmod(F.shiftright(spot, 6), F.lit(_BITMAP_WORDS)).alias(word)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), spot.bitwiseAND(63).cast("int"))
+    bitmap = F.broadcast(wanted.groupBy(place).agg(F.bit_or(bit).alias(bits)))
+    marked = rows.select("*", place).join(bitmap, word)
+    return marked.where(F.col(bits).bitwiseAND(bit) != 0).drop(word, bits)
+
+
 def repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs more than once. Reads ``rows`` twice.
 

@@ -81,6 +81,8 @@ def _own_block() -> Column:
 def _verified(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The components of the labels, after the texts of each ``meeting`` have been compared."""
     key = texts.schema["doc"].dataType.simpleString()
+    seats = stored(seats)
+    texts = frames.screened(texts, seats, "doc")
     meetings = seats.join(texts, "doc").select("meeting", "label", "text").groupBy("meeting")
 
     def verify(meeting: pa.Table) -> pa.Table:
@@ -140,7 +142,8 @@ def _labels(docs: DataFrame, likeness: Likeness) -> DataFrame:
     bucketed = originals.select("doc", "load", F.explode("buckets").alias("bucket"))
     shared = frames.with_earliest(stored(frames.repeated(bucketed, ["bucket"])), ["bucket"], "doc")
     members = stored(shared.selectExpr("earliest AS group", "doc", "load").distinct())
-    texts = keyed.drop("doc_id").join(members.select("doc").distinct(), "doc", "left_semi")
+    texts = frames.screened(keyed.drop("doc_id"), members, "doc")
+    texts = texts.join(members.select("doc").distinct(), "doc", "left_semi")
     texts = stored(texts.dropDuplicates(["doc"]))
 
     first = _verified(_seats_beside_earliest(members, likeness), texts, likeness)
