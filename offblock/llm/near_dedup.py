@@ -118,7 +118,8 @@ def _seats_across_classes(members: DataFrame, likeness: Likeness) -> DataFrame:
     sides = sides.groupBy("group").agg(F.collect_list(F.struct("side", "n_blocks")).alias("sides"))
     blocks = "xxhash64(side, block), xxhash64(facing.side, facing_block)"
     return (
-        members.join(classes.drop("load").join(sides, "group"), ["group", "label"])
+        attach(members, attach(classes.drop("load"), sides, ["group"]), ["group", "label"])
+        .where("sides IS NOT NULL")
         .withColumn("n_blocks", F.expr("filter(sides, own -> own.side <=> side)[0].n_blocks"))
         .withColumn("block", _own_block())
         .withColumn("facing", F.explode("sides"))
