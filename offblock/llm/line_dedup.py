@@ -38,11 +38,10 @@ def _line_ids(docs: DataFrame) -> DataFrame:
 def _stretches(docs: DataFrame) -> DataFrame:
     """One row per stretch: ``place``, line ids as ``symbols``, their digest and line ``sizes``."""
     in_doc = Window.partitionBy("doc").orderBy("number")
-    lines = F.sort_array(F.collect_list(F.struct("number", "line_id", "n_chars")))
+    lines = F.sort_array(F.collect_set(F.struct("number", "line_id", "n_chars")))
     return (
         frames.repeated(stored(_line_ids(docs)), ["line_id"])
-        .distinct()
-        .withColumn("stretch", F.col("number") - F.row_number().over(in_doc))
+        .withColumn("stretch", F.col("number") - F.dense_rank().over(in_doc))
         .groupBy("doc", "stretch")
         .agg(F.min("number").alias("number"), lines.alias("lines"))
         .select(
