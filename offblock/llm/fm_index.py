@@ -81,7 +81,8 @@ class FMIndex:
             for level, bits in enumerate(self._levels):
                 rows = bits.descend(rows, symbols >> level & 1)
             low[live], high[live] = rows * (symbols >> len(self._levels) == 0)
-        found, positions = arrays.owners_of(high - low), self._locate(arrays.ranges(low, high - low))
+        found = arrays.owners_of(high - low)
+        positions = self._locate(arrays.ranges(low, high - low))
         # The transform is cyclic, but a phrase may not run on from the end to the beginning.
         is_inside = positions + lengths[found] <= self._size
         return found[is_inside], positions[is_inside]

@@ -64,7 +64,8 @@ def _runs(originals: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
         ahead = f"slice(sizes, {offset} + 1, {max(min_chars, 1)})"
         step = f"if(s.chars < {min_chars}, struct(s.n + 1 AS n, s.chars + size AS chars), s)"
         finish = f"if(s.chars >= {min_chars}, greatest(s.n, {min_lines}), size(sizes) + 1)"
-        return f"aggregate({ahead}, struct(0 AS n, 0L AS chars), (s, size) -> {step}, s -> {finish})"
+        start = "struct(0 AS n, 0L AS chars)"
+        return f"aggregate({ahead}, {start}, (s, size) -> {step}, s -> {finish})"
 
     return (
         originals.selectExpr("*", "explode(sequence(0, size(sizes) - 1)) AS offset")
@@ -112,8 +113,9 @@ def _with_intervals(runs: DataFrame) -> DataFrame:
 
 
 def later_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 20) -> DataFrame:
-    """The maximal runs to delete: ``doc``, and ``first`` and ``after`` among its non-blank lines."""
-    is_large = f"size(sizes) >= {min_lines} AND aggregate(sizes, 0L, (a, b) -> a + b) >= {min_chars}"
+    """The maximal runs to delete: ``doc``, ``first`` and ``after``, counting non-blank lines."""
+    n_chars = "aggregate(sizes, 0L, (total, size) -> total + size)"
+    is_large = f"size(sizes) >= {min_lines} AND {n_chars} >= {min_chars}"
     stretches = stored(_stretches(docs).where(is_large))
     content = [F.first(name).alias(name) for name in ("symbols", "sizes")]
     originals = stored(stretches.groupBy("sequence").agg(F.min("place").alias("place"), *content))

@@ -21,6 +21,7 @@ from offblock.llm.projection_forest import Forest
 from offblock.runtime import small_table, stored
 
 _MATCHES = "query_id long, vec_id long, score double"
+_RESULT = "query_id long, rank int, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ class _Vectors:
         self.units = self.matrix / self.norms[:, None]
 
     def rerank(self, queries: "_Vectors", candidates: Iterator[np.ndarray], k: int) -> pa.Table:
-        """The ``k`` best of each query's candidates by exact cosine, without the query's own row."""
+        """The ``k`` best of each query's candidates by exact cosine, without its own row."""
         found = []
         for query, rows in enumerate(candidates):
             rows = rows[self.ids[rows] != queries.ids[query]]
@@ -62,7 +63,8 @@ class _Vectors:
             scores = products / (self.norms[rows] * queries.norms[query])
             best = _at_least_kth(scores, k)
             best = best[np.lexsort((self.ids[rows[best]], -scores[best]))[:k]]
-            found.append((np.full(len(best), queries.ids[query]), self.ids[rows[best]], scores[best]))
+            query_ids = np.full(len(best), queries.ids[query])
+            found.append((query_ids, self.ids[rows[best]], scores[best]))
         return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
 
 
@@ -155,7 +157,7 @@ def nearest_neighbours(
     queries = stored(_usable(queries).where(fits))
     n_queries = queries.count()
     if not n_queries:
-        return small_table(rows.sparkSession, [], "query_id long, rank int, vec_id long, score double")
+        return small_table(rows.sparkSession, [], _RESULT)
 
     # Ties go to the smaller id, so only the first copies of a vector can be in any result.
     copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))

@@ -133,7 +133,7 @@ def _updated(swept: DataFrame, capacity: int) -> DataFrame:
 
 
 def best_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
-    """``piece_id``, ``sequence_id`` and ``offset`` for rows of a unique ``piece_id`` and ``length``.
+    """The ``sequence_id`` and ``offset`` of each unique ``piece_id``, given its ``length``.
 
     Ties go to the smaller id. The only values collected are counts by size, at most two for
     each length up to ``capacity``. A length that is null or outside 1 to ``capacity`` is an error.
@@ -192,7 +192,7 @@ def pack_documents(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its token ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its token ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         packed.groupBy("sequence_id")

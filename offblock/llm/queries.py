@@ -118,7 +118,7 @@ def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its class of near duplicates, and whether an earlier one stands for it."""
+    """Every document with its class of near duplicates, and whether it is a later member."""
     return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
 
 

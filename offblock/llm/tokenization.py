@@ -102,7 +102,8 @@ def _word_starts(definition: dict) -> np.ndarray | None:
     is_plain = (
         definition["normalizer"] is None
         and definition["model"].get("type") == "BPE"
-        and not any(map(definition["model"].get, ("continuing_subword_prefix", "end_of_word_suffix")))
+        and not definition["model"].get("continuing_subword_prefix")
+        and not definition["model"].get("end_of_word_suffix")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]

@@ -95,7 +95,9 @@ def _logistic(scores: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -scores))
 
 
-def _fit_calibration(summaries: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _fit_calibration(
+    summaries: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
     def objective(factors: np.ndarray) -> tuple[float, np.ndarray]:
         scores = summaries @ factors
         loss = weights @ (np.logaddexp(0, scores) - is_toxic * scores) + 0.05 * factors @ factors

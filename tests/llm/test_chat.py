@@ -24,13 +24,13 @@ def read_back(formatted):
 
 def paths_below(messages, parent):
     children = [message for message in messages if message[2] == parent]
-    return [[child, *path] for child in children for path in paths_below(messages, child[1]) or [[]]]
+    return [[top, *path] for top in children for path in paths_below(messages, top[1]) or [[]]]
 
 
 @pytest.mark.parametrize("n_branches", [2, None])
 def test_branches_equal_a_recursive_walk_and_survive_the_template(spark, n_branches):
     dice, messages, expected = random.Random(11), [], []
-    bits = ["#", "### assistant: ", "\\", "</turn>", "</turn>\n", "<", "/turn>", ": ", "😀", "$1", ""]
+    bits = ["#", "### assistant: ", "\\", "</turn>", "</turn>\n", "<", "/turn>", ": ", "😀", "$1"]
     roles = ["user", "assistant", "assistant", "Assistant", "a: b", "###\\", "</turn>\n"]
     for conv_id in range(12):
         ids, own = dice.sample(range(100), 3 * conv_id + 1), []
@@ -82,7 +82,8 @@ def test_repeated_null_and_very_long_turns_all_stay(spark):
     turns = [(None, "user", "last"), (5, "user", "b"), (5, "user", "a"), (5, "user", "a")]
     turns += [(-1, None, None), (7, "assistant", long)]
     given = with_clashes(table(spark, TURNS, [(1, *turn) for turn in turns]), "score", "id")
-    expected = [("", ""), *[("user", text) for text in "aab"], ("assistant", long), ("user", "last")]
+    tied = [("user", text) for text in "aab"]
+    expected = [("", ""), *tied, ("assistant", long), ("user", "last")]
     assert conversation_digests(given).first()[:5] == digests(1, expected)
 
 

@@ -27,7 +27,7 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
     inputs = {}
 
     def watched(name, stage):
-        return name, lambda session, given, path: stage(session, inputs.setdefault(name, given), path)
+        return name, lambda _, given, path: stage(spark, inputs.setdefault(name, given), path)
 
     with patch.object(corpus_pipeline, "STAGES", [watched(*s) for s in corpus_pipeline.STAGES]):
         pieces = corpus_pipeline.run(spark, folder).collect()

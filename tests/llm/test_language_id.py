@@ -50,17 +50,16 @@ def textbook_cross_entropy(training, text):
 def test_cross_entropies_equal_the_textbook_recursion(spark, model):
     texts = [" (Mist) in Älm, qq", "a", prose("new", 9, ALPHABETS["east"]), "our rum"]
     rows = identify_language(documents(spark, texts), model).orderBy("doc_id").collect()
+    known = {lang: [row[1] for row in TRAINING + ODD_ROWS * 2 if lang in row] for lang in ALPHABETS}
     for text, row in zip(texts, rows):
-        bits, lang = min(
-            (textbook_cross_entropy([r[1] for r in TRAINING + ODD_ROWS * 2 if lang in r], text), lang)
-            for lang in ALPHABETS
-        )
+        bits, lang = min((textbook_cross_entropy(known[lang], text), lang) for lang in known)
         assert (row.cross_entropy, row.best_lang) == (pytest.approx(bits), lang)
 
 
 def test_unseen_texts_are_named_and_an_unknown_language_is_rejected(spark, model):
     alphabets = ALPHABETS | {"und": "aeixyzqw"}
-    rows = [(n, prose(-n, n, alphabets[lang]), lang) for n in range(8, 200, 8) for lang in alphabets]
+    lengths = range(8, 200, 8)
+    rows = [(n, prose(-n, n, alphabets[lang]), lang) for n in lengths for lang in alphabets]
     found = identify_language(table(spark, DOCUMENTS, rows), model).collect()
     assert all(row.language == row.lang and row.best_lang in ALPHABETS for row in found)
 

@@ -16,7 +16,7 @@ from tests.llm.corpora import DOCUMENTS, documents, plan_of, prose, table, with_
 def test_suffixes_and_common_prefixes_equal_a_plain_sort(spark):
     dice = random.Random(3)
     sequences = [dice.choices([1, 2, 3], [6, 3, 1], k=dice.randint(0, 25)) for _ in range(30)]
-    sequences += [[1] * 21, sequences[0], sequences[1][3:], [1, 2] * 9]
+    sequences += [[1] * 70, sequences[0], sequences[1][3:], [1, 2] * 19, [2, 1] * 30]
     suffixes = sorted((s[i:], n, i) for n, s in enumerate(sequences) for i in range(len(s)))
     expected = [
         (sequence, offset, position, len(os.path.commonprefix([suffix, above[0]])))
@@ -51,7 +51,7 @@ def test_deletions_equal_brute_force(spark, min_lines, min_chars):
     dice = random.Random(4)
     lines = ["}", "é😀", " é😀\r", "four", "", " ", "of eight", "a line of over twelve", "x", "y"]
     texts = ["\n".join(dice.choices(lines, k=dice.randint(0, 14))) for _ in range(50)]
-    texts += [texts[5], texts[5], f"new\n{texts[6]}\nnewer", "z\n" * 16]
+    texts += [texts[5], texts[5], f"new\n{texts[6]}\nnewer", "z\n" * 40]
     cleaned = remove_repeated_lines(documents(spark, texts), min_lines, min_chars)
     got = [row.text for row in cleaned.orderBy("doc_id").collect()]
     assert got == brute_force(texts, min_lines, min_chars)

@@ -40,7 +40,8 @@ def classes_of(n_nodes, links):
 
 def brute_force(texts):
     bags = [shingles(text) for text in texts]
-    pairs = ((a, b) for a, b in combinations(range(len(bags)), 2) if bags[a].keys() & bags[b].keys())
+    pairs = combinations(range(len(bags)), 2)
+    pairs = [(a, b) for a, b in pairs if bags[a].keys() & bags[b].keys()]
     links = [(a, b) for a, b in pairs if similarity(bags[a], bags[b]) >= 0.8 - 1e-9]
     return classes_of(len(texts), links)
 

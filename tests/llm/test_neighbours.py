@@ -52,7 +52,7 @@ def test_recall_beyond_the_samples_with_a_third_of_all_rows_equal(spark):
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(0, [1, 0]), (3, [0, 1]), (2, [0, 2]), (2, [0, 2]), (4, [-3, 4]), (None, [1, 0])]
     odd = None, [], [0, 0], [1, None], [1, math.nan], [1, math.inf], [1, 0, 0]
-    vectors = with_clashes(table(spark, VECTORS, rows + list(enumerate(odd, 10))), "score", "leaves")
+    vectors = with_clashes(table(spark, VECTORS, [*rows, *enumerate(odd, 10)]), "score", "leaves")
     found = nearest_neighbours(vectors, vectors.where("vec_id = 0 OR vec_id >= 10"))
     assert sorted(found.collect()) == [(0, 1, 2, 0.0), (0, 2, 3, 0.0), (0, 3, 4, -0.6)]
 

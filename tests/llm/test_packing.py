@@ -23,6 +23,7 @@ ENCODERS = {name: TextEncoder.named(name) for name in FILES}
 PLAIN = {name: Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{name}") for name in FILES}
 PIECES = "piece_id long, length long"
 AWKWARD = [*"    \n\n\t\r\0\x1f\x85\xa0 　'sa1.é€中😀", "<|endoftext|>", "the", "'ll"]
+TEXTS = st.none() | st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join)
 
 
 def plain_ids(text, name=FILES[0]):
@@ -31,7 +32,7 @@ def plain_ids(text, name=FILES[0]):
 
 @pytest.mark.parametrize("name", FILES)
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_ids_equal_those_of_the_plain_tokenizer(name, texts):
     encoded = ENCODERS[name].encode(pa.array(["ignored", *texts], pa.string())[1:])
     assert encoded.to_pylist() == [plain_ids(text, name) for text in texts]

@@ -70,7 +70,8 @@ def test_an_empty_table_and_impossible_units(spark):
 
 
 def test_the_report_flags_every_later_copy_of_fifty_words(spark, medium_dir):
-    report = {row.doc_id: row for row in texts_without_repeated_passages(spark, medium_dir).collect()}
+    rows = texts_without_repeated_passages(spark, medium_dir).collect()
+    report = {row.doc_id: row for row in rows}
     first_seen = {25: {}, 50: {}}
     for doc in sorted(spark.read.parquet(f"{medium_dir}/documents.parquet").collect()):
         words, repeats = words_of(doc.text.lower()), dict.fromkeys(first_seen, False)

@@ -6,7 +6,7 @@ from collections import Counter
 from offblock.llm.token_counts import TokenRollup, count_tokens
 from offblock.llm.tokenization import TextEncoder
 from tests.helpers import stopping_before_publish
-from tests.llm.corpora import DOCUMENTS, documents, prose, table, with_clashes
+from tests.llm.corpora import documents, prose, table, with_clashes
 from tests.llm.test_packing import FILES, plain_ids
 
 KEYS = "doc_id long, tokenizer string"
@@ -56,7 +56,8 @@ def test_a_batch_counts_once_however_often_it_is_stopped_or_sent(spark, tmp_path
 
 
 def test_odd_texts_are_counted_whole_by_each_tokenizer(spark):
-    texts, encoders = [None, "", "Two words", prose("long", 50_000)], [*map(TextEncoder.named, FILES)]
+    texts = [None, "", "Two words", prose("long", 50_000)]
+    encoders = [TextEncoder.named(name) for name in FILES]
     docs = with_clashes(documents(spark, texts), "tokenizer", "n_tokens", "counts")
     counts = count_tokens(docs, encoders).select("doc_id", "tokenizer", "n_tokens")
     assert sorted(counts.collect()) == [
@@ -69,6 +70,6 @@ def test_odd_texts_are_counted_whole_by_each_tokenizer(spark):
 def test_empty_batches(spark, tmp_path):
     rollup = TokenRollup(spark, str(tmp_path))
     assert totals(rollup) == {}
-    assert rollup.commit("no rows", count_tokens(table(spark, DOCUMENTS, []), [TextEncoder.named()]))
+    assert rollup.commit("no rows", count_tokens(documents(spark, []), [TextEncoder.named()]))
     assert rollup.commit("no tables")
     assert totals(rollup) == {}
