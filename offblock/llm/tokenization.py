@@ -3,12 +3,13 @@
 import hashlib
 import json
 import os
+import re
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from offblock.llm import arrays
@@ -22,6 +23,15 @@ _WORDS_PER_CALL = 256
 # The bytes with which white space can begin in UTF-8.
 _WHITE_SPACE_LEADS = [*range(_SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3]
 
+# How byte-level BPE splits a text, and the characters that stand for unprintable bytes in it.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_UNPRINTABLE = dict(enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD], start=0x100))
+
+# Left to the tokenizer itself: scripts whose letters differ between Unicode versions, and texts
+# long enough to exhaust the pattern matcher of tiktoken.
+_NEWER_SCRIPTS = r"[^\x00-\u052f]"
+_MOST_QUICK_CHARS = 20_000
+
 
 class TextEncoder:
     """A tokenizer that travels to the tasks with its definition, so they need no file.
@@ -33,7 +43,10 @@ class TextEncoder:
         self._definition = Path(path).read_text(encoding="utf-8")
         digest = hashlib.sha256(self._definition.encode()).hexdigest()
         self.version = f"{Path(path).stem}@{digest[:8]}"
-        self._starts_word = _word_starts(json.loads(self._definition))
+        definition = json.loads(self._definition)
+        self._starts_word = _word_starts(definition)
+        added = [re.escape(token["content"]) for token in definition["added_tokens"]]
+        self._unusual = re.compile("|".join([_NEWER_SCRIPTS, *added]))
 
     @classmethod
     def named(cls, name: str = "byte_bpe_50k.json", folder: str | None = None) -> "TextEncoder":
@@ -49,17 +62,28 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _ranks(self) -> dict[bytes, int]:
+        tokens = self._tokenizer.get_vocab().items()
+        return {token.translate(_UNPRINTABLE).encode("latin-1"): rank for token, rank in tokens}
+
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            self.version, pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
+        )
+
     @cached_property
     def _token_bytes(self) -> np.ndarray:
-        vocabulary = self._tokenizer.get_vocab()
-        sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        sizes = np.zeros(max(self._ranks.values()) + 1, np.int32)
+        sizes[list(self._ranks.values())] = list(map(len, self._ranks))
         return sizes
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         """The ids of each text."""
         if self._starts_word is None:
-            return self._encode_each(pc.fill_null(texts, ""))
+            ids = [self._ids(text or "") for text in texts.to_pylist()]
+            return pa.array(ids, pa.large_list(pa.int32()))
         content, text_bounds = arrays.utf8_of(texts)
         is_cut = self._is_word_start(content)
         is_cut[text_bounds] = True
@@ -75,10 +99,15 @@ class TextEncoder:
         is_start[spaces] = self._starts_word[content[spaces + 1]]
         return is_start
 
-    def _encode_each(self, texts: pa.Array) -> pa.LargeListArray:
-        encode = self._tokenizer.encode_batch_fast
-        ids = (encode([text], add_special_tokens=False)[0].ids for text in texts.to_pylist())
-        return pa.array([np.array(row, np.int32) for row in ids], pa.large_list(pa.int32()))
+    def _ids(self, text: str) -> np.ndarray:
+        [encoded] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, np.int32)
+
+    def _quick_ids(self, text: str) -> np.ndarray:
+        """The same for plain byte-level BPE, whose merges tiktoken applies much faster."""
+        if len(text) > _MOST_QUICK_CHARS or self._unusual.search(text):
+            return self._ids(text)
+        return self._merger.encode_to_numpy(text).view(np.int32)
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Encode many words per call, and divide the ids by the bytes that they stand for."""
@@ -87,11 +116,17 @@ class TextEncoder:
         begins_call[:-1] |= np.diff(bounds) == 1
         begins_call[::_WORDS_PER_CALL] = True
         calls = arrays.distinct_strings(content, bounds[begins_call]).dictionary_decode()
-        ids = self._encode_each(calls).flatten()
-        token_bounds = arrays.bounds_of(self._token_bytes[ids.to_numpy()])
+        ids = np.concatenate([self._quick_ids(call) for call in ["", *calls.to_pylist()]])
+        token_bounds = arrays.bounds_of(self._token_bytes[ids])
         return pa.LargeListArray.from_arrays(np.searchsorted(token_bounds, bounds), ids)
 
 
+def _numbers_tokens_by_merge(model: dict) -> bool:
+    """Whether the ids after those of the 256 bytes are the results of the merges, in order."""
+    merged = ("".join(merge).replace(" ", "") for merge in model["merges"])
+    return all(model["vocab"][token] == rank for rank, token in enumerate(merged, start=256))
+
+
 def _word_starts(definition: dict) -> np.ndarray | None:
     """The bytes that make a space before them start a new token, if the tokenizer has such.
 
@@ -109,6 +144,7 @@ def _word_starts(definition: dict) -> np.ndarray | None:
         and not splitter["add_prefix_space"]
         and all(token["content"].isascii() and " " not in token["content"] for token in added)
         and not any(token["lstrip"] or token["rstrip"] for token in added)
+        and _numbers_tokens_by_merge(definition["model"])
     )
     excluded = [*_WHITE_SPACE_LEADS, *[ord(token["content"][0]) for token in added]]
     return ~np.isin(np.arange(256), excluded) if is_plain else None

@@ -38,6 +38,12 @@ def test_ids_equal_those_of_the_plain_tokenizer(name, texts):
     assert encoded.to_pylist() == [plain_ids(text, name) for text in texts]
 
 
+def test_every_letter_of_the_older_scripts_and_very_long_runs_encode_alike():
+    texts = [f"a{char}b {char}{char} 1{char}'s\n{char}  {char}." for char in map(chr, range(0x600))]
+    texts += ["a" * 200_000, " " * 1_200_000 + "x", "\n" * 19_000 + "x"]
+    assert ENCODERS[FILES[0]].encode(pa.array(texts)).to_pylist() == list(map(plain_ids, texts))
+
+
 def sequential_best_fit(lengths, capacity):
     gaps = []
     for length in sorted(lengths, reverse=True):
