@@ -59,27 +59,24 @@ def _runs(originals: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     Listed are, from each line, the shortest such run and those that would be too small without
     that line. Any larger run is a union of these, and there are at most two per line in all.
     """
-
-    def fewest_lines(offset: str) -> str:
-        ahead = f"slice(sizes, {offset} + 1, {max(min_chars, 1)})"
-        step = f"if(s.chars < {min_chars}, struct(s.n + 1 AS n, s.chars + size AS chars), s)"
-        finish = f"if(s.chars >= {min_chars}, greatest(s.n, {min_lines}), size(sizes) + 1)"
-        start = "struct(0 AS n, 0L AS chars)"
-        return f"aggregate({ahead}, {start}, (s, size) -> {step}, s -> {finish})"
-
+    ahead = f"slice(sizes, i + 1, {max(min_chars, 1)})"
+    start = "struct(0 AS n, 0L AS chars)"
+    step = f"if(s.chars < {min_chars}, struct(s.n + 1 AS n, s.chars + size AS chars), s)"
+    finish = f"if(s.chars >= {min_chars}, greatest(s.n, {min_lines}), NULL)"
+    fewest = f"aggregate({ahead}, {start}, (s, size) -> {step}, s -> {finish})"
+    lengths = "struct(i AS offset, n AS shortest, least(get(fewest, i + 1), n_all - i) AS longest)"
+    # All of this is worked out before the lines become rows, each of which would copy the array.
     return (
-        originals.selectExpr("*", "explode(sequence(0, size(sizes) - 1)) AS offset")
+        originals.withColumn("fewest", F.expr(f"transform(sizes, (own, i) -> {fewest})"))
+        .withColumn("n_all", F.size("sizes"))
+        .selectExpr("sequence", "place", "n_all", f"inline(transform(fewest, (n, i) -> {lengths}))")
+        .where("offset + shortest <= n_all")
         .selectExpr(
             "sequence",
             "offset",
+            "explode(sequence(shortest, greatest(shortest, longest))) AS n_lines",
             "struct(place.doc AS doc, place.number + offset AS number) AS place",
-            f"{fewest_lines('offset')} AS fewest",
-            f"least({fewest_lines('offset + 1')}, size(sizes) - offset) AS most",
-            "size(sizes) - offset AS n_left",
         )
-        .where("fewest <= n_left")
-        .withColumn("n_lines", F.expr("explode(sequence(fewest, greatest(fewest, most)))"))
-        .select("sequence", "offset", "n_lines", "place")
     )
 
 

@@ -76,6 +76,15 @@ def test_odd_rows_and_a_run_at_the_end_of_a_very_long_text(spark):
     ]
 
 
+def test_a_copy_of_very_many_lines_goes_as_one_run(spark):
+    book = "\n".join(map(str, range(60_000)))
+    rows = remove_repeated_lines(documents(spark, [book, f"Preface\n{book}"])).collect()
+    assert sorted((row.doc_id, row.text, row.removed_runs) for row in rows) == [
+        (0, book, []),
+        (1, "Preface", [(1, 60_000)]),
+    ]
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
