@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 
 from offblock.llm import arrays
 
-# The larger a shard, the smaller the share of its words that are new.
-SHARD_BYTES = 32_000_000
+# The larger a shard, the fewer of its words are new; it takes about ten times its size in memory.
+SHARD_BYTES = 12_000_000
 
 _SPACE = ord(" ")
 _WORDS_PER_CALL = 256
