@@ -6,7 +6,9 @@ blocks of bounded size:
 
 1. Each text meets the earliest text that it shares a bucket with. This settles groups of near
    copies of any size at a cost in proportion to them.
-2. In the groups that still span several classes, blocks of different classes meet each other,
+2. In groups of very many classes, such as texts that only quote one passage, a count of the
+   shingles shows which texts have too little in common to be compared at all.
+3. In the groups that still span several classes, blocks of different classes meet each other,
    so that no link within a bucket is lost.
 """
 
@@ -54,6 +56,17 @@ class Likeness:
             found.append(arrays.lists_by_owner(values, owners, len(bags.sizes)))
         return pa.concat_arrays(found)
 
+    def shares(self, texts: pa.Array) -> pa.ListArray:
+        """For each text, every ``shingle`` with its ``share`` of the weight."""
+        return pa.concat_arrays(
+            arrays.lists_by_owner(
+                arrays.structs(shingle=bags.shingles.view(np.int64), share=bags.shares()),
+                arrays.owners_of(bags.sizes),
+                len(bags.sizes),
+            )
+            for bags in probminhash.shingle_bags(texts, self.shingle_words)
+        )
+
     def links(self, meeting: pa.Table) -> pa.Table:
         """Among rows of ``label`` and ``text``, as few links as connect all similar classes."""
         keys = meeting["label"].combine_chunks()
@@ -78,12 +91,15 @@ def _own_block() -> Column:
     return F.pmod(F.xxhash64("doc"), F.col("n_blocks"))
 
 
+def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    rows = stored(rows)
+    return rows.join(frames.screened(texts, rows, "doc"), "doc")
+
+
 def _verified(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The components of the labels, after the texts of each ``meeting`` have been compared."""
     key = texts.schema["doc"].dataType.simpleString()
-    seats = stored(seats)
-    texts = frames.screened(texts, seats, "doc")
-    meetings = seats.join(texts, "doc").select("meeting", "label", "text").groupBy("meeting")
+    meetings = _with_texts(seats, texts).select("meeting", "label", "text").groupBy("meeting")
 
     def verify(meeting: pa.Table) -> pa.Table:
         return likeness.links(meeting)
@@ -105,14 +121,44 @@ def _seats_beside_earliest(members: DataFrame, likeness: Likeness) -> DataFrame:
     return seats.selectExpr("xxhash64(group, block) AS meeting", "doc", "doc AS label")
 
 
+def _thinned_out(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members less those of crowded groups that cannot be linked to another class there.
+
+    If two texts have the parts p and q of their weight on shingles that any other class holds
+    too, their similarity is at most pq / (p + q - pq). One count per shingle gives all p.
+    ``is_aloof`` marks the texts that remain but cannot be linked to each other.
+    """
+    crowded = members.groupBy("group").agg(F.count_distinct("label").alias("n_classes"))
+    crowded = crowded.where(F.col("n_classes") > likeness.block_texts)
+    members = stored(attach(members, crowded, ["group"]))
+    crowd = members.where("n_classes IS NOT NULL")
+
+    shares = arrays.sharded_udf(likeness.shares, "array<struct<shingle: long, share: double>>")
+    bags = _with_texts(crowd.select("doc", "label").distinct(), texts)
+    bags = bags.select("doc", F.xxhash64("label").alias("class"), shares("text").alias("bag"))
+    shingles = stored(bags.select("doc", "class", F.inline("bag")))
+    held = shingles.groupBy("shingle").agg(F.expr("min(class) < max(class) AS is_shared"))
+    shared = attach(shingles.drop("class"), held.where("is_shared"), ["shingle"]).where("is_shared")
+    crowd = stored(attach(crowd, shared.groupBy("doc").agg(F.sum("share").alias("p")), ["doc"]))
+
+    bounded = attach(crowd, crowd.groupBy("group").agg(F.max("p").alias("q")), ["group"])
+    least = f"{likeness.threshold} - 1e-6"
+    hopeful = bounded.where(f"p * q / (p + q - p * q) >= {least}")
+    own = "group", "doc", "load", "label"
+    others = members.where("n_classes IS NULL").selectExpr(*own, "false AS is_aloof")
+    return others.union(hopeful.selectExpr(*own, f"p / (2 - p) < {least} AS is_aloof"))
+
+
 def _seats_across_classes(members: DataFrame, likeness: Likeness) -> DataFrame:
     """Meetings of two blocks each that bring together all of a group's texts of different labels.
 
-    A class that fills a block is a *side* of its own, whose blocks never meet each other. The
-    smaller classes of a group are pooled as the null side.
+    A class that fills a block is a *side* of its own, whose blocks never meet each other. So are
+    all aloof classes together. The other classes of a group are pooled as the null side.
     """
-    classes = members.groupBy("group", "label").agg(F.sum("load").alias("load"))
-    side = F.when(F.col("load") > likeness.block_bytes, F.col("label"))
+    classes = members.groupBy("group", "label").agg(
+        F.sum("load").alias("load"), F.bool_and("is_aloof").alias("all_aloof")
+    )
+    side = F.expr(f"if(all_aloof, 0, if(load > {likeness.block_bytes}, xxhash64(label), NULL))")
     classes = stored(frames.repeated(classes, ["group"]).withColumn("side", side))
     sides = classes.groupBy("group", "side").agg(likeness.n_blocks(F.sum("load")))
     sides = sides.groupBy("group").agg(F.collect_list(F.struct("side", "n_blocks")).alias("sides"))
@@ -149,6 +195,7 @@ def _labels(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
     first = _verified(_seats_beside_earliest(members, likeness), texts, likeness)
     members = stored(to_roots(members.withColumn("label", F.col("doc")), first, "label"))
+    members = stored(_thinned_out(members, texts, likeness))
     second = _verified(_seats_across_classes(members, likeness), texts, likeness)
 
     labels = originals.selectExpr("content", "doc AS label")

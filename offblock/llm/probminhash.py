@@ -26,6 +26,11 @@ class Bags(NamedTuple):
     shingles: np.ndarray
     weights: np.ndarray
 
+    def shares(self) -> np.ndarray:
+        """Each shingle's part of its text's weight."""
+        owners = arrays.owners_of(self.sizes)
+        return self.weights / np.bincount(owners, self.weights)[owners]
+
 
 def shingle_bags(texts: pa.Array, shingle_words: int) -> Iterator[Bags]:
     """The bags of the texts, shard by shard. A text of fewer words is one shingle."""
@@ -88,8 +93,7 @@ def merge_similar(bags: Bags, labels: np.ndarray, threshold: float) -> np.ndarra
     group of near copies costs one pass, and each outsider one more. No bag may be empty.
     """
     threshold -= 1e-9
-    starts = arrays.bounds_of(bags.sizes)[:-1]
-    shares = bags.weights / np.repeat(np.add.reduceat(bags.weights, starts), bags.sizes)
+    starts, shares = arrays.bounds_of(bags.sizes)[:-1], bags.shares()
     _, codes, n_holders = np.unique(bags.shingles, return_inverse=True, return_counts=True)
     # The similarity is at most the share that a bag has in common with all others together.
     may_link = np.add.reduceat(shares * (n_holders[codes] > 1), starts) >= threshold

@@ -3,12 +3,13 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from offblock.llm import probminhash
+from offblock.llm import near_dedup, probminhash
 from offblock.llm.components import connected_components
 from offblock.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_classes
 from offblock.llm.queries import near_duplicates
@@ -96,6 +97,16 @@ def test_classes_equal_all_pairs_whatever_the_block_size(spark, likeness):
     assert found == [(n, label, n != label) for n, label in enumerate(expected)]
 
 
+def test_texts_that_only_quote_one_passage_are_compared_at_most_once_per_band(spark):
+    texts = [f"{prose('quoted', 170)} {prose(n, 30)}" for n in range(1500)]
+    texts.append(f"{texts[700]} and more")
+    with patch.object(near_dedup, "_verified", side_effect=near_dedup._verified) as verify:
+        classes = near_duplicate_classes(documents(spark, texts))
+    assert classes.where("is_duplicate").collect() == [(1500, 700, True)]
+    seats = Counter(row.doc.id for row in verify.call_args.args[0].collect())
+    assert max(seats[n] for n in range(1500) if n != 700) <= Likeness().n_bands
+
+
 def test_odd_rows(spark):
     long, tail = prose("long", 400_000), prose("tail", 400_000)
     rows = [(1, None), (2, ""), (3, "?"), (4, "?"), (5, "!"), (6, "Few words"), (6, "Few words")]
