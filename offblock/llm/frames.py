@@ -65,8 +65,8 @@ def with_findings(
 def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """All rows whose key is in ``wanted``, and few others, without a shuffle of ``rows``.
 
-    Put before a join, it keeps wide rows that cannot match out of the shuffle. Only a bitmap of
-    bounded size is broadcast; the more keys it holds, the more other rows pass.
+    Before an inner join, it keeps wide rows that cannot match out of the shuffle. Only a bitmap
+    of bounded size is broadcast; the more keys it holds, the more other rows pass.
     """
     word, bits, spot = _unused_name(), _unused_name(), F.xxhash64(key)
     place = F.pmod(F.shiftright(spot, 6), F.lit(_BITMAP_WORDS)).alias(word)

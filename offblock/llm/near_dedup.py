@@ -93,7 +93,7 @@ def _own_block() -> Column:
 
 def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
     rows = stored(rows)
-    return rows.join(frames.screened(texts, rows, "doc"), "doc")
+    return rows.join(frames.screened(texts, rows, "doc").dropDuplicates(["doc"]), "doc")
 
 
 def _verified(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -189,9 +189,7 @@ def _labels(docs: DataFrame, likeness: Likeness) -> DataFrame:
     bucketed = originals.select("doc", "load", F.explode("buckets").alias("bucket"))
     shared = frames.with_earliest(stored(frames.repeated(bucketed, ["bucket"])), ["bucket"], "doc")
     members = stored(shared.selectExpr("earliest AS group", "doc", "load").distinct())
-    texts = frames.screened(keyed.drop("doc_id"), members, "doc")
-    texts = texts.join(members.select("doc").distinct(), "doc", "left_semi")
-    texts = stored(texts.dropDuplicates(["doc"]))
+    texts = stored(frames.screened(keyed.drop("doc_id"), members, "doc"))
 
     first = _verified(_seats_beside_earliest(members, likeness), texts, likeness)
     members = stored(to_roots(members.withColumn("label", F.col("doc")), first, "label"))
