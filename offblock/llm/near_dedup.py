@@ -125,8 +125,8 @@ def _thinned_out(members: DataFrame, texts: DataFrame, likeness: Likeness) -> Da
     """The members less those of crowded groups that cannot be linked to another class there.
 
     If two texts have the parts p and q of their weight on shingles that any other class holds
-    too, their similarity is at most pq / (p + q - pq). One count per shingle gives all p.
-    ``is_aloof`` marks the texts that remain but cannot be linked to each other.
+    too, their similarity is at most pq / (p + q - pq). One count per shingle gives all p. A text
+    leaves if it fails even with q = 1, and ``is_aloof`` if it fails with all of its own kind.
     """
     crowded = members.groupBy("group").agg(F.count_distinct("label").alias("n_classes"))
     crowded = crowded.where(F.col("n_classes") > likeness.block_texts)
@@ -139,14 +139,13 @@ def _thinned_out(members: DataFrame, texts: DataFrame, likeness: Likeness) -> Da
     shingles = stored(bags.select("doc", "class", F.inline("bag")))
     held = shingles.groupBy("shingle").agg(F.expr("min(class) < max(class) AS is_shared"))
     shared = attach(shingles.drop("class"), held.where("is_shared"), ["shingle"]).where("is_shared")
-    crowd = stored(attach(crowd, shared.groupBy("doc").agg(F.sum("share").alias("p")), ["doc"]))
-
-    bounded = attach(crowd, crowd.groupBy("group").agg(F.max("p").alias("q")), ["group"])
     least = f"{likeness.threshold} - 1e-6"
-    hopeful = bounded.where(f"p * q / (p + q - p * q) >= {least}")
-    own = "group", "doc", "load", "label"
-    others = members.where("n_classes IS NULL").selectExpr(*own, "false AS is_aloof")
-    return others.union(hopeful.selectExpr(*own, f"p / (2 - p) < {least} AS is_aloof"))
+    return (
+        attach(members, shared.groupBy("doc").agg(F.sum("share").alias("p")), ["doc"])
+        .withColumn("p", F.expr("if(n_classes IS NULL, 1, p)"))
+        .where(f"p >= {least}")
+        .selectExpr("group", "doc", "load", "label", f"p / (2 - p) < {least} AS is_aloof")
+    )
 
 
 def _seats_across_classes(members: DataFrame, likeness: Likeness) -> DataFrame:
@@ -159,9 +158,14 @@ def _seats_across_classes(members: DataFrame, likeness: Likeness) -> DataFrame:
         F.sum("load").alias("load"), F.bool_and("is_aloof").alias("all_aloof")
     )
     side = F.expr(f"if(all_aloof, 0, if(load > {likeness.block_bytes}, xxhash64(label), NULL))")
-    classes = stored(frames.repeated(classes, ["group"]).withColumn("side", side))
-    sides = classes.groupBy("group", "side").agg(likeness.n_blocks(F.sum("load")))
-    sides = sides.groupBy("group").agg(F.collect_list(F.struct("side", "n_blocks")).alias("sides"))
+    classes = stored(classes.withColumn("side", side))
+    sides = (
+        classes.groupBy("group", "side")
+        .agg(likeness.n_blocks(F.sum("load")), F.count("*").alias("n"))
+        .groupBy("group")
+        .agg(F.collect_list(F.struct("side", "n_blocks")).alias("sides"), F.sum("n").alias("n"))
+        .where("n > 1")
+    )
     blocks = "xxhash64(side, block), xxhash64(facing.side, facing_block)"
     return (
         attach(members, attach(classes.drop("load"), sides, ["group"]), ["group", "label"])
@@ -192,7 +196,7 @@ def _labels(docs: DataFrame, likeness: Likeness) -> DataFrame:
     texts = stored(frames.screened(keyed.drop("doc_id"), members, "doc"))
 
     first = _verified(_seats_beside_earliest(members, likeness), texts, likeness)
-    members = stored(to_roots(members.withColumn("label", F.col("doc")), first, "label"))
+    members = to_roots(members.withColumn("label", F.col("doc")), first, "label")
     members = stored(_thinned_out(members, texts, likeness))
     second = _verified(_seats_across_classes(members, likeness), texts, likeness)
 
