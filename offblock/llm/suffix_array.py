@@ -12,41 +12,39 @@ from offblock.llm.frames import numbered, ranked
 from offblock.operators.keyed import attach
 from offblock.runtime import stored
 
+# So many symbols are ranked directly, which saves the first doublings.
+_FIRST_REACH = 8
+
 
 def _ranked_suffixes(sequences: DataFrame) -> DataFrame:
-    """One row per suffix, with its final ``rank`` and the ``ranks`` of 2, 4, 8, ... symbols.
+    """One row per suffix, with its final ``rank`` and the ``ranks`` of 8, 16, 32, ... symbols.
 
-    Only distinct pairs of ranks are sorted, so a frequent prefix is one row of each sort.
+    Only distinct prefixes are sorted, so a frequent one is a single row of each sort.
     """
     along = Window.partitionBy("sequence").orderBy("offset")
     longest = sequences.agg(F.max(F.size("symbols"))).first()[0] or 0
-    suffixes = sequences.select(
-        "sequence", "symbols", F.posexplode("symbols").alias("offset", "symbol")
-    ).selectExpr(
-        "sequence",
-        "offset",
-        "symbol",
-        "get(symbols, offset - 1) AS symbol_before",
-        "symbol AS rank",
-        "cast(array() AS array<long>) AS ranks",
-    )
-    reach, n_ranks = 1, 0
+    each = f"""struct(
+        i AS offset, symbol, get(symbols, i - 1) AS symbol_before,
+        slice(symbols, i + 1, {_FIRST_REACH}) AS prefix, cast(array() AS array<long>) AS ranks)"""
+    spread_out = f"inline(transform(symbols, (symbol, i) -> {each}))"
+    suffixes = sequences.selectExpr("sequence", spread_out)
+    reach, n_ranks = _FIRST_REACH, 0
     while True:
-        halves = F.struct(F.col("rank").alias("head"), F.lead("rank", reach).over(along))
-        paired = stored(suffixes.withColumn("halves", halves).drop("rank"))
-        names = ranked(paired.select("halves").distinct(), ["halves"], "rank")
-        suffixes = attach(paired, names, ["halves"]).drop("halves")
+        names = ranked(suffixes.select("prefix").distinct(), ["prefix"], "rank")
+        suffixes = attach(suffixes, names, ["prefix"]).drop("prefix")
         suffixes = suffixes.withColumn("ranks", F.array_append("ranks", F.col("rank")))
-        reach, n_before, n_ranks = 2 * reach, n_ranks, names.count()
+        n_before, n_ranks = n_ranks, names.count()
         # Once a doubling tells no more suffixes apart, no later one will.
         if reach >= longest or n_ranks == n_before:
             return suffixes
+        halves = F.struct("rank", F.lead("rank", reach).over(along))
+        suffixes, reach = stored(suffixes.withColumn("prefix", halves).drop("rank")), 2 * reach
 
 
 def _with_prefix(pairs: DataFrame, sequences: DataFrame, side: str) -> DataFrame:
-    """Add ``<side>_prefix``, the first ``bound`` symbols of one suffix of each pair."""
+    """Add ``<side>_prefix``, one suffix of each pair up to ``bound`` symbols, if not null."""
     joined = pairs.join(sequences, F.col(f"{side}.sequence") == F.col("sequence"))
-    prefix = F.expr(f"slice(symbols, {side}.offset + 1, least(bound, size(symbols)))")
+    prefix = F.expr(f"slice(symbols, {side}.offset + 1, int(least(bound, size(symbols))))")
     return joined.select(*pairs.columns, prefix.alias(f"{side}_prefix"))
 
 
@@ -65,11 +63,12 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
 
     # The first doubling that told two suffixes apart bounds their common prefix.
     n_equal = "size(filter(zip_with(own.ranks, above.ranks, (a, b) -> a = b), equal -> equal))"
-    bound = f"int(shiftleft(2, if({n_equal} = size(own.ranks), 29, least({n_equal}, 29))))"
+    bound = f"shiftleft({_FIRST_REACH}L, nullif({n_equal}, size(own.ranks)))"
     pairs = (
         suffixes.select("position", details.alias("own"))
         .join(above, "position")
-        .where("own.symbol = above.symbol AND (own.symbol_before = above.symbol_before) IS NOT TRUE")
+        .where("own.symbol = above.symbol")
+        .where("(own.symbol_before = above.symbol_before) IS NOT TRUE")
         .withColumn("bound", F.expr(bound))
     )
     agreement = "zip_with(own_prefix, above_prefix, (a, b) -> a <=> b)"
