@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 1_500_000
 
 # The increment and the multipliers of the SplitMix64 generator.
 STRIDE = np.uint64(0x9E3779B97F4A7C15)
@@ -103,7 +103,10 @@ def sharded_udf(
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = shards(columns[0], most_bytes)
-        return pa.concat_arrays([function(*[c[part] for c in columns]) for part in parts])
+        result = pa.concat_arrays([function(*[c[part] for c in columns]) for part in parts])
+        # The worker lives on through later stages, which need the memory themselves.
+        pa.default_memory_pool().release_unused()
+        return result
 
     # Otherwise the optimizer runs the function once for a filter and again for the result.
     return F.arrow_udf(apply, result_type).asNondeterministic()

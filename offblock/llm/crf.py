@@ -9,6 +9,7 @@ import math
 from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ _SUFFIXES = range(4, 6)
 # Scores beyond this are certainty anyway, and their products must stay finite.
 _MOST_SCORE = 100.0
 
+# Messages are passed through whole texts of about so many words together at a time.
+_WORDS_AT_ONCE = 200_000
+
 
 def word_features(words: Words) -> Iterator[pa.Array]:
     """For each template, the feature of every vocabulary word: itself, a prefix or a suffix."""
@@ -106,6 +110,12 @@ def _continues(words: Words) -> np.ndarray:
     return np.diff(words.owners, append=-1) == 0
 
 
+def _portions(words: Words) -> list[slice]:
+    marks = np.arange(0, len(words.codes), _WORDS_AT_ONCE)
+    edges = np.union1d(words.bounds[np.searchsorted(words.bounds, marks)], words.bounds[-1:])
+    return [slice(start, end) for start, end in pairwise(edges)]
+
+
 @dataclass(frozen=True)
 class SpanTagger:
     """Per template the known ``features`` and their ``weights``, with a 0 for all others last."""
@@ -120,8 +130,11 @@ class SpanTagger:
         scores = np.full(len(words.vocabulary), self.bias)
         for values, known, weights in zip(word_features(words), self.features, self.weights):
             scores += weights[pc.fill_null(pc.index_in(values, known), -1).to_numpy()]
-        _, odds = forward_backward(scores[words.codes], self.coupling, _continues(words))
-        return odds / (1 + odds)
+        marginals, continues = np.empty(len(words.codes)), _continues(words)
+        for part in _portions(words):
+            _, odds = forward_backward(scores[words.codes[part]], self.coupling, continues[part])
+            marginals[part] = odds / (1 + odds)
+        return marginals
 
 
 def fit_tagger(words: Words, is_inside: np.ndarray, penalty: float = 0.1) -> SpanTagger:
@@ -140,21 +153,21 @@ def fit_tagger(words: Words, is_inside: np.ndarray, penalty: float = 0.1) -> Spa
     holders, slots, n_codes = np.concatenate(holders), np.concatenate(slots), len(words.vocabulary)
     n_pairs = np.count_nonzero(is_inside & np.roll(is_inside, -1) & continues)
 
-    def per_weight(per_word: np.ndarray, of_coupling: float) -> np.ndarray:
-        per_code = np.bincount(words.codes, per_word, n_codes)
-        sums = np.bincount(slots, per_code[holders], bounds[-1]).astype(float)
-        sums[:2] = per_word.sum(), of_coupling
-        return sums
-
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         bias, coupling = weights[:2]
-        scores = (bias + np.bincount(holders, weights[slots], n_codes))[words.codes]
+        scores = bias + np.bincount(holders, weights[slots], n_codes)
         scores = np.clip(scores, -_MOST_SCORE, _MOST_SCORE)
-        forward, odds = forward_backward(scores, coupling, continues)
-        marginals, bonded = odds / (1 + odds), forward * math.exp(min(coupling, _MOST_SCORE))
-        both_inside = (np.roll(marginals, -1) * bonded / (1 + bonded))[continues].sum()
-        loss = np.log1p(forward).sum() - scores[is_inside].sum() - coupling * n_pairs
-        gradient = per_weight(marginals - is_inside, both_inside - n_pairs)
+        # The gradient is what the model expects to be inside, less what is.
+        loss, surplus, surplus_pairs = -coupling * n_pairs, np.zeros(n_codes), -n_pairs
+        for part in _portions(words):
+            codes, tags, bonds = words.codes[part], is_inside[part], continues[part]
+            forward, odds = forward_backward(scores[codes], coupling, bonds)
+            marginals, bonded = odds / (1 + odds), forward * math.exp(min(coupling, _MOST_SCORE))
+            loss += np.log1p(forward).sum() - scores[codes[tags]].sum()
+            surplus += np.bincount(codes, marginals - tags, n_codes)
+            surplus_pairs += (np.roll(marginals, -1) * bonded / (1 + bonded))[bonds].sum()
+        gradient = np.bincount(slots, surplus[holders], bounds[-1]).astype(float)
+        gradient[:2] = surplus.sum(), surplus_pairs
         return loss + penalty / 2 * weights @ weights, gradient + penalty * weights
 
     start = np.zeros(bounds[-1])

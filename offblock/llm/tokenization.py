@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from offblock.llm import arrays
 
 # The larger a shard, the fewer of its words are new; it takes about ten times its size in memory.
-SHARD_BYTES = 12_000_000
+SHARD_BYTES = 8_000_000
 
 _SPACE = ord(" ")
 _WORDS_PER_CALL = 256
@@ -45,8 +45,9 @@ class TextEncoder:
         self.version = f"{Path(path).stem}@{digest[:8]}"
         definition = json.loads(self._definition)
         self._starts_word = _word_starts(definition)
-        added = [re.escape(token["content"]) for token in definition["added_tokens"]]
-        self._unusual = re.compile("|".join([_NEWER_SCRIPTS, *added]))
+        added = {token["content"]: token["id"] for token in definition["added_tokens"]}
+        self._unusual = re.compile("|".join([_NEWER_SCRIPTS, *map(re.escape, added)]))
+        self._vocabulary = {} if self._starts_word is None else definition["model"]["vocab"] | added
 
     @classmethod
     def named(cls, name: str = "byte_bpe_50k.json", folder: str | None = None) -> "TextEncoder":
@@ -64,7 +65,7 @@ class TextEncoder:
 
     @cached_property
     def _ranks(self) -> dict[bytes, int]:
-        tokens = self._tokenizer.get_vocab().items()
+        tokens = self._vocabulary.items()
         return {token.translate(_UNPRINTABLE).encode("latin-1"): rank for token, rank in tokens}
 
     @cached_property

@@ -48,11 +48,11 @@ def _words_with_cues(words: Words, is_toxic: np.ndarray) -> np.ndarray:
     needed = math.log(len(words.vocabulary)) + 1
 
     def evidence(features: np.ndarray, owners: np.ndarray, n_features: int) -> np.ndarray:
-        pairs, uses = np.unique(features.astype(np.int64) * n_docs + owners, return_counts=True)
-        features, owners = np.divmod(pairs, n_docs)
-        uses = np.minimum(uses, _USES_PER_DOCUMENT)
-        in_toxic = np.bincount(features, uses * is_toxic[owners], n_features)
-        in_clean = np.bincount(features, uses * ~is_toxic[owners], n_features)
+        in_toxic, in_clean = np.zeros((2, n_features))
+        for totals, is_own in ((in_toxic, is_toxic[owners]), (in_clean, ~is_toxic[owners])):
+            pairs = features[is_own].astype(np.int64) * n_docs + owners[is_own]
+            pairs, uses = np.unique(pairs, return_counts=True)
+            totals += np.bincount(pairs // n_docs, np.minimum(uses, _USES_PER_DOCUMENT), n_features)
         return _evidence(in_toxic, in_clean, toxic_share) * (in_toxic > _USES_PER_DOCUMENT)
 
     candidates = []
@@ -73,6 +73,8 @@ def _word_labels(words: Words, is_toxic: np.ndarray, spans: pa.ListArray) -> np.
     """Whether each word is toxic: by its document's marked spans, or by cues if there are none."""
     is_unmarked = is_toxic & spans.is_null().to_numpy(zero_copy_only=False)
     by_cue = _words_with_cues(words, is_toxic) & is_unmarked[words.owners]
+    if not len(spans.flatten()):
+        return by_cue
 
     apart = pc.list_parent_indices(spans).to_numpy().astype(np.int64) << 32
     opens, closes = (np.sort(apart + edge.to_numpy()) for edge in spans.flatten().flatten())
@@ -177,6 +179,7 @@ def fit_toxicity_model(
     n_alike = np.where(is_toxic, is_toxic.sum(), (~is_toxic).sum())
     weights = np.where(is_toxic, toxic_share, 1 - toxic_share) * len(is_toxic) / n_alike
     summaries = _summaries(words, tagger.marginals(words))
+    pa.default_memory_pool().release_unused()
     return ToxicityModel(tagger, _fit_calibration(summaries, is_toxic, weights))
 
 
