@@ -4,11 +4,14 @@ A turn is written as ``### <role>: <text></turn>`` and a line break. Inside role
 backslash is put before every backslash, before a ``#`` that follows another, and before the
 slash of ``</turn>``; inside roles also before a colon. So no content can pose as a marker, and
 dropping each escaping backslash restores it.
+
+The trees are walked on ids and digests alone. Texts are read again only for the chosen branches.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offblock.llm.frames import digest
 from offblock.operators.keyed import last_by
 from offblock.runtime import stored
 
@@ -16,6 +19,9 @@ _OPEN, _AFTER_ROLE, _CLOSE = "### ", ": ", "</turn>\n"
 _SPECIAL = r"\\|(?<=#)#|(?<=<)/(?=turn>)"
 _TURN = r"(?s)### ((?:[^\\:]++|\\.)*+): (.*?)</turn>\n"
 
+# Ties between turns go by this much of their texts, and then by a digest of the whole.
+_SORTED_CHARS = 32
+
 
 def _escaped(content: str, special: str) -> Column:
     return F.regexp_replace(F.coalesce(content, F.lit("")), special, r"\\$0")
@@ -30,16 +36,10 @@ def _node(message_id: str) -> Column:
     return F.struct("conv_id", F.col(message_id).alias("id"))
 
 
-def thread_turns(turns: DataFrame) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that each answer the last.
-
-    Every row stays. Equal turns are ordered by role and text, and null turns come last.
-    """
-    order = [F.asc_nulls_last(name) for name in ("turn", "role")]
-    in_order = Window.partitionBy("conv_id").orderBy(*order, "text")
-    numbered = turns.select("conv_id", F.row_number().over(in_order).alias("id"), "role", "text")
-    links = "id AS message_id", "nullif(id - 1, 0) AS parent_id"
-    return numbered.selectExpr("conv_id", *links, "role", "text", "double(NULL) AS score")
+def _content() -> Column:
+    """What stands for a message's role and text within its conversation."""
+    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    return digest(F.struct("conv_id", role, text)).alias("content")
 
 
 def _root_to_leaf_paths(nodes: DataFrame) -> DataFrame:
@@ -69,49 +69,31 @@ def _root_to_leaf_paths(nodes: DataFrame) -> DataFrame:
     return paths.join(jumps.select(F.col("node").alias("leaf")), "leaf", "left_anti")
 
 
-def _ranked_branches(paths: DataFrame, nodes: DataFrame) -> DataFrame:
+def _ranked_branches(paths: DataFrame) -> DataFrame:
     order = F.desc_nulls_last("score"), F.desc("n_turns"), "leaf"
     return (
-        paths.join(nodes.select("node", "score"), "node")
-        .groupBy("leaf")
+        paths.groupBy("leaf")
         .agg(F.round(F.avg("score"), 9).alias("score"), F.count("*").alias("n_turns"))
         .withColumn("conv_id", F.col("leaf.conv_id"))
         .withColumn("branch", F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)))
     )
 
 
-def format_reply_trees(
-    messages: DataFrame, n_branches: int | None = 1, loss_role: str = "assistant"
+def _formatted(
+    nodes: DataFrame, texts: DataFrame, n_branches: int | None, loss_role: str
 ) -> DataFrame:
-    """The ``n_branches`` best root-to-leaf paths of each conversation, or all, as formatted text.
-
-    ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``;
-    other columns are ignored. Branches rank by the mean of their scores, then the longer and the
-    one with the smaller leaf id first. The result has ``conv_id``, ``branch`` (from 1),
-    ``leaf_id``, ``score``, ``n_turns``, ``formatted``, and ``loss_spans``, the ``start`` and
-    ``end`` in it of each text by ``loss_role``.
-
-    A null role or text is empty, and a null or NaN score does not count. A message whose parent
-    is null or unknown is a root. One without an id is left out, and so is a path that reaches
-    no root. Of rows with the same ids, the best-scored one stands. Null is a conversation id
-    like any other.
-    """
-    keyed = messages.where("message_id IS NOT NULL").select(
-        _node("message_id").alias("node"),
-        _node("parent_id").alias("parent"),
-        F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score"),
-        "role",
-        "text",
-    )
-    nodes = stored(last_by(keyed, ["node"], ["score"]))
-    paths = _root_to_leaf_paths(nodes)
-    branches = _ranked_branches(paths, nodes)
+    """Choose among the paths through ``nodes``, and write them out with the rows of ``texts``."""
+    nodes = stored(nodes)
+    paths = _root_to_leaf_paths(nodes).join(nodes.drop("parent"), "node")
+    paths = stored(paths.drop("node"))
+    branches = _ranked_branches(paths)
     if n_branches is not None:
         branches = branches.where(F.col("branch") <= n_branches)
 
     head = F.concat(F.lit(_OPEN), _escaped("role", f"{_SPECIAL}|:"), F.lit(_AFTER_ROLE))
-    turns = nodes.withColumn("body", _escaped("text", _SPECIAL)).select(
-        "node",
+    distinct = texts.select(_content(), "role", "text").dropDuplicates(["content"])
+    turns = distinct.withColumn("body", _escaped("text", _SPECIAL)).select(
+        "content",
         F.concat(head, "body", F.lit(_CLOSE)).alias("written"),
         F.when(F.col("role") == loss_role, F.length("body")).alias("n_masked"),
     )
@@ -119,8 +101,9 @@ def format_reply_trees(
     span = F.struct((F.col("end") - F.col("n_masked")).alias("start"), "end")
     written = F.sort_array(F.collect_list(F.struct("end", "written")))["written"]
     return (
-        paths.join(branches, "leaf")
-        .join(turns, "node")
+        paths.drop("score")
+        .join(branches, "leaf")
+        .join(turns, "content")
         .withColumn("end", F.sum(F.length("written")).over(from_root) - len(_CLOSE))
         .groupBy("conv_id", "branch", "leaf", "score", "n_turns")
         .agg(
@@ -132,6 +115,48 @@ def format_reply_trees(
     )
 
 
+def format_reply_trees(
+    messages: DataFrame, n_branches: int | None = 1, loss_role: str = "assistant"
+) -> DataFrame:
+    """The ``n_branches`` best root-to-leaf paths of each conversation, or all, as formatted text.
+
+    ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``;
+    other columns are ignored. Branches rank by the mean of their scores, then the longer and the
+    one with the smaller leaf id first. The result has ``conv_id``, ``branch`` (from 1),
+    ``leaf_id``, ``score``, ``n_turns``, ``formatted``, and ``loss_spans``, the ``start`` and
+    ``end`` in it of each text by ``loss_role``.
+
+    A null role or text is empty, and a null or NaN score does not count. A message whose parent
+    is null or unknown is a root. One without an id is left out, and so is a path that reaches
+    no root. Of rows with the same ids, the best-scored one stands. Null is a conversation id
+    like any other. Texts of any length are written whole.
+    """
+    nodes = messages.where("message_id IS NOT NULL").select(
+        _node("message_id").alias("node"),
+        _node("parent_id").alias("parent"),
+        F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score"),
+        _content(),
+    )
+    return _formatted(last_by(nodes, ["node"], ["score"]), messages, n_branches, loss_role)
+
+
+def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> DataFrame:
+    """:func:`format_reply_trees` for rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    Every row stays, as the reply to the one before. Null turns come last, and equal turns are
+    ordered by role and then by how their texts begin.
+    """
+    opening = F.left("text", F.lit(_SORTED_CHARS)).alias("opening")
+    order = [*map(F.asc_nulls_last, ("turn", "role")), "opening", "content"]
+    nodes = (
+        turns.select("conv_id", "turn", "role", opening, _content())
+        .withColumn("id", F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)))
+        .withColumn("before", F.col("id") - 1)
+        .select(_node("id").alias("node"), _node("before").alias("parent"), "content")
+    )
+    return _formatted(nodes.withColumn("score", F.lit(None).cast("double")), turns, 1, loss_role)
+
+
 def parse_turns(formatted: Column) -> Column:
     """The turns of a formatted conversation, as structs of the original ``role`` and ``text``."""
     roles, texts = (F.regexp_extract_all(formatted, F.lit(_TURN), group) for group in (1, 2))

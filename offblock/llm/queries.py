@@ -125,7 +125,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the loss mask as read back from the output."""
     formatted = F.col("formatted")
-    read_back = chat.format_reply_trees(chat.thread_turns(turns)).select(
+    read_back = chat.format_conversations(turns).select(
         "conv_id",
         chat.parse_turns(formatted).alias("turns"),
         F.array_join(chat.masked_texts(formatted, F.col("loss_spans")), "").alias("masked"),
