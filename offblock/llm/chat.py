@@ -5,14 +5,17 @@ backslash is put before every backslash, before a ``#`` that follows another, an
 slash of ``</turn>``; inside roles also before a colon. So no content can pose as a marker, and
 dropping each escaping backslash restores it.
 
-The trees are walked on ids and digests alone. Texts are read again only for the chosen branches.
+Every path is ranked as one row of totals. Only the chosen ones are spelled out turn by turn and
+meet their texts, so a deep tree with many leaves costs no more than its messages.
 """
 
+import codecs
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.llm.frames import digest
-from offblock.operators.keyed import last_by
+from offblock.operators.keyed import attach, last_by
 from offblock.runtime import stored
 
 _OPEN, _AFTER_ROLE, _CLOSE = "### ", ": ", "</turn>\n"
@@ -24,7 +27,7 @@ _SORTED_CHARS = 32
 
 
 def _escaped(content: str, special: str) -> Column:
-    return F.regexp_replace(F.coalesce(content, F.lit("")), special, r"\\$0")
+    return F.regexp_replace(F.coalesce(F.make_valid_utf8(content), F.lit("")), special, r"\\$0")
 
 
 def _unescaped(content: Column) -> Column:
@@ -42,53 +45,64 @@ def _content() -> Column:
     return digest(F.struct("conv_id", role, text)).alias("content")
 
 
-def _root_to_leaf_paths(nodes: DataFrame) -> DataFrame:
-    """One row per ``leaf`` and ``node`` on its path, with the node's ``height`` above the leaf.
+def _paths_to_roots(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The totals of each ``node``'s path, and its ``ancestor`` 1, 2, 4, ... messages above.
 
-    Each self-join doubles how far a jump reaches, so the depth costs only its logarithm.
+    Each self-join doubles how far a walk reaches, so the depth costs only its logarithm.
     """
     largest = nodes.groupBy("node.conv_id").count().agg(F.max("count")).first()[0] or 0
-    known = nodes.select(F.col("node").alias("ancestor"))
-    jumps = nodes.select("node", F.col("parent").alias("ancestor"))
-    jumps = stored(jumps.join(known, "ancestor", "left_semi"))
-    answered = jumps.select(F.col("ancestor").alias("node")).distinct()
-    leaves = nodes.join(answered, "node", "left_anti")
-    paths = stored(leaves.selectExpr("node AS leaf", "node", "0L AS height"))
-
-    reach = 1
-    while reach < largest and not jumps.isEmpty():
-        # A jump is extended just like a path, so one join serves both; only paths have a height.
-        walks = jumps.selectExpr("node AS leaf", "ancestor AS node", "NULL AS height")
-        further = paths.unionByName(walks).join(jumps, "node")
-        further = further.selectExpr("leaf", "ancestor AS node", f"height + {reach} AS height")
-        further = stored(further)
-        paths = paths.unionByName(further.where("height IS NOT NULL"))
-        jumps = further.where("height IS NULL").selectExpr("leaf AS node", "node AS ancestor")
-        reach *= 2
-    # Whoever can still jump further than any conversation is long goes in a circle.
-    return paths.join(jumps.select(F.col("node").alias("leaf")), "leaf", "left_anti")
-
-
-def _ranked_branches(paths: DataFrame) -> DataFrame:
+    known = nodes.selectExpr("node AS parent", "node AS ancestor")
+    totals = {"n_turns": "1L", "n_scored": "bigint(score IS NOT NULL)", "total": "nvl(score, 0)"}
+    own = [f"{value} AS {name}" for name, value in totals.items()]
+    joined = [f"{name} + above.{name} AS {name}" for name in totals]
+    walks = stored(attach(nodes, known, ["parent"]).selectExpr("node", "ancestor", *own))
+
+    finished, jumps = walks.where("ancestor IS NULL"), []
+    climbing = walks.where("ancestor IS NOT NULL")
+    # A walk that still climbs when it is longer than any conversation goes in a circle.
+    while 2 ** len(jumps) < largest and not climbing.isEmpty():
+        jumps.append(climbing.select("node", "ancestor"))
+        onwards = F.col("node").alias("ancestor"), F.struct("ancestor", *totals).alias("above")
+        walks = climbing.join(finished.unionByName(climbing).select(*onwards), "ancestor")
+        walks = stored(walks.selectExpr("node", "above.ancestor", *joined))
+        finished = finished.unionByName(walks.where("ancestor IS NULL"))
+        climbing = walks.where("ancestor IS NOT NULL")
+    return finished, jumps
+
+
+def _ranked_branches(paths: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The paths that end in a ``leaf``, with their mean ``score`` and their rank as ``branch``."""
     order = F.desc_nulls_last("score"), F.desc("n_turns"), "leaf"
+    score = "round(try_divide(total, n_scored), 9) AS score"
     return (
-        paths.groupBy("leaf")
-        .agg(F.round(F.avg("score"), 9).alias("score"), F.count("*").alias("n_turns"))
-        .withColumn("conv_id", F.col("leaf.conv_id"))
+        paths.join(nodes.selectExpr("parent AS node").distinct(), "node", "left_anti")
+        .selectExpr("node.conv_id", "node AS leaf", score, "n_turns")
         .withColumn("branch", F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)))
     )
 
 
+def _spelled_out(branches: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """One row per ``leaf`` and ``node`` on its path, with the node's ``height`` above the leaf."""
+    paths = branches.selectExpr("leaf", "leaf AS node", "0L AS height")
+    for level in reversed(range(len(jumps))):
+        both = f"stack(2, node, height, ancestor, height + {2**level}) AS (node, height)"
+        paths = attach(paths, jumps[level], ["node"]).selectExpr("leaf", both)
+        paths = paths.where("node IS NOT NULL")
+    return paths
+
+
 def _formatted(
     nodes: DataFrame, texts: DataFrame, n_branches: int | None, loss_role: str
 ) -> DataFrame:
     """Choose among the paths through ``nodes``, and write them out with the rows of ``texts``."""
     nodes = stored(nodes)
-    paths = _root_to_leaf_paths(nodes).join(nodes.drop("parent"), "node")
-    paths = stored(paths.drop("node"))
-    branches = _ranked_branches(paths)
+    paths, jumps = _paths_to_roots(nodes)
+    branches = _ranked_branches(paths, nodes)
     if n_branches is not None:
         branches = branches.where(F.col("branch") <= n_branches)
+    branches = stored(branches)
+    chosen = _spelled_out(branches, jumps).join(nodes, "node")
+    chosen = stored(chosen.select("leaf", "height", "content"))
 
     head = F.concat(F.lit(_OPEN), _escaped("role", f"{_SPECIAL}|:"), F.lit(_AFTER_ROLE))
     distinct = texts.select(_content(), "role", "text").dropDuplicates(["content"])
@@ -101,17 +115,16 @@ def _formatted(
     span = F.struct((F.col("end") - F.col("n_masked")).alias("start"), "end")
     written = F.sort_array(F.collect_list(F.struct("end", "written")))["written"]
     return (
-        paths.drop("score")
-        .join(branches, "leaf")
-        .join(turns, "content")
+        chosen.join(turns, "content")
         .withColumn("end", F.sum(F.length("written")).over(from_root) - len(_CLOSE))
-        .groupBy("conv_id", "branch", "leaf", "score", "n_turns")
+        .groupBy("leaf")
         .agg(
             F.array_join(written, "").alias("formatted"),
             F.sort_array(F.collect_list(F.when(F.col("n_masked") >= 0, span))).alias("loss_spans"),
         )
-        .withColumn("leaf", F.col("leaf.id"))
-        .withColumnRenamed("leaf", "leaf_id")
+        .join(branches, "leaf")
+        .withColumn("leaf_id", F.col("leaf.id"))
+        .select("conv_id", "branch", "leaf_id", "score", "n_turns", "formatted", "loss_spans")
     )
 
 
@@ -168,8 +181,16 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def masked_texts(formatted: Column, loss_spans: Column) -> Column:
-    """The original texts under the loss mask, in order."""
-    return F.transform(
-        loss_spans,
-        lambda span: _unescaped(formatted.substr(span["start"] + 1, span["end"] - span["start"])),
-    )
+    """The original texts under the loss mask, in order.
+
+    They are cut from UTF-32, where finding an offset takes no pass over all the text before it.
+    """
+
+    def cut(wide: Column, span: Column) -> Column:
+        piece = wide.substr(4 * span["start"] + 1, 4 * (span["end"] - span["start"]))
+        # The decoder drops one leading byte order mark, which must not be the text's own.
+        return _unescaped(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32"))
+
+    # Passing through a one-element array encodes the text once instead of once per span.
+    encoded = F.array(F.encode(formatted, "UTF-32"))
+    return F.transform(encoded, lambda wide: F.transform(loss_spans, lambda s: cut(wide, s)))[0]

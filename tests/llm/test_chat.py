@@ -50,6 +50,24 @@ def test_branches_equal_a_recursive_walk_and_survive_the_template(spark, n_branc
         assert row.formatted.count("###") == row.formatted.count("</turn>") == len(path)
 
 
+def test_a_deep_thread_with_a_side_reply_to_every_message(spark):
+    """Its 20,000 paths hold 200 million turns, of which only one path's are to be listed."""
+    depth = 20_000
+    thread = [(1, n, n - 1, "assistant", f"{n} {'é' * 100}", 1.0) for n in range(depth)]
+    asides = [(1, depth + n, n, "user", "aside", 0.0) for n in range(depth - 1)]
+    (row,) = read_back(chat.format_reply_trees(table(spark, MESSAGES, thread + asides)))
+    assert (row.leaf_id, row.n_turns, row.score) == (depth - 1, depth, 1.0)
+    assert row.masked == [message[4] for message in thread]
+
+
+def test_the_mask_keeps_byte_order_marks_and_replaces_invalid_bytes(spark):
+    texts = ["\ufeffa", "\ufffe😀\0", "\ufeff"]
+    turns = table(spark, TURNS, [(1, n, "assistant", text) for n, text in enumerate(texts)])
+    corrupted = spark.sql("SELECT 1L, 3L, 'assistant', string(X'61FF')")
+    (row,) = read_back(chat.format_conversations(turns.union(corrupted)))
+    assert row.masked == [*texts, "a\ufffd"]
+
+
 def test_odd_messages(spark):
     messages = [
         (1, 1, None, "user", "Hi ##", None),
