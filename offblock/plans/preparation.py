@@ -184,6 +184,34 @@ def write_route_history(output: OutputFolder, arrivals: DataFrame) -> None:
     note_route_months(output, output.append(ROUTE_HISTORY, days, airport_part(output)))
 
 
+def _write_departure_lookups(tables: FeatureTables, inputs: Inputs, study: Study) -> DataFrame:
+    """Store the totals, the weather and the airport days, and return the parsed departures."""
+    output, spark = tables.output, tables.output.spark
+
+    def write_slots(departures: DataFrame, study: Study) -> None:
+        if study.use_weather:
+            slots = hourly_slots(departures, inputs.calendar.airports)
+            output.append(DEPARTURE_SLOTS, slots, output.by_bucket("airport"))
+
+    def count_departures() -> DataFrame:
+        departures = inputs.parsed_once().departures
+        counts = [write_slots, tables.add_to_totals, tables.add_to_manifest]
+        side_by_side(spark, lambda count: count(departures, study), counts)
+        return departures
+
+    steps = [count_departures]
+    steps += [partial(merge_hours, output, inputs.hourly_weather)] * study.use_weather
+    departures = side_by_side(spark, operator.call, steps)[0]
+
+    days = history.daily_cancellations(inputs.cancellations)
+    if study.use_weather:
+        slots, hourly = output.read(DEPARTURE_SLOTS), output.read(HOURLY_WEATHER)
+        means = weather.observed_daily_means(slots, hourly, study.weather_offset_hours)
+        days = airport_days(days, means)
+    output.append(AIRPORT_DAYS, days, output.by_bucket("airport"))
+    return departures
+
+
 def write_feature_tables(
     inputs: Inputs, output_dir: str, study: Study = DEFAULT_STUDY, delivery: str | None = None
 ) -> FeatureTables:
@@ -197,25 +225,11 @@ def write_feature_tables(
     output = OutputFolder.replacing(spark, output_dir)
     tables = FeatureTables(output)
     steps = [
-        inputs.parsed_once,
+        partial(_write_departure_lookups, tables, inputs, study),
         partial(write_route_history, output, inputs.arrivals),
         *[partial(output.write, name, getattr(inputs.calendar, name)) for name in CALENDAR_TABLES],
-        *[partial(merge_hours, output, inputs.hourly_weather)] * study.use_weather,
     ]
-    departures = side_by_side(spark, operator.call, steps)[0].departures
-
-    def write_airport_days(departures: DataFrame, study: Study) -> None:
-        days = history.daily_cancellations(inputs.cancellations)
-        if study.use_weather:
-            slots = hourly_slots(departures, tables.calendar.airports)
-            output.append(DEPARTURE_SLOTS, slots, output.by_bucket("airport"))
-            slots, hourly = output.read(DEPARTURE_SLOTS), output.read(HOURLY_WEATHER)
-            means = weather.observed_daily_means(slots, hourly, study.weather_offset_hours)
-            days = airport_days(days, means)
-        output.append(AIRPORT_DAYS, days, output.by_bucket("airport"))
-
-    steps = [write_airport_days, tables.add_to_totals, tables.add_to_manifest]
-    side_by_side(spark, lambda step: step(departures, study), steps)
+    departures = side_by_side(spark, operator.call, steps)[0]
 
     flights = labelled(departures, study).withColumn("added_in", F.lit(output.version + 1))
     tables.write_flights(flights, tables.lookups)

@@ -71,6 +71,7 @@ class OutputFolder:
         self._files: dict[str, str] = content.get("files", {})
         self._taken_in: dict[str, int] = content.get("taken_in", {})
         self._n_buckets: int = content.get("n_buckets", 1) if content else self._buckets_to_use()
+        self._last_read: dict[str, tuple[list[str], DataFrame]] = {}
 
     @classmethod
     def replacing(cls, spark: SparkSession, path: str) -> "OutputFolder":
@@ -121,8 +122,13 @@ class OutputFolder:
         paths = [files.literal_pattern(path) for path in self.table_paths(name, parts)]
         if not paths:
             return small_table(self.spark, [], table["schema"])
-        reader = self.spark.read.format(table["format"]).schema(table["schema"])
-        return reader.options(**_FORMAT_OPTIONS[table["format"]]).load(paths).drop(_PART)
+        # A written folder never changes, so the same folders need not be listed again.
+        listed, rows = self._last_read.get(name, ([], None))
+        if listed != paths:
+            reader = self.spark.read.format(table["format"]).schema(table["schema"])
+            rows = reader.options(**_FORMAT_OPTIONS[table["format"]]).load(paths)
+            self._last_read[name] = paths, rows
+        return rows.drop(_PART)
 
     def write(
         self, name: str, rows: DataFrame, file_format: str = "parquet", part: Column | None = None
