@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.llm.frames import numbered, ranked
-from offblock.operators.keyed import attach
+from offblock.operators.keyed import attach, union_all
 from offblock.runtime import stored
 
 # So many symbols are ranked directly, which saves the first doublings.
@@ -17,28 +17,40 @@ _FIRST_REACH = 8
 
 
 def _ranked_suffixes(sequences: DataFrame) -> DataFrame:
-    """One row per suffix, with its final ``rank`` and the ``ranks`` of 8, 16, 32, ... symbols.
+    """One row per suffix, with the ``ranks`` of its first 8, 16, 32, ... symbols to sort it by.
 
-    Only distinct prefixes are sorted, so a frequent one is a single row of each sort.
+    A suffix is *open*, and gets a further rank, while it ties with another and may go on. A
+    sequence leaves once none of its suffixes is open, so one long repeat does not take the
+    whole corpus through its doublings. Only distinct prefixes are sorted, so a frequent one is
+    a single row of each sort.
     """
     along = Window.partitionBy("sequence").orderBy("offset")
-    longest = sequences.agg(F.max(F.size("symbols"))).first()[0] or 0
+    throughout = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     each = f"""struct(
-        i AS offset, symbol, get(symbols, i - 1) AS symbol_before,
+        i AS offset, size(symbols) - i AS length, symbol, get(symbols, i - 1) AS symbol_before,
         slice(symbols, i + 1, {_FIRST_REACH}) AS prefix, cast(array() AS array<long>) AS ranks)"""
     spread_out = f"inline(transform(symbols, (symbol, i) -> {each}))"
-    suffixes = sequences.selectExpr("sequence", spread_out)
-    reach, n_ranks = _FIRST_REACH, 0
+    suffixes = sequences.selectExpr("sequence", spread_out, "true AS is_open")
+    kept = "sequence", "offset", "length", "symbol", "symbol_before", "ranks"
+    extended = F.expr("if(is_open, array_append(ranks, rank), ranks)")
+    settled, reach, n_ties = [], _FIRST_REACH, 0
     while True:
-        names = ranked(suffixes.select("prefix").distinct(), ["prefix"], "rank")
-        suffixes = attach(suffixes, names, ["prefix"]).drop("prefix")
-        suffixes = suffixes.withColumn("ranks", F.array_append("ranks", F.col("rank")))
-        n_before, n_ranks = n_ranks, names.count()
-        # Once a doubling tells no more suffixes apart, no later one will.
-        if reach >= longest or n_ranks == n_before:
-            return suffixes
-        halves = F.struct("rank", F.lead("rank", reach).over(along))
-        suffixes, reach = stored(suffixes.withColumn("prefix", halves).drop("rank")), 2 * reach
+        prefixes = suffixes.groupBy("prefix").agg(
+            F.bool_or("is_open").alias("was_tied"),
+            F.expr(f"count_if(length >= {reach}) > 1 AS is_tied"),
+        )
+        names = ranked(prefixes, ["prefix"], "rank")
+        suffixes = attach(suffixes, names, ["prefix"]).withColumn("ranks", extended)
+        n_ties_before = n_ties
+        n_parts, n_ties = names.agg(F.count_if("was_tied"), F.count_if("is_tied")).first()
+        # Once a doubling splits no tie, no later one will.
+        if n_ties == 0 or n_parts == n_ties_before:
+            return union_all(rows.select(*kept) for rows in [*settled, suffixes])
+        halves = F.struct("rank", F.lead("rank", reach).over(along)).alias("prefix")
+        stays = F.bool_or("is_tied").over(throughout).alias("stays")
+        doubled = stored(suffixes.select(*kept, halves, stays, F.col("is_tied").alias("is_open")))
+        settled.append(doubled.where("NOT stays"))
+        suffixes, reach = doubled.where("stays"), 2 * reach
 
 
 def _with_prefix(pairs: DataFrame, sequences: DataFrame, side: str) -> DataFrame:
@@ -57,7 +69,9 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
     any type that sorts, but not null. ``sequences`` is read several times.
     """
     sequences = sequences.select("sequence", "symbols")
-    suffixes = numbered(_ranked_suffixes(sequences), ["rank", "sequence", "offset"], "position")
+    # A leading number lets most comparisons of the sort skip the arrays.
+    order = [F.col("ranks")[0], "ranks", "sequence", "offset"]
+    suffixes = numbered(_ranked_suffixes(sequences), order, "position")
     details = F.struct("sequence", "offset", "symbol", "symbol_before", "ranks")
     above = suffixes.select((F.col("position") + 1).alias("position"), details.alias("above"))
 

@@ -10,13 +10,11 @@ from pyspark.sql.readwriter import DataFrameWriter
 from offblock.llm.line_dedup import remove_repeated_lines
 from offblock.llm.queries import texts_without_repeated_lines
 from offblock.llm.suffix_array import suffix_array
+from offblock.operators.keyed import attach
 from tests.llm.corpora import DOCUMENTS, documents, plan_of, prose, table, with_clashes
 
 
-def test_suffixes_and_common_prefixes_equal_a_plain_sort(spark):
-    dice = random.Random(3)
-    sequences = [dice.choices([1, 2, 3], [6, 3, 1], k=dice.randint(0, 25)) for _ in range(30)]
-    sequences += [[1] * 70, sequences[0], sequences[1][3:], [1, 2] * 19, [2, 1] * 30]
+def assert_equal_to_a_plain_sort(spark, sequences):
     suffixes = sorted((s[i:], n, i) for n, s in enumerate(sequences) for i in range(len(s)))
     expected = [
         (sequence, offset, position, len(os.path.commonprefix([suffix, above[0]])))
@@ -28,6 +26,24 @@ def test_suffixes_and_common_prefixes_equal_a_plain_sort(spark):
     assert suffix_array(rows).orderBy("position").collect() == expected
 
 
+def test_suffixes_and_common_prefixes_equal_a_plain_sort(spark):
+    dice = random.Random(3)
+    sequences = [dice.choices([1, 2, 3], [6, 3, 1], k=dice.randint(0, 25)) for _ in range(30)]
+    sequences += [[1] * 70, sequences[0], sequences[1][3:], [1, 2] * 19, [2, 1] * 30]
+    assert_equal_to_a_plain_sort(spark, sequences)
+
+
+def test_only_sequences_with_a_tie_go_through_further_doublings(spark):
+    repeat = list(range(100, 140))
+    ending_with_a_doubling = [repeat[:8], repeat[:16], repeat[:32]]
+    untied = [[n, n + 1, 7] for n in range(500)] + [list(range(1000, 1300)), [*repeat[-3:], 1]]
+    sequences = [[*repeat, 1], [*repeat, 2], *ending_with_a_doubling, *untied]
+    with patch("offblock.llm.suffix_array.attach", side_effect=attach) as joined:
+        assert_equal_to_a_plain_sort(spark, sequences)
+    n_ranked = [call.args[0].count() for call in joined.call_args_list]
+    assert n_ranked == [sum(map(len, sequences)), 82 + 32 + 16 + 8, 82 + 32 + 16, 82 + 32]
+
+
 def brute_force(texts, min_lines, min_chars):
     """Walk a trie of all earlier runs from every line."""
     earlier, result = {}, []
