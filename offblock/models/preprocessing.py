@@ -23,13 +23,31 @@ class Preprocessing:
 
     def column(self, feature: str) -> Column:
         """One feature, filled and scaled."""
-        value = f"coalesce(double({feature}), {self.fill_values.get(feature, 0.0)!r}D)"
+        value = self._filled(feature)
         if feature not in self.scales:
             return F.expr(value)
         scaled = f"({value} - {self.means[feature]!r}D) / {self.scales[feature]!r}D"
-        # A constant feature must be exactly 0; a solver would take its noise for a signal.
-        return F.expr(f"if(abs({scaled}) < {NOISE}D, 0D, {scaled})")
+        return F.expr(_without_noise(scaled))
 
     def vector(self) -> Column:
         """All features in order, as the vector that MLlib takes."""
-        return array_to_vector(F.array(*map(self.column, self.features)))
+        if not self.features or any(name not in self.scales for name in self.features):
+            return array_to_vector(F.array(*map(self.column, self.features)))
+        # Scaling is a loop over the array. Written out per feature, it becomes one generated
+        # method that is too long for the JVM to compile, and runs many times slower.
+        values = ", ".join(map(self._filled, self.features))
+        means, scales = (
+            ", ".join(f"{figures[name]!r}D" for name in self.features)
+            for figures in (self.means, self.scales)
+        )
+        scaling = f"(x, i) -> (x - array({means})[i]) / array({scales})[i]"
+        scaled = f"transform(array({values}), {scaling})"
+        return array_to_vector(F.expr(f"transform({scaled}, x -> {_without_noise('x')})"))
+
+    def _filled(self, feature: str) -> str:
+        return f"coalesce(double({feature}), {self.fill_values.get(feature, 0.0)!r}D)"
+
+
+def _without_noise(scaled: str) -> str:
+    # A constant feature must be exactly 0; a solver would take its noise for a signal.
+    return f"if(abs({scaled}) < {NOISE}D, 0D, {scaled})"
