@@ -1,10 +1,15 @@
 """What keeps fitting and judging models bounded as the tables grow. All rows are made up."""
 
 import re
+from unittest.mock import patch
 
+import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
-from offblock.models.fitting import TrainingSet
+from offblock.models import forests
+from offblock.models.delay_model import DelayModel
+from offblock.models.fitting import FOREST, TrainingSet
 
 
 def labelled_rows(spark, n_rows, n_features=3):
@@ -27,3 +32,24 @@ def test_scaled_vectors_need_no_method_too_long_to_compile(spark, configure, cap
     configure({"spark.sql.adaptive.enabled": "false"})
     rows.select(scaling.vector()).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+@pytest.mark.parametrize(("n_rows", "most"), [(10**5, 400), (10**6, 100), (10**7, 20), (10**9, 20)])
+def test_more_rows_mean_fewer_trees_at_a_time_and_never_fewer_in_all(n_rows, most):
+    sizes = forests.group_sizes(400, n_rows)
+    assert (max(sizes), sum(sizes)) == (most, 400)
+
+
+def test_a_forest_grown_in_groups_averages_all_its_trees_after_reloading(spark, tmp_path):
+    rows = labelled_rows(spark, 600)
+    with patch.multiple(forests, _MOST_ROWS_TIMES_TREES=1200, _FEWEST_TREES=1):
+        fitted = training_set(rows).fit(FOREST.with_params(numTrees=5, maxDepth=3))
+    loaded = DelayModel.load(spark, fitted.save(spark, f"{tmp_path}/forest").path)
+    trees = fitted.classifier.trees
+
+    assert len({tree.toDebugString.partition("\n")[2] for tree in trees}) == 5
+    assert (loaded.classifier.getNumTrees, loaded.classifier.getSeed()) == (5, 42)
+    assert sum(loaded.importances().values()) == pytest.approx(1)
+    for row in loaded.predict(rows).take(5):
+        votes = [tree.predictProbability(Vectors.dense(row[1:4]))[1] for tree in trees]
+        assert row.prob_delay == pytest.approx(np.mean(votes))
