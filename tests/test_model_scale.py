@@ -9,7 +9,7 @@ from pyspark.ml.linalg import Vectors
 
 from offblock.models import forests
 from offblock.models.delay_model import DelayModel
-from offblock.models.fitting import FOREST, TrainingSet
+from offblock.models.fitting import BOOSTED, FOREST, TrainingSet
 
 
 def labelled_rows(spark, n_rows, n_features=3):
@@ -53,3 +53,8 @@ def test_a_forest_grown_in_groups_averages_all_its_trees_after_reloading(spark,
     for row in loaded.predict(rows).take(5):
         votes = [tree.predictProbability(Vectors.dense(row[1:4]))[1] for tree in trees]
         assert row.prob_delay == pytest.approx(np.mean(votes))
+
+
+def test_large_tables_are_laid_out_in_full_waves_of_tasks():
+    counts = [BOOSTED.layout.n_partitions(n) for n in (1_000, 250_000, 1_300_000, 13_000_000)]
+    assert counts == [4, 4, 12, 60]
