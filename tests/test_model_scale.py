@@ -10,6 +10,9 @@ from pyspark.ml.linalg import Vectors
 from offblock.models import forests
 from offblock.models.delay_model import DelayModel
 from offblock.models.fitting import BOOSTED, FOREST, TrainingSet
+from offblock.operators import evaluation, score_lists
+from offblock.plans import experiments
+from tests.helpers import average_precision
 
 
 def labelled_rows(spark, n_rows, n_features=3):
@@ -58,3 +61,24 @@ def test_a_forest_grown_in_groups_averages_all_its_trees_after_reloading(spark,
 def test_large_tables_are_laid_out_in_full_waves_of_tasks():
     counts = [BOOSTED.layout.n_partitions(n) for n in (1_000, 250_000, 1_300_000, 13_000_000)]
     assert counts == [4, 4, 12, 60]
+
+
+@pytest.mark.parametrize("bounds", [[[], [], []], [[-1.0, 2.0, 2.0, 99.0], [7.0], [0.5]]])
+def test_lists_of_scores_give_the_thresholds_of_single_scores(spark, configure, bounds):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "70"})
+    rows = labelled_rows(spark, 500).selectExpr("delay_label AS label", "array(x0, x1, 0.5D) AS s")
+    single = rows.selectExpr("label", "posexplode(s) AS (position, score)")
+    table = score_lists.threshold_table(rows, "s", bounds)
+    expected = evaluation.threshold_table(single, ["position"], []).select(table.columns)
+    assert sorted(table.collect()) == sorted(expected.collect())
+
+
+def test_a_learning_curve_is_exact_when_its_scores_fill_many_slices(spark, tmp_path):
+    rows = labelled_rows(spark, 600)
+    fitted = training_set(rows).fit(BOOSTED.with_params(maxIter=3, maxDepth=3))
+    model = fitted.save(spark, f"{tmp_path}/boosted")
+    with patch.object(experiments, "_SCORES_PER_SLICE", 50):
+        curve = sorted(experiments.learning_curves({"only": model}, rows, 2).collect())
+    scored = np.array(model.predict(rows).select("delay_label", "prob_delay").collect())
+    assert [(point.round_no, point.n_val) for point in curve] == [(1, 600), (2, 600), (3, 600)]
+    assert curve[-1].pr_auc == pytest.approx(average_precision(*scored.T))
