@@ -13,7 +13,7 @@ from offblock.models.delay_model import DelayModel
 from offblock.models.forests import fit_in_groups, group_sizes
 from offblock.models.preprocessing import Preprocessing
 from offblock.operators.distributions import fill_and_scale_of_counts, value_counts
-from offblock.runtime import checkpointed
+from offblock.runtime import ROWS_PER_FILE, checkpointed, finer_scans
 
 # So many partitions, or a multiple, fill every wave of tasks on 2, 3, 4, 6 or 12 cores.
 _WAVE = 12
@@ -194,5 +194,7 @@ class TrainingSet:
             sizes = group_sizes(estimator.getNumTrees(), self.n_rows)
             classifier = fit_in_groups(estimator, rows, sizes)
         else:
-            classifier = estimator.fit(rows)
+            # A task caches its rows as vectors, many times the size by which Spark splits files.
+            with finer_scans(rows.sparkSession, math.ceil(self.n_rows / ROWS_PER_FILE)):
+                classifier = estimator.fit(rows)
         return DelayModel(recipe.name, classifier, preprocessing, n_partitions=n_partitions)

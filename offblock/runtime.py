@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -26,7 +27,14 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
+# Flight rows compress so well that a file of millions would be one unsplittable row group.
+ROWS_PER_FILE = 500_000
+
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
+
 _folder_lock = threading.Lock()
+_splits_lock = threading.Lock()
+_splits_asked: dict[SparkSession, list[int]] = {}
 
 
 def start_session(app_name: str = "offblock", config: dict[str, str] | None = None) -> SparkSession:
@@ -68,10 +76,39 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def stored(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpointed`, as a table, so that Spark knows its size and prunes columns."""
     path = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def finer_scans(spark: SparkSession, n_tasks: int) -> Iterator[None]:
+    """Have Spark split file scans into about ``n_tasks``, if it would make fewer, for a while.
+
+    The setting belongs to the session, so the largest of overlapping wishes holds, and the
+    session's own value returns when the last one ends.
+    """
+
+    def apply(wishes: list[int]) -> None:
+        own, largest = wishes[0], max(wishes)
+        if own or largest > spark.sparkContext.defaultParallelism:
+            spark.conf.set(_FEWEST_SPLITS, largest)
+        else:
+            spark.conf.unset(_FEWEST_SPLITS)
+
+    with _splits_lock:
+        asked = _splits_asked.setdefault(spark, [int(spark.conf.get(_FEWEST_SPLITS, None) or 0)])
+        asked.append(n_tasks)
+        apply(asked)
+    try:
+        yield
+    finally:
+        with _splits_lock:
+            del asked[asked.index(n_tasks, 1)]
+            apply(asked)
+            if len(asked) == 1:
+                del _splits_asked[spark]
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, or none, as a DataFrame that can be read without starting a Python worker."""
     columns = [list(values) for values in zip(*rows)]

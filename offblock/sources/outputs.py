@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offblock.runtime import small_table
+from offblock.runtime import ROWS_PER_FILE, small_table
 from offblock.sources import files
 
 _PART = "part"
@@ -31,7 +31,7 @@ BUCKETS_SETTING = "spark.offblock.buckets"
 _DEFAULT_BUCKETS = "4"
 
 _FORMAT_OPTIONS = {
-    "parquet": {},
+    "parquet": {"maxRecordsPerFile": str(ROWS_PER_FILE)},
     "json": {"ignoreNullFields": "false"},
     "csv": {
         "header": "true",

@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from offblock.models import forests
+from offblock import runtime
+from offblock.models import fitting, forests
 from offblock.models.delay_model import DelayModel
-from offblock.models.fitting import BOOSTED, FOREST, TrainingSet
+from offblock.models.fitting import BOOSTED, FOREST, LOGISTIC, TrainingSet
 from offblock.operators import evaluation, score_lists
 from offblock.plans import experiments
 from tests.helpers import average_precision
@@ -82,3 +83,15 @@ def test_a_learning_curve_is_exact_when_its_scores_fill_many_slices(spark, tmp_p
     scored = np.array(model.predict(rows).select("delay_label", "prob_delay").collect())
     assert [(point.round_no, point.n_val) for point in curve] == [(1, 600), (2, 600), (3, 600)]
     assert curve[-1].pr_auc == pytest.approx(average_precision(*scored.T))
+
+
+def test_a_linear_fit_gets_more_tasks_with_more_rows_and_leaves_the_session_as_it_was(spark):
+    cores = spark.sparkContext.defaultParallelism
+    with patch.object(runtime, "ROWS_PER_FILE", 10):
+        rows = training_set(runtime.stored(labelled_rows(spark, 60 * cores)))
+    with (
+        patch.object(fitting, "ROWS_PER_FILE", 10),
+        patch.object(LOGISTIC.estimator, "fit", lambda _, given: given.rdd.getNumPartitions()),
+    ):
+        assert rows.fit(LOGISTIC).classifier >= 3 * cores
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
