@@ -79,7 +79,7 @@ def day_ahead_backtest(
     scored, measured = validation_rows(rows), [*FEATURES, *stand_ins.values()]
     training = training_for_validation(training_rows(rows), scored, measured)
     narrowed = map(training.restricted_to, feature_sets.values())
-    models = side_by_side(spark, lambda training_set: training_set.fit(recipe), narrowed)
+    models = side_by_side(spark, lambda each: each.fit(recipe), narrowed, training.fits_at_once)
     for name, model in zip(feature_sets, models):
         scored = model.predict(scored).withColumnRenamed("prob_delay", f"prob_{name}")
 

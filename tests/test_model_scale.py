@@ -95,3 +95,9 @@ def test_a_linear_fit_gets_more_tasks_with_more_rows_and_leaves_the_session_as_i
     ):
         assert rows.fit(LOGISTIC).classifier >= 3 * cores
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_fewer_models_are_fitted_side_by_side_as_the_rows_grow(spark):
+    cores = spark.sparkContext.defaultParallelism
+    per_core = (0, 10**3, 10**6, 10**8)
+    assert [fitting.fits_at_once(spark, n_rows * cores) for n_rows in per_core] == [8, 8, 2, 1]
