@@ -101,3 +101,12 @@ def test_fewer_models_are_fitted_side_by_side_as_the_rows_grow(spark):
     cores = spark.sparkContext.defaultParallelism
     per_core = (0, 10**3, 10**6, 10**8)
     assert [fitting.fits_at_once(spark, n_rows * cores) for n_rows in per_core] == [8, 8, 2, 1]
+
+
+def test_flights_are_read_with_other_route_counts_without_opening_the_stored_ones(feature_tables):
+    ones = feature_tables.lookups.destination_counts.selectExpr(
+        "airport", "dest_airport", "1L AS dest_freq"
+    )
+    rows = feature_tables.read(counts=runtime.stored(ones))
+    assert rows.selectExpr("max(dest_freq)").first()[0] == 1
+    assert not any("destination_counts" in path for path in rows.inputFiles())
