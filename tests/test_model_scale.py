@@ -110,3 +110,13 @@ def test_flights_are_read_with_other_route_counts_without_opening_the_stored_one
     rows = feature_tables.read(counts=runtime.stored(ones))
     assert rows.selectExpr("max(dest_freq)").first()[0] == 1
     assert not any("destination_counts" in path for path in rows.inputFiles())
+
+
+def test_feature_sets_are_fitted_from_a_table_whose_columns_can_be_pruned(spark, feature_tables):
+    with (
+        patch.object(experiments, "prepared_tables", return_value=feature_tables),
+        patch.object(experiments, "training_for_validation", side_effect=InterruptedError) as begin,
+        pytest.raises(InterruptedError),
+    ):
+        experiments.feature_set_comparison(spark, "unused")
+    assert begin.call_args.args[0].inputFiles()
