@@ -29,18 +29,23 @@ def fit_in_groups(
     estimator: RandomForestClassifier, rows: DataFrame, sizes: list[int]
 ) -> RandomForestClassificationModel:
     """Fit groups of trees, each with its own random draws, and join them into one forest."""
-    groups = [
-        estimator.fit(
-            rows, {estimator.numTrees: size, estimator.seed: estimator.getSeed() + n * _SEED_STEP}
-        )
-        for n, size in enumerate(sizes)
-    ]
+    context = rows.sparkSession.sparkContext
+
+    def grow(n: int) -> RandomForestClassificationModel:
+        seed = estimator.getSeed() + n * _SEED_STEP
+        group = estimator.fit(rows, {estimator.numTrees: sizes[n], estimator.seed: seed})
+        if len(sizes) > 1:
+            # Every task shuffles the statistics of every node. Spark drops those files only
+            # once the driver has collected its garbage, which a roomy driver seldom does.
+            context._jvm.System.gc()
+        return group
+
+    groups = [grow(n) for n in range(len(sizes))]
     first = groups[0]
     if len(groups) == 1:
         return first
 
     # Only the JVM class can be made from trees.
-    context = rows.sparkSession.sparkContext
     classes = context._jvm.org.apache.spark.ml.classification
     trees = context._gateway.new_array(classes.DecisionTreeClassificationModel, sum(sizes))
     for position, tree in enumerate(tree for group in groups for tree in group._java_obj.trees()):

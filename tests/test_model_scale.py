@@ -1,6 +1,7 @@
 """What keeps fitting and judging models bounded as the tables grow. All rows are made up."""
 
 import re
+import time
 from unittest.mock import patch
 
 import numpy as np
@@ -120,3 +121,22 @@ def test_feature_sets_are_fitted_from_a_table_whose_columns_can_be_pruned(spark,
     ):
         experiments.feature_set_comparison(spark, "unused")
     assert begin.call_args.args[0].inputFiles()
+
+
+def test_grown_groups_of_trees_leave_no_shuffled_node_statistics_behind(spark):
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+
+    def shuffles():
+        return set(tracker.shuffleStatuses().keys().mkString(" ").split())
+
+    rows = labelled_rows(spark, 600)
+    vector = training_set(rows).preprocessing(standardized=False).vector()
+    estimator = FOREST.estimator(labelCol="delay_label", maxDepth=5)
+    before, sizes = shuffles(), [1, 1]
+    forests.fit_in_groups(estimator, rows.withColumn("features", vector), sizes)
+
+    # Spark cleans up in the background, and may hold on to each group's count of the classes.
+    deadline = time.monotonic() + 10
+    while len(shuffles() - before) > len(sizes) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert len(shuffles() - before) <= len(sizes)
