@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.models.delay_model import DelayModel
-from offblock.models.forests import fit_in_groups, group_sizes
+from offblock.models.forests import fit_in_groups, group_sizes, groups_at_once
 from offblock.models.preprocessing import Preprocessing
 from offblock.operators.distributions import fill_and_scale_of_counts, value_counts
 from offblock.runtime import ROWS_PER_FILE, checkpointed, finer_scans
@@ -206,7 +206,9 @@ class TrainingSet:
         estimator = recipe.estimator(**params)
         if isinstance(estimator, RandomForestClassifier):
             sizes = group_sizes(estimator.getNumTrees(), self.n_rows)
-            classifier = fit_in_groups(estimator, rows, sizes)
+            n_cores = rows.sparkSession.sparkContext.defaultParallelism
+            at_once = groups_at_once(sizes, self.n_rows, n_cores)
+            classifier = fit_in_groups(estimator, rows, sizes, at_once)
         else:
             # A task caches its rows as vectors, many times the size by which Spark splits files.
             with finer_scans(rows.sparkSession, math.ceil(self.n_rows / ROWS_PER_FILE)):

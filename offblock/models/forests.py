@@ -10,11 +10,16 @@ import math
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame
 
+from offblock.runtime import side_by_side
+
 _MOST_ROWS_TIMES_TREES = 100_000_000
 
 # Every group reads and bins the rows anew, which would outweigh the growing of fewer trees.
 _FEWEST_TREES = 20
 
+# Two groups of this size cache about half a gigabyte per core.
+_ROWS_TIMES_TREES_PER_CORE = 12_000_000
+
 # MLlib adds a partition's number to the seed, so the seeds of two groups must lie far apart.
 _SEED_STEP = 1_000_003
 
@@ -25,8 +30,13 @@ def group_sizes(n_trees: int, n_rows: int) -> list[int]:
     return [len(range(group, n_trees, n_groups)) for group in range(n_groups)]
 
 
+def groups_at_once(sizes: list[int], n_rows: int, n_cores: int) -> int:
+    """Two if they fit in memory: one keeps the cores busy while the other waits for the driver."""
+    return 2 if max(sizes) * n_rows <= _ROWS_TIMES_TREES_PER_CORE * n_cores else 1
+
+
 def fit_in_groups(
-    estimator: RandomForestClassifier, rows: DataFrame, sizes: list[int]
+    estimator: RandomForestClassifier, rows: DataFrame, sizes: list[int], at_once: int = 1
 ) -> RandomForestClassificationModel:
     """Fit groups of trees, each with its own random draws, and join them into one forest."""
     context = rows.sparkSession.sparkContext
@@ -40,7 +50,7 @@ def fit_in_groups(
             context._jvm.System.gc()
         return group
 
-    groups = [grow(n) for n in range(len(sizes))]
+    groups = side_by_side(rows.sparkSession, grow, range(len(sizes)), at_once)
     first = groups[0]
     if len(groups) == 1:
         return first

@@ -1,6 +1,7 @@
 """What keeps fitting and judging models bounded as the tables grow. All rows are made up."""
 
 import re
+import threading
 import time
 from unittest.mock import patch
 
@@ -140,3 +141,22 @@ def test_grown_groups_of_trees_leave_no_shuffled_node_statistics_behind(spark):
     while len(shuffles() - before) > len(sizes) and time.monotonic() < deadline:
         time.sleep(0.2)
     assert len(shuffles() - before) <= len(sizes)
+
+
+def test_two_groups_grow_at_once_while_they_fit_in_memory_and_give_the_same_forest(spark):
+    rows, recipe = training_set(labelled_rows(spark, 600)), FOREST.with_params(numTrees=2)
+    both_begun, fit = threading.Barrier(2, timeout=20), FOREST.estimator.fit
+
+    def fit_together(*arguments):
+        both_begun.wait()
+        return fit(*arguments)
+
+    def trees():
+        return rows.fit(recipe).classifier.toDebugString.partition("\n")[2]
+
+    with patch.multiple(forests, _MOST_ROWS_TIMES_TREES=600, _FEWEST_TREES=1):
+        with patch.object(FOREST.estimator, "fit", fit_together):
+            together = trees()
+        with patch.object(forests, "_ROWS_TIMES_TREES_PER_CORE", 0):
+            assert trees() == together
+    assert forests.groups_at_once([20] * 20, n_rows=13_000_000, n_cores=12) == 1
