@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
+from offblock.operators.features import ROW_COLUMNS
 from offblock.operators.history import months_within_reach, route_months
 from offblock.plans import refresh, study
 from offblock.plans.inputs import read_inputs, read_records
@@ -172,3 +173,16 @@ def test_the_study_resumes_at_the_first_unfinished_stage(spark, small_dir, tmp_p
     assert study.study_outcome(spark, str(tmp_path)).first()[:6] == sizes
 
     assert run(study=Study(use_weather=False)) == ["features", "models"]
+
+
+def test_features_that_follow_from_a_row_are_not_shuffled_with_it(spark, feature_tables):
+    tables = FeatureTables.load(spark, feature_tables.output.path)
+    flights = tables.read(with_update=True).select(*ROW_COLUMNS, "sched_elapsed_min", "added_in")
+    with (
+        patch.object(DataFrameWriter, "save", autospec=True, side_effect=InterruptedError) as save,
+        pytest.raises(InterruptedError),
+    ):
+        tables.write_flights(flights, tables.lookups)
+    plan = save.call_args.args[0]._df._jdf.queryExecution().optimizedPlan().toString()
+    after, _, shuffled = plan.partition("RebalancePartitions")
+    assert "SIN(" in after and shuffled and "SIN(" not in shuffled
