@@ -204,13 +204,15 @@ class TrainingSet:
             laid_out = self.rows.repartition(n_partitions, "row_id").sortWithinPartitions("row_id")
             rows = checkpointed(laid_out.select(*columns))
         estimator = recipe.estimator(**params)
+        n_cores = rows.sparkSession.sparkContext.defaultParallelism
         if isinstance(estimator, RandomForestClassifier):
             sizes = group_sizes(estimator.getNumTrees(), self.n_rows)
-            n_cores = rows.sparkSession.sparkContext.defaultParallelism
             at_once = groups_at_once(sizes, self.n_rows, n_cores)
             classifier = fit_in_groups(estimator, rows, sizes, at_once)
         else:
             # A task caches its rows as vectors, many times the size by which Spark splits files.
-            with finer_scans(rows.sparkSession, math.ceil(self.n_rows / ROWS_PER_FILE)):
+            # Whole waves of tasks leave no cores idle while the last few run.
+            n_waves = math.ceil(self.n_rows / ROWS_PER_FILE / n_cores)
+            with finer_scans(rows.sparkSession, n_waves * n_cores):
                 classifier = estimator.fit(rows)
         return DelayModel(recipe.name, classifier, preprocessing, n_partitions=n_partitions)

@@ -29,20 +29,17 @@ class Preprocessing:
         scaled = f"({value} - {self.means[feature]!r}D) / {self.scales[feature]!r}D"
         return F.expr(_without_noise(scaled))
 
+    def columns(self) -> list[Column]:
+        """All features in order, filled and scaled, to be used together in one expression."""
+        values = [self.column(name) for name in self.features]
+        # Fused with their scan, these become one generated method that is too long for the JVM
+        # to compile. A lambda keeps Spark from fusing them, and they are split into short ones.
+        # Whatever the lambda is given is interpreted, which is why it gets only one feature.
+        return [F.transform(F.array(first), lambda x: x)[0] for first in values[:1]] + values[1:]
+
     def vector(self) -> Column:
         """All features in order, as the vector that MLlib takes."""
-        if not self.features or any(name not in self.scales for name in self.features):
-            return array_to_vector(F.array(*map(self.column, self.features)))
-        # Scaling is a loop over the array. Written out per feature, it becomes one generated
-        # method that is too long for the JVM to compile, and runs many times slower.
-        values = ", ".join(map(self._filled, self.features))
-        means, scales = (
-            ", ".join(f"{figures[name]!r}D" for name in self.features)
-            for figures in (self.means, self.scales)
-        )
-        scaling = f"(x, i) -> (x - array({means})[i]) / array({scales})[i]"
-        scaled = f"transform(array({values}), {scaling})"
-        return array_to_vector(F.expr(f"transform({scaled}, x -> {_without_noise('x')})"))
+        return array_to_vector(F.array(*self.columns()))
 
     def _filled(self, feature: str) -> str:
         return f"coalesce(double({feature}), {self.fill_values.get(feature, 0.0)!r}D)"

@@ -202,7 +202,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each validation flight's probability from the logistic model before and after reloading."""
     tables = prepared_tables(spark, data_dir)
     fitted = TrainingSet.of(tables.train, tables.features).fit(LOGISTIC)
-    scores = held_out_scores(fitted, tables.validation, model_name=fitted.name)
+    scores = checkpointed(held_out_scores(fitted, tables.validation, model_name=fitted.name))
     summary = evaluation.evaluate(scores, _BY_MODEL).selectExpr(*evaluation.summary_columns())
     metrics = row.asDict() if (row := summary.first()) else {}
     described = replace(fitted, manifest=tables.manifest, metrics=metrics)

@@ -160,3 +160,11 @@ def test_two_groups_grow_at_once_while_they_fit_in_memory_and_give_the_same_fore
         with patch.object(forests, "_ROWS_TIMES_TREES_PER_CORE", 0):
             assert trees() == together
     assert forests.groups_at_once([20] * 20, n_rows=13_000_000, n_cores=12) == 1
+
+
+def test_only_one_feature_of_a_scaled_vector_is_interpreted(spark):
+    rows = runtime.stored(labelled_rows(spark, 50))
+    vectors = rows.select(training_set(rows).preprocessing(standardized=True).vector().alias("v"))
+    plan = vectors._jdf.queryExecution().optimizedPlan().toString()
+    [interpreted] = re.findall(r"transform\((.*)lambdafunction", plan)
+    assert set(re.findall(r"\b(x\d)#", interpreted)) == {"x0"}
