@@ -10,7 +10,8 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offblock.models.preprocessing import Preprocessing
 from offblock.settings import FEATURES
@@ -51,6 +52,8 @@ class DelayModel:
         ``with_leaves`` also adds ``leaves``, the number of the leaf reached in each tree.
         """
         classifier = self.classifier
+        if self._is_binomial and not with_leaves:
+            return rows.select(*rows.columns, self._logistic_probability().alias("prob_delay"))
         inputs = rows.withColumn(classifier.getFeaturesCol(), self.preprocessing.vector())
         added = [vector_to_array(classifier.getProbabilityCol())[1].alias("prob_delay")]
         params = {}
@@ -59,6 +62,18 @@ class DelayModel:
             added.append(vector_to_array("leaves").cast("array<int>").alias("leaves"))
         return classifier.transform(inputs, params).select(*rows.columns, *added)
 
+    @property
+    def _is_binomial(self) -> bool:
+        model = self.classifier
+        return isinstance(model, LogisticRegressionModel) and model.coefficientMatrix.numRows == 1
+
+    def _logistic_probability(self) -> Column:
+        # MLlib would wrap and unwrap three vectors per row, which costs more than the sum itself.
+        weights = self.classifier.coefficients.toArray().tolist()
+        terms = (x * w for x, w in zip(self.preprocessing.columns(), weights, strict=True))
+        # Written as MLlib writes it, so that probabilities near 0 are rounded alike.
+        return 1 - 1 / (1 + F.exp(sum(terms) + F.lit(self.classifier.intercept)))
+
     def coefficients(self) -> dict[str, float]:
         """The logistic model's weight per scaled feature, and its intercept."""
         weights = self.classifier.coefficients.toArray().tolist()

@@ -168,3 +168,16 @@ def test_only_one_feature_of_a_scaled_vector_is_interpreted(spark):
     plan = vectors._jdf.queryExecution().optimizedPlan().toString()
     [interpreted] = re.findall(r"transform\((.*)lambdafunction", plan)
     assert set(re.findall(r"\b(x\d)#", interpreted)) == {"x0"}
+
+
+def test_logistic_probabilities_equal_those_of_mllib_without_building_vectors(spark):
+    rows = labelled_rows(spark, 300)
+    model = training_set(rows).fit(LOGISTIC)
+    predicted = model.predict(rows.replace(0.0, None, model.features))
+    assert "UDF" not in predicted._jdf.queryExecution().executedPlan().toString()
+
+    vectors = predicted.withColumn("features", model.preprocessing.vector())
+    both = model.classifier.transform(vectors).collect()
+    expected = [row.probability[1] for row in both]
+    assert [row.prob_delay for row in both] == pytest.approx(expected, abs=1e-14)
+    assert model.predict(rows.selectExpr("-200D AS x0", "x1", "x2")).first().prob_delay == 0
