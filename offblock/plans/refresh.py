@@ -100,13 +100,13 @@ def update_route_history(arrivals: DataFrame, output_dir: str, delivery: str) ->
     return days.select(*history.ROUTE_DAY, *history.ARRIVAL_FEATURES, "added_in")
 
 
-def _revised_weather_days(tables: FeatureTables, delivered: Inputs, offset_hours: int) -> DataFrame:
-    """Store new hours and slots, and return the means of the airport days that they bear on."""
+def _revised_weather_days(
+    tables: FeatureTables, slots: DataFrame, hours: DataFrame, offset_hours: int
+) -> DataFrame:
+    """The means of the airport days that newly stored slots and hours bear on."""
     output, airports = tables.output, tables.calendar.airports
     bucket = output.by_bucket("airport")
-    slots = stored(hourly_slots(delivered.departures, airports))
-    output.append(DEPARTURE_SLOTS, slots, bucket)
-    hours = merge_hours(output, delivered.hourly_weather).withColumnRenamed("ts_utc", "hour_utc")
+    hours = hours.withColumnRenamed("ts_utc", "hour_utc")
     hours = hours.join(airports, "station").withColumn("hour_utc", shifted_hour(-offset_hours))
 
     met = _matching(output, DEPARTURE_SLOTS, hours.select("airport", "hour_utc"), bucket)
@@ -117,18 +117,17 @@ def _revised_weather_days(tables: FeatureTables, delivered: Inputs, offset_hours
     return stored(weather.observed_daily_means(slots, hourly, offset_hours))
 
 
-def _merge_airport_days(tables: FeatureTables, delivered: Inputs, study: Study) -> DataFrame:
-    """Fold cancellations, departures and weather into the airport days; return the changed ones."""
-    output, bucket = tables.output, tables.output.by_bucket("airport")
-    touched = cancelled = stored(history.daily_cancellations(delivered.cancellations))
-    if study.use_weather:
-        revised = _revised_weather_days(tables, delivered, study.weather_offset_hours)
-        touched = union_all([cancelled, revised])
+def _merge_airport_days(
+    output: OutputFolder, cancelled: DataFrame, revised: DataFrame | None
+) -> DataFrame:
+    """Fold cancellation counts and any weather means into the airport days; return the changed."""
+    bucket = output.by_bucket("airport")
+    touched = cancelled if revised is None else union_all([cancelled, revised])
     buckets = partitions_of(touched, bucket)
 
     before = output.read(AIRPORT_DAYS, buckets)
     days = sum_by(before.select(*cancelled.columns).dropna().union(cancelled), AIRPORT_DAY)
-    if study.use_weather:
+    if revised is not None:
         means = before.where("observed IS NOT NULL").select(*AIRPORT_DAY, "observed.*")
         means = union_all([means.join(revised, list(AIRPORT_DAY), "left_anti"), revised])
         days = features.airport_days(days, means)
@@ -136,6 +135,40 @@ def _merge_airport_days(tables: FeatureTables, delivered: Inputs, study: Study)
     return stored(output.read(AIRPORT_DAYS, buckets).subtract(before).select(*AIRPORT_DAY))
 
 
+def _merge_departures_and_weather(
+    tables: FeatureTables, delivered: Inputs, study: Study
+) -> tuple[DataFrame, DataFrame]:
+    """Fold in all but the arrivals; return the parsed departures and the changed airport days."""
+    output, spark = tables.output, tables.output.spark
+
+    def take_in_departures() -> tuple[DataFrame, DataFrame | None]:
+        departures = delivered.parsed_once().departures
+        if not study.use_weather:
+            return departures, None
+        slots = stored(hourly_slots(departures, tables.calendar.airports))
+        output.append(DEPARTURE_SLOTS, slots, output.by_bucket("airport"))
+        return departures, slots
+
+    steps = [
+        take_in_departures,
+        lambda: merge_hours(output, delivered.hourly_weather) if study.use_weather else None,
+        lambda: stored(history.daily_cancellations(delivered.cancellations)),
+    ]
+    (departures, slots), hours, cancelled = side_by_side(spark, operator.call, steps)
+
+    def merge_days() -> DataFrame:
+        offset = study.weather_offset_hours
+        revised = _revised_weather_days(tables, slots, hours, offset) if study.use_weather else None
+        return _merge_airport_days(output, cancelled, revised)
+
+    steps = [
+        merge_days,
+        partial(tables.add_to_totals, departures, study),
+        partial(tables.add_to_manifest, departures, study),
+    ]
+    return departures, side_by_side(spark, operator.call, steps)[0]
+
+
 def _parts_with_flights_on(output: OutputFolder, keys: DataFrame) -> set[str]:
     """The partitions of the stored flights in which some flight has one of the keys."""
     touched = partitions_of(keys, airport_part(output))
@@ -163,22 +196,20 @@ def update_feature_tables(
     if FLIGHT_TOTALS not in output or output.read_document(SETTINGS) != settings_of(study):
         raise ValueError(f"{output.path} holds no tables prepared with the same settings.")
 
-    delivered = delivered.parsed_once()
-    steps = [
-        partial(_merge_arrivals, output, delivered.arrivals),
-        partial(_merge_airport_days, tables, delivered, study),
-        partial(tables.add_to_totals, delivered.departures, study),
-        partial(tables.add_to_manifest, delivered.departures, study),
-    ]
-    route_days, airport_days, *_ = side_by_side(spark, operator.call, steps)
-    route_days = route_days.selectExpr(*AIRPORT_DAY, "origin_airport AS dest_airport")
-    search = partial(_parts_with_flights_on, output)
-    outdated = set.union(*side_by_side(spark, search, [route_days, airport_days]))
+    def take_in_arrivals() -> set[str]:
+        changed = _merge_arrivals(output, delivered.arrivals)
+        route_days = changed.selectExpr(*AIRPORT_DAY, "origin_airport AS dest_airport")
+        return _parts_with_flights_on(output, route_days)
+
+    steps = [partial(_merge_departures_and_weather, tables, delivered, study), take_in_arrivals]
+    (departures, airport_days), outdated = side_by_side(spark, operator.call, steps)
+    outdated |= _parts_with_flights_on(output, airport_days)
 
     own_columns = [*ROW_COLUMNS, "sched_elapsed_min", "added_in"]
-    added = labelled(delivered.departures, study).withColumn("added_in", F.lit(output.version + 1))
+    added = labelled(departures, study).withColumn("added_in", F.lit(output.version + 1))
     flights = added.select(*own_columns).union(output.read(FLIGHTS, outdated).select(*own_columns))
-    lookups = tables.lookups_for(partitions_of(flights, airport_part(output)))
+    rewritten = {part.partition("_")[2] for part in outdated}
+    lookups = tables.lookups_for(rewritten | partitions_of(added, airport_part(output)))
     tables.write_flights(flights, lookups, replacing=outdated)
     output.publish(delivery)
     return tables

@@ -1,5 +1,6 @@
 """Refreshes and the study continue correctly after a stop, and redo no more than they must."""
 
+import threading
 from datetime import date
 from unittest.mock import patch
 
@@ -186,3 +187,20 @@ def test_features_that_follow_from_a_row_are_not_shuffled_with_it(spark, feature
     plan = save.call_args.args[0]._df._jdf.queryExecution().optimizedPlan().toString()
     after, _, shuffled = plan.partition("RebalancePartitions")
     assert "SIN(" in after and shuffled and "SIN(" not in shuffled
+
+
+def test_an_update_takes_in_arrivals_departures_and_weather_at_once(
+    spark, feature_tables, awkward_dir
+):
+    all_begun = threading.Barrier(3, timeout=20)
+
+    def meet(*_):
+        all_begun.wait()
+        raise InterruptedError
+
+    delivered = read_inputs(spark, awkward_dir)
+    with (
+        patch.multiple(refresh, _merge_arrivals=meet, hourly_slots=meet, merge_hours=meet),
+        pytest.raises(InterruptedError),
+    ):
+        refresh.update_feature_tables(delivered, feature_tables.output.path, "late rows")
