@@ -9,6 +9,7 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomF
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from offblock.models import newton
 from offblock.models.delay_model import DelayModel
 from offblock.models.forests import (
     fit_from_counts,
@@ -222,16 +223,23 @@ class TrainingSet:
             # Whole waves of tasks leave no cores idle while the last few run.
             n_waves = math.ceil(self.n_rows / ROWS_PER_FILE / n_cores)
             with finer_scans(rows.sparkSession, n_waves * n_cores):
-                classifier = estimator.fit(rows)
+                if newton.suits(estimator, self.n_rows):
+                    weights = self._class_weights(recipe)
+                    classifier = newton.fit(estimator, self.rows, preprocessing, weights)
+                else:
+                    classifier = estimator.fit(rows)
         return DelayModel(recipe.name, classifier, preprocessing, n_partitions=n_partitions)
 
+    def _class_weights(self, recipe: Recipe) -> tuple[float, float]:
+        balancing = tuple(self.n_rows / 2 / self.class_sizes[label] for label in (0, 1))
+        return balancing if recipe.balanced else (1.0, 1.0)
+
     def _fit_from_counts(
         self, recipe: Recipe, estimator: RandomForestClassifier, preprocessing: Preprocessing
     ) -> DelayModel:
         filled = [preprocessing.column(name).alias(name) for name in self.features]
         rows = self.rows.select("row_id", "delay_label", *filled)
-        balancing = tuple(self.n_rows / 2 / self.class_sizes[label] for label in (0, 1))
-        weights = balancing if recipe.balanced else (1.0, 1.0)
+        weights = self._class_weights(recipe)
         n_partitions = recipe.layout.n_partitions(self.n_rows)
         forest = fit_from_counts(estimator, rows, self.features, weights, self.n_rows, n_partitions)
         return DelayModel(recipe.name, forest, preprocessing, n_partitions=n_partitions)
