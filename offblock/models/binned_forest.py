@@ -19,6 +19,7 @@ from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from offblock.models.ensembles import NODE_SCHEMA
 from offblock.runtime import side_by_side
 
 # Tasks carry this module's code with them, so that executors need not have it installed.
@@ -196,12 +197,7 @@ def _nodes(rules: Rules, tree: int, levels: list[_Level]) -> list[tuple]:
 
 def _node_table(spark: SparkSession, rules: Rules, trees: list[tuple[int, list]]) -> DataFrame:
     nodes = spark.sparkContext.parallelize(trees).flatMap(lambda grown: _nodes(rules, *grown))
-    schema = """treeID int, nodeData struct<
-        id int, prediction double, impurity double, impurityStats array<double>, rawCount bigint,
-        gain double, leftChild int, rightChild int,
-        split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>>
-    """
-    return spark.createDataFrame(nodes, schema, verifySchema=False)
+    return spark.createDataFrame(nodes, NODE_SCHEMA, verifySchema=False)
 
 
 def grow_trees(rows: DataFrame, features: Sequence[str], rules: Rules, n_trees: int) -> DataFrame:

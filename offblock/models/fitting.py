@@ -9,7 +9,7 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomF
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from offblock.models import newton
+from offblock.models import binned_boosting, newton
 from offblock.models.delay_model import DelayModel
 from offblock.models.forests import (
     fit_from_counts,
@@ -222,6 +222,10 @@ class TrainingSet:
             n_partitions, rows = None, self.rows.select(*columns)
         elif is_better_counted(estimator, self.n_rows):
             return self._fit_from_counts(recipe, estimator, preprocessing)
+        elif binned_boosting.suits(estimator, self.n_rows):
+            rows = self._filled_rows(preprocessing)
+            boosted = binned_boosting.fit(estimator, rows, self.features, self.n_rows)
+            return DelayModel(recipe.name, boosted, preprocessing)
         else:
             n_partitions = recipe.layout.n_partitions(self.n_rows)
             laid_out = self.rows.repartition(n_partitions, "row_id").sortWithinPartitions("row_id")
@@ -247,11 +251,14 @@ class TrainingSet:
         balancing = tuple(self.n_rows / 2 / self.class_sizes[label] for label in (0, 1))
         return balancing if recipe.balanced else (1.0, 1.0)
 
+    def _filled_rows(self, preprocessing: Preprocessing) -> DataFrame:
+        filled = [preprocessing.column(name).alias(name) for name in self.features]
+        return self.rows.select("row_id", "delay_label", *filled)
+
     def _fit_from_counts(
         self, recipe: Recipe, estimator: RandomForestClassifier, preprocessing: Preprocessing
     ) -> DelayModel:
-        filled = [preprocessing.column(name).alias(name) for name in self.features]
-        rows = self.rows.select("row_id", "delay_label", *filled)
+        rows = self._filled_rows(preprocessing)
         weights = self._class_weights(recipe)
         n_partitions = recipe.layout.n_partitions(self.n_rows)
         forest = fit_from_counts(estimator, rows, self.features, weights, self.n_rows, n_partitions)

@@ -6,17 +6,16 @@ trees do not depend on each other, so groups of them are fitted in turn, each to
 On large tables, the usual kind of forest is grown from counts, which needs no such cache.
 """
 
-import json
 import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.util import DefaultParamsWriter
 from pyspark.sql import DataFrame
 
 from offblock.models.binned_forest import Rules, grow_trees
+from offblock.models.ensembles import ensemble_of
 from offblock.operators.distributions import bin_thresholds
-from offblock.runtime import new_folder, side_by_side, small_table
+from offblock.runtime import side_by_side
 
 # Up to here, MLlib fits 400 trees as one group.
 _MOST_ROWS_UNCOUNTED = 250_000
@@ -110,27 +109,5 @@ def fit_from_counts(
     )
     dealt = rows.repartition(n_partitions, "row_id")
     nodes = grow_trees(dealt, features, rules, estimator.getNumTrees())
-    return _forest_of(nodes, estimator, len(features))
-
-
-def _forest_of(
-    nodes: DataFrame, estimator: RandomForestClassifier, n_features: int
-) -> RandomForestClassificationModel:
-    """Store nodes as a saved forest, since loading is MLlib's one way to take in given trees."""
-    spark, n_trees = nodes.sparkSession, estimator.getNumTrees()
-    path, package = new_folder(spark, "trees"), "org.apache.spark.ml.classification"
-    tree = {
-        "class": f"{package}.DecisionTreeClassificationModel",
-        "timestamp": 0,
-        "sparkVersion": spark.version,
-        "paramMap": {"maxDepth": estimator.getMaxDepth()},
-        "defaultParamMap": {},
-    }
-    trees = [(n, json.dumps(tree | {"uid": f"{estimator.uid}_{n}"}), 1.0) for n in range(n_trees)]
-    forest = {"class": f"{package}.RandomForestClassificationModel", "numTrees": n_trees}
-    forest |= {"numFeatures": n_features, "numClasses": 2}
-
-    nodes.write.parquet(f"{path}/data")
-    small_table(spark, trees, "_1 int, _2 string, _3 double").write.parquet(f"{path}/treesMetadata")
-    DefaultParamsWriter.saveMetadata(estimator, path, spark, forest)
-    return RandomForestClassificationModel.load(path)
+    weights = [1.0] * estimator.getNumTrees()
+    return ensemble_of(RandomForestClassificationModel, estimator, nodes, weights, len(features))
