@@ -1,5 +1,6 @@
 """Whole training jobs, with their trees grown as on large tables."""
 
+import pickle
 from dataclasses import replace
 from unittest.mock import patch
 
@@ -8,7 +9,7 @@ import pytest
 from offblock.models import binned_boosting, fitting, forests
 from offblock.models.fitting import BOOSTED, FOREST, Layout
 from offblock.operators import distributions
-from offblock.plans import training
+from offblock.plans import study, training
 from tests.test_model_scale import labelled_rows, training_set
 
 TREES = [FOREST.with_params(numTrees=4, maxDepth=3), BOOSTED.with_params(maxIter=2, maxDepth=3)]
@@ -47,3 +48,12 @@ def test_shared_bins_are_those_of_the_filled_rows(spark):
     filled = rows.rows.fillna(rows.preprocessing(standardized=False).fill_values)
     expected = distributions.bin_thresholds(filled, ["gaps", "x1", "constant"], 500, 32)
     assert [rows.thresholds(32)[name] for name in rows.features] == expected
+
+
+def test_a_study_grows_its_trees_without_broadcasting_classes_of_this_package(spark, awkward_dir):
+    context = spark.sparkContext
+    with patch.object(context, "broadcast", wraps=context.broadcast) as broadcast:
+        [outcome] = study.reproduce_study(spark, awkward_dir, recipes=TREES).collect()
+    assert outcome.n_models == 2 and 0 < outcome.best_pr_auc <= 1
+    sent = [pickle.dumps(call.args) for call in broadcast.call_args_list]
+    assert sent and not any(b"offblock" in value for value in sent)
