@@ -7,10 +7,14 @@ from unittest.mock import patch
 import pytest
 
 from offblock.models import binned_boosting, fitting, forests
+from offblock.models.delay_model import DelayModel
 from offblock.models.fitting import BOOSTED, FOREST, Layout
 from offblock.operators import distributions
-from offblock.plans import study, training
+from offblock.plans import runs, study, training
+from offblock.plans.preparation import prepared_tables
+from offblock.sources.outputs import OutputFolder
 from tests.test_model_scale import labelled_rows, training_set
+from tests.test_summed_boosting import trees_of
 
 TREES = [FOREST.with_params(numTrees=4, maxDepth=3), BOOSTED.with_params(maxIter=2, maxDepth=3)]
 
@@ -57,3 +61,20 @@ def test_a_study_grows_its_trees_without_broadcasting_classes_of_this_package(sp
     assert outcome.n_models == 2 and 0 < outcome.best_pr_auc <= 1
     sent = [pickle.dumps(call.args) for call in broadcast.call_args_list]
     assert sent and not any(b"offblock" in value for value in sent)
+
+
+def test_two_runs_boosted_side_by_side_each_get_the_model_of_a_run_alone(
+    spark, awkward_dir, tmp_path
+):
+    recipe = TREES[1]
+    with patch.object(binned_boosting, "_ROUNDS_PER_CHECKPOINT", 1):
+        compared = runs.compare_training_runs(spark, awkward_dir, str(tmp_path), [recipe])
+    assert sorted(row.run_name for row in compared.collect()) == ["baseline", "weather"]
+
+    tables = prepared_tables(spark, awkward_dir)
+    rows = fitting.TrainingSet.of(tables.train, tables.features)
+    for run_name in ("baseline", "weather"):
+        run = OutputFolder(spark, f"{tmp_path}/runs/{run_name}")
+        saved = DelayModel.load(spark, run.locate(training.model_entry("boosted")))
+        assert ("temp_c" in saved.features) == (run_name == "weather")
+        assert trees_of(saved) == trees_of(rows.restricted_to(saved.features).fit(recipe))
